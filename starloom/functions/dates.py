@@ -32,7 +32,7 @@ def parse_date_text(text: str | Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     out = F.lit(None).cast("date")
     for pattern, fmt in DATE_TEXT_FORMATS.items():
-        out = F.when(c.rlike(pattern), F.try_to_date(c, F.lit(fmt))).otherwise(out)
+        out = F.when(c.rlike(pattern), F.try_to_date(c, fmt)).otherwise(out)
     return out
 
 
