@@ -144,8 +144,12 @@ DIM_LIBRARY = TableSpec(
     max_lengths={"library_name": 30, "city": 30, "state": 30, "zip_code": 10},
     unique=(("library_name", "city", "state", "zip_code"),),
 )
-PATRON_KEY_MAP = TableSpec(name="patron_key_map", fields=(("id_alt", "bigint"), ("id_dim", "bigint")), key=("id_alt",))
-LIBRARY_KEY_MAP = TableSpec(name="library_key_map", fields=(("id_alt", "bigint"), ("id_dim", "bigint")), key=("id_alt",))
+PATRON_KEY_MAP = TableSpec(
+    name="patron_key_map", fields=(("id_alt", "bigint"), ("id_dim", "bigint")), key=("id_alt",), required=("id_dim",)
+)
+LIBRARY_KEY_MAP = TableSpec(
+    name="library_key_map", fields=(("id_alt", "bigint"), ("id_dim", "bigint")), key=("id_alt",), required=("id_dim",)
+)
 FACT_LEND = TableSpec(
     name="fact_lend",
     fields=(

@@ -37,8 +37,9 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, job: str, tables: dict[str, str], info: dict | None = None) -> str:
-        """Make staged folders visible together by appending one log row."""
+    def commit(self, job: str, tables: dict[str, str | None], info: dict | None = None) -> str:
+        """Make staged folders visible together by appending one log row; a table
+        mapped to None is dropped from what readers see (its files stay)."""
         commit_id = uuid.uuid4().hex
         row = (commit_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), job, json.dumps(tables), json.dumps(info or {}))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
@@ -65,11 +66,15 @@ class TableStore:
         ]
 
     def current_path(self, name: str) -> str | None:
+        """Path of the published version; None if never published or dropped."""
         for c in reversed(self.commits()):
             if name in c["tables"]:
                 return c["tables"][name]
         return None
 
+    def exists(self, name: str) -> bool:
+        return self.current_path(name) is not None
+
     def read(self, name: str) -> DataFrame | None:
         """The published version of a table, or None if it was never published."""
         path = self.current_path(name)
