@@ -18,14 +18,22 @@ from starloom.plans.star import distinct_loans, read_lending_sources, resolved_l
 from starloom.sources.extracts import extract_path, read_table
 
 LIBRARY = ("library_name", "lib_city", "lib_state", "lib_zip")
-LIBRARY_OUT = [
-    F.col("library_name"),
-    F.col("lib_city").alias("city"),
-    F.col("lib_state").alias("state"),
-    F.col("lib_zip").alias("zip_code"),
-]
 PATRON = ("last_name", "patron_city", "patron_state")
-PATRON_OUT = [F.col("last_name"), F.col("patron_city").alias("city"), F.col("patron_state").alias("state")]
+
+
+def _library_out() -> list[Column]:
+    """The library attributes under their dimension names."""
+    return [
+        F.col("library_name"),
+        F.col("lib_city").alias("city"),
+        F.col("lib_state").alias("state"),
+        F.col("lib_zip").alias("zip_code"),
+    ]
+
+
+def _patron_out() -> list[Column]:
+    """The patron attributes under their dimension names."""
+    return [F.col("last_name"), F.col("patron_city").alias("city"), F.col("patron_state").alias("state")]
 
 
 def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,14 +111,14 @@ def library_rank_in_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of each library by loans among the libraries of its state, per year."""
     counts = _facts(spark, source_dir).groupBy("year", *LIBRARY).agg(_count().alias("loans"))
     ranked = rank_by_value(counts, ["year", "lib_state"], "loans")
-    return ranked.select(*LIBRARY_OUT, "year", "loans", "rank")
+    return ranked.select(*_library_out(), "year", "loans", "rank")
 
 
 def library_monthly_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly loans per library with the running total since its first month."""
     counts = _facts(spark, source_dir).groupBy(*LIBRARY, "year", "month").agg(_count().alias("loans"))
     w = Window.partitionBy(*LIBRARY).orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(*LIBRARY_OUT, "year", "month", "loans", F.sum("loans").over(w).alias("running_loans"))
+    return counts.select(*_library_out(), "year", "month", "loans", F.sum("loans").over(w).alias("running_loans"))
 
 
 def library_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +127,7 @@ def library_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = _facts(spark, source_dir).groupBy(*LIBRARY, "year").agg(_count().alias("loans"))
     w = Window.partitionBy(*LIBRARY).orderBy("year")
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("loans").over(w))
-    out = counts.select(*LIBRARY_OUT, "year", "loans", prev.alias("prev_loans"))
+    out = counts.select(*_library_out(), "year", "loans", prev.alias("prev_loans"))
     growth = (F.col("loans") - F.col("prev_loans")).cast("double") / F.col("prev_loans")
     return out.withColumn("growth", growth)
 
@@ -134,7 +142,7 @@ def patron_activity(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("transaction_date").alias("last_loan"),
         _money_sum().alias("total_costs"),
         F.countDistinct(*LIBRARY).alias("libraries"),
-    ).select(*PATRON_OUT, "loans", "first_loan", "last_loan", "total_costs", "libraries")
+    ).select(*_patron_out(), "loans", "first_loan", "last_loan", "total_costs", "libraries")
 
 
 def inactive_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,7 +187,7 @@ def duration_median_by_library(spark: SparkSession, source_dir: str) -> DataFram
     joined = med.join(top, [med[c].eqNullSafe(top[c]) for c in LIBRARY]).select(
         *[med[c] for c in LIBRARY], "n", "median_duration", "max_duration"
     )
-    return joined.select(*LIBRARY_OUT, "n", "median_duration", "max_duration")
+    return joined.select(*_library_out(), "n", "median_duration", "max_duration")
 
 
 def rating_band(rating: Column) -> Column:
@@ -208,7 +216,7 @@ def cross_city_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
     out = facts.groupBy(*PATRON).agg(
         F.count(F.when(elsewhere, F.lit(1))).alias("loans_elsewhere"), _count().alias("loans_total")
     )
-    return out.where(F.col("loans_elsewhere") > 0).select(*PATRON_OUT, "loans_elsewhere", "loans_total")
+    return out.where(F.col("loans_elsewhere") > 0).select(*_patron_out(), "loans_elsewhere", "loans_total")
 
 
 # -- loan reports ----------------------------------------------------------------
