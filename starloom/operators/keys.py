@@ -80,8 +80,9 @@ def assign_keys(
     elif method == "bucketed":
         bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
         with_bucket = df.withColumn(_PART, bucket)
-        counts = with_bucket.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
         numbered = with_bucket.withColumn(_ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
+        # Counting from the numbered rows lets both branches share one shuffle.
+        counts = numbered.groupBy(_PART).agg(F.max(_ROW).alias(_COUNT))
         keyed = numbered.join(F.broadcast(_offsets(counts)), _PART)
         key = F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - F.lit(1)
     else:

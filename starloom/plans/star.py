@@ -39,8 +39,13 @@ def read_lending_sources(spark: SparkSession, source_dir: str) -> dict[str, Data
 
 
 def distinct_loans(transactions: DataFrame) -> DataFrame:
-    """Loans are the distinct transactions rows: an exact repeat counts once."""
-    return transactions.distinct()
+    """Loans are the distinct transactions rows: an exact repeat counts once.
+
+    The extracts guarantee that rows with equal transaction_id are copies, so the
+    deduplication is keyed on transaction_id alone: the shuffle hashes one column,
+    and columns a query does not use are pruned out of it (a full-row distinct
+    would have to carry and compare every column)."""
+    return transactions.dropDuplicates(["transaction_id"])
 
 
 def book_rows(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def resolved_loans(src: dict[str, DataFrame]) -> DataFrame:
     canon_rating = books.groupBy(*BOOK_MATCH).agg(
         F.min_by("rating", F.struct("book_id", "rating")).alias("rating")
     )
-    books = books.select("book_id", *BOOK_MATCH).join(canon_rating, list(BOOK_MATCH))
+    books = books.select("book_id", *BOOK_MATCH).join(canon_rating, list(BOOK_MATCH), "left")
     libs = library_rows(src["library"], src["locations"]).where(all_present(LIBRARY_MATCH))
     libs = libs.select(
         "library_id",
