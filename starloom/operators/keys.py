@@ -49,6 +49,24 @@ def _offsets(counts: DataFrame) -> DataFrame:
     return counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
 
 
+def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int, partitions: int | None):
+    """Ordered numbering; returns the keyed frame and its row count."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positioned = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright(F.col(_POS), 33)
+    # One row per range partition, as zipWithIndex gathers them: a bounded table.
+    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).checkpoint(eager=True)
+    total = counts.agg(F.sum(_COUNT)).first()[0] or 0
+    keyed = positioned.join(F.broadcast(_offsets(counts)), part == F.col(_PART))
+    key = F.lit(start) + F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
+    return keyed.select(key.cast("bigint").alias(key_col), *[F.col(c) for c in df.columns]), total
+
+
 def assign_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -66,27 +84,16 @@ def assign_keys(
     order = _columns(order_by)
     out_cols = [F.col(c) for c in df.columns]
     if method == "ordered":
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        positioned = (
-            df.repartitionByRange(n, *order)
-            .sortWithinPartitions(*order)
-            .withColumn(_POS, F.monotonically_increasing_id())
-            .checkpoint(eager=True)
-        )
-        part = F.shiftright(F.col(_POS), 33)
-        counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
-        keyed = positioned.join(F.broadcast(_offsets(counts)), part == F.col(_PART))
-        key = F.lit(start) + F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
-    elif method == "bucketed":
-        bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
-        with_bucket = df.withColumn(_PART, bucket)
-        numbered = with_bucket.withColumn(_ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
-        # Counting from the numbered rows lets both branches share one shuffle.
-        counts = numbered.groupBy(_PART).agg(F.max(_ROW).alias(_COUNT))
-        keyed = numbered.join(F.broadcast(_offsets(counts)), _PART)
-        key = F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - F.lit(1)
-    else:
+        return _ordered_keys(df, order, key_col, start, partitions)[0]
+    if method != "bucketed":
         raise ValueError(f"unknown key method {method!r}")
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
+    with_bucket = df.withColumn(_PART, bucket)
+    numbered = with_bucket.withColumn(_ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
+    # Counting from the numbered rows lets both branches share one shuffle.
+    counts = numbered.groupBy(_PART).agg(F.max(_ROW).alias(_COUNT))
+    keyed = numbered.join(F.broadcast(_offsets(counts)), _PART)
+    key = F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - F.lit(1)
     return keyed.select(key.cast("bigint").alias(key_col), *out_cols)
 
 
@@ -105,7 +112,11 @@ def assign_shared_keys(
     out = []
     next_start = start
     for df, order_by in tables:
-        keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=method)
+        if method == "ordered":
+            keyed, rows = _ordered_keys(df, _columns(order_by), key_col, next_start, None)
+        else:
+            keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=method)
+            rows = keyed.count()
         out.append(keyed)
-        next_start += keyed.count()
+        next_start += rows
     return out
