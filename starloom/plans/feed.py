@@ -207,3 +207,33 @@ flagged AS (
 SELECT transaction_id, count(*) AS changes, min(feed_seq) AS first_seq, max(feed_seq) AS last_seq,
        arg_max(op, feed_seq) AS last_op, CAST(sum(rep) AS BIGINT) AS redelivered
 FROM flagged GROUP BY transaction_id"""
+
+
+def feed_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows failing validation, per broken rule: how many, and the first and
+    last feed_seq, to trace a bad delivery back to the sender."""
+    checked = validated_changes(read_feed(spark, source_dir)).where(F.col("reject_reason").isNotNull())
+    return checked.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("feed_seq").alias("first_seq"), F.max("feed_seq").alias("last_seq")
+    )
+
+
+FEED_QUARANTINE_SUMMARY_SQL = """
+WITH typed AS (
+  SELECT feed_seq, upper(trim(op)) AS op, transaction_id, transaction_type, library_id,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(transaction_date, '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(transaction_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(transaction_date, '%Y/%m/%d')::DATE END AS tdate,
+    CASE WHEN regexp_full_match(trim(costs, ' '), '[+-]?[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(trim(costs, ' ') AS DECIMAL(18,2)) END AS tcosts
+  FROM loan_feed),
+reasons AS (
+  SELECT feed_seq, CASE
+    WHEN op IS NULL OR op NOT IN ('I', 'U', 'D') THEN 'op'
+    WHEN transaction_id IS NULL THEN 'transaction_id'
+    WHEN op = 'D' THEN NULL
+    WHEN tdate IS NULL THEN 'transaction_date'
+    WHEN tcosts IS NULL THEN 'costs'
+    WHEN transaction_type IS NULL THEN 'transaction_type'
+    WHEN library_id IS NULL THEN 'library_id' END AS reject_reason
+  FROM typed)
+SELECT reject_reason, count(*) AS rows, min(feed_seq) AS first_seq, max(feed_seq) AS last_seq
+FROM reasons WHERE reject_reason IS NOT NULL GROUP BY reject_reason"""

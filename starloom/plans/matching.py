@@ -65,3 +65,21 @@ def patron_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame
     return comps.join(sizes, "component").where(F.col("cluster_size") > 1).select(
         "patron_id", F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def library_key_map_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map each library to the smallest library dimension id whose name, city, state
+    and zip code equal its own after normalisation; null never matches. Catches
+    libraries registered twice with case, space or Unicode variants of the name."""
+    from starloom.plans.star import build_dim_library
+
+    dim = build_dim_library(read_lending_sources(spark, source_dir))
+    cols = ("library_name", "city", "state", "zip_code")
+    norm = _normalised(dim.where(all_present(cols)), cols).checkpoint(eager=True)
+    keys = [f"n_{c}" for c in cols]
+    canon = norm.groupBy(*keys).agg(F.min("id").alias("id_dim"))
+    src = read_lending_sources(spark, source_dir)
+    from starloom.plans.star import library_rows
+
+    rows = _normalised(library_rows(src["library"], src["locations"]).where(all_present(cols)), cols)
+    return rows.select(F.col("library_id").alias("id_alt"), *keys).join(canon, keys).select("id_alt", "id_dim")
