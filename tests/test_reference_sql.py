@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import checks, dimensional, feed, reports
+from starloom.plans import checks, dimensional, feed, incremental, reports
 from starloom.streaming import loans as streams
 from tests.conftest import assert_matches_sql, data_dir, duck_for
 
@@ -60,6 +60,8 @@ PAIRS = [
     (feed.feed_change_history, feed.FEED_CHANGE_HISTORY_SQL),
     (feed.loan_feed_ingest, feed.LOAN_FEED_INGEST_SQL),
     (streams.stream_late_feed_report, streams.STREAM_LATE_FEED_REPORT_SQL),
+    (feed.feed_quarantine_summary, feed.FEED_QUARANTINE_SUMMARY_SQL),
+    (incremental.star_incremental_refresh, incremental.STAR_INCREMENTAL_REFRESH_SQL),
 ]
 
 
