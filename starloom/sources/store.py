@@ -85,12 +85,6 @@ class TableStore:
         return commits[-1]["info"] if commits else None
 
 
-def batch_committed(store: TableStore, job: str, batch_id: int) -> bool:
-    """Whether a micro-batch of a streaming job was already committed (its replay
-    after a restart must then change nothing)."""
-    return any(c["info"].get("batch_id") == batch_id for c in store.commits(job))
-
-
 def read_batches(store: TableStore, job: str, name: str) -> DataFrame | None:
     """All committed micro-batch parts of one output of a streaming job."""
     paths = [c["tables"][name] for c in store.commits(job) if c["tables"].get(name)]

@@ -28,7 +28,7 @@ from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, validated_changes
 from starloom.plans.star import MEASURES, build_star, distinct_loans, read_lending_sources
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
-from starloom.sources.store import TableStore, batch_committed, read_batches
+from starloom.sources.store import TableStore, read_batches
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -65,11 +65,32 @@ def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None
     query.awaitTermination()
 
 
-def _commit_batch(store: TableStore, job: str, batch_id: int, frames: dict[str, DataFrame]) -> None:
-    if batch_committed(store, job, batch_id):
-        return
-    paths = {name: store.stage(f"{name}/batch-{batch_id}", df) for name, df in frames.items()}
-    store.commit(job, paths, {"batch_id": batch_id})
+class BatchLog:
+    """Exactly-once commits of micro-batches to a store.
+
+    Spark replays a micro-batch only when a run stopped after the sink ran but
+    before the batch's progress was checkpointed, so a batch is new exactly when its
+    id exceeds the highest id already committed. That id is read from the commit log
+    once per run and then tracked in memory, so each batch costs one commit, not a
+    scan of the whole log."""
+
+    def __init__(self, store: TableStore, job: str):
+        self.store = store
+        self.job = job
+        self._last: int | None = None
+
+    def last_committed(self) -> int:
+        if self._last is None:
+            ids = [c["info"].get("batch_id", -1) for c in self.store.commits(self.job)]
+            self._last = max(ids, default=-1)
+        return self._last
+
+    def commit(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
+        if batch_id <= self.last_committed():
+            return
+        paths = {name: self.store.stage(f"{name}/batch-{batch_id}", df) for name, df in frames.items()}
+        self.store.commit(self.job, paths, {"batch_id": batch_id})
+        self._last = batch_id
 
 
 def dedup_loans(stream: DataFrame) -> DataFrame:
@@ -83,9 +104,10 @@ def dedup_loans(stream: DataFrame) -> DataFrame:
 def run_loans_dedup(spark: SparkSession, stream: DataFrame, store: TableStore) -> DataFrame:
     """Append each loan once to the clean loans table."""
     job = "stream_loans_dedup"
+    log = BatchLog(store, job)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        _commit_batch(store, job, batch_id, {"loans": df})
+        log.commit(batch_id, {"loans": df})
 
     run_until_caught_up(dedup_loans(stream), sink, f"{store.root}/_checkpoints/{job}")
     out = read_batches(store, job, "loans")
@@ -95,12 +117,13 @@ def run_loans_dedup(spark: SparkSession, stream: DataFrame, store: TableStore) -
 def _running_totals(spark, stream: DataFrame, store: TableStore, job: str, keys, key_cols, schema: str) -> DataFrame:
     """Running loans and costs per key, kept in streaming state and written as an
     update log; the current table is the latest value per key."""
+    log = BatchLog(store, job)
     agg = dedup_loans(stream).groupBy(*key_cols).agg(
         F.count(F.lit(1)).alias("loans"), F.sum("costs").cast("decimal(28,2)").alias("total_costs")
     )
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        _commit_batch(store, job, batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
+        log.commit(batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
 
     run_until_caught_up(agg, sink, f"{store.root}/_checkpoints/{job}", output_mode="update")
     updates = read_batches(store, job, "updates")
@@ -144,6 +167,7 @@ def run_fact_append(spark: SparkSession, src: dict[str, DataFrame], stream: Data
     store.commit("star_maps", published)
     tm, lm, pm, bm = (spark.read.parquet(published[n]) for n in ("dim_time", "library_key_map", "patron_key_map", "book_key_map"))
     job = "stream_fact_append"
+    log = BatchLog(store, job)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         loans = df.persist()
@@ -168,7 +192,7 @@ def run_fact_append(spark: SparkSession, src: dict[str, DataFrame], stream: Data
             .when(F.col("_p").isNull(), "patron").when(F.col("_t").isNull(), "time")
         )
         unresolved = flags.where(reason.isNotNull()).select(*model.TRANSACTIONS.columns, reason.alias("reason"))
-        _commit_batch(store, job, batch_id, {"fact_lend": fact, "unresolved": unresolved})
+        log.commit(batch_id, {"fact_lend": fact, "unresolved": unresolved})
         loans.unpersist()
 
     run_until_caught_up(dedup_loans(stream), sink, f"{store.root}/_checkpoints/{job}")
@@ -186,6 +210,7 @@ def run_feed_upsert(spark: SparkSession, base: DataFrame, feed_stream: DataFrame
     aggregation on transaction_id), so a batch never rewrites the loans table. The
     returned frame is that merge, which ``compact_loans`` can write as a new base."""
     job = "stream_feed_upsert"
+    log = BatchLog(store, job)
     if not store.exists("loans_base"):
         store.commit("loans_base", {"loans_base": store.stage("loans_base", distinct_loans(base))})
 
@@ -195,7 +220,7 @@ def run_feed_upsert(spark: SparkSession, base: DataFrame, feed_stream: DataFrame
             "changes": checked.where(F.col("reject_reason").isNull()).select(*CHANGE_COLUMNS),
             "quarantine": checked.where(F.col("reject_reason").isNotNull()).select("feed_seq", "reject_reason", "raw"),
         }
-        _commit_batch(store, job, batch_id, frames)
+        log.commit(batch_id, frames)
         checked.unpersist()
 
     run_until_caught_up(feed_stream, sink, f"{store.root}/_checkpoints/{job}")
@@ -223,9 +248,10 @@ def run_late_feed_report(spark: SparkSession, feed_stream: DataFrame, store: Tab
         F.count(F.lit(1)).alias("late_changes"), F.max("delay_days").cast("int").alias("max_delay_days")
     )
     job = "stream_late_feed_report"
+    log = BatchLog(store, job)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        _commit_batch(store, job, batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
+        log.commit(batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
 
     run_until_caught_up(agg, sink, f"{store.root}/_checkpoints/{job}", output_mode="update")
     updates = read_batches(store, job, "updates")
