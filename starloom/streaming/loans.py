@@ -24,7 +24,7 @@ from starloom.functions.dates import week_start
 from starloom.operators.facts import KeyResolution, build_fact
 from starloom.operators.merge import apply_changes, latest_per_key
 from starloom.plans import model
-from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, validated_changes
+from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, VALID_CHANGES_SQL, validated_changes
 from starloom.plans.star import MEASURES, build_star, distinct_loans, read_lending_sources
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
@@ -319,7 +319,6 @@ SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, library
        CAST(sum(costs) AS DECIMAL(28,2)) AS total_costs
 FROM (SELECT DISTINCT * FROM transactions) GROUP BY 1, 2"""
 
-from starloom.plans.feed import VALID_CHANGES_SQL  # noqa: E402
 
 
 STREAM_LATE_FEED_REPORT_SQL = VALID_CHANGES_SQL + """

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_date_text, week_start
 from starloom.functions.numbers import parse_decimal_text
@@ -78,4 +77,3 @@ def test_merge_laws(spark):
     first = apply_changes(base, changes.where("feed_seq <= 11"), "transaction_id", LOAN_COLUMNS)
     then = apply_changes(first, changes.where("feed_seq > 11"), "transaction_id", LOAN_COLUMNS)
     assert sorted(tuple(r) for r in then.collect()) == once
-    assert F is not None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from starloom.plans import dimensional, feed, reports
-from tests.conftest import data_dir
+from tests.support import data_dir
 
 BAD_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.plans import checks, dimensional, feed, incremental, reports
 from starloom.streaming import loans as streams
-from tests.conftest import assert_matches_sql, data_dir, duck_for
+from tests.support import assert_matches_sql, data_dir, duck_for
 
 PAIRS = [
     (dimensional.dim_book, dimensional.DIM_BOOK_SQL),

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from starloom.plans import learning, matching, sketches
-from tests.conftest import data_dir, duck_for
+from tests.support import data_dir, duck_for
 
 
 def test_sketch_bounds(spark):

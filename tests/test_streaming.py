@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.plans import model
 from starloom.sources.store import TableStore
 from starloom.streaming import loans as streams
-from tests.conftest import data_dir
+from tests.support import data_dir
 
 
 def _drop_files(spark, source, folder, parts):
