@@ -13,6 +13,9 @@ distributed while the ids come out as ``start, start + 1, ...`` with no gaps.
   buckets and numbered in key order within each bucket. Nothing is materialised and
   the result does not depend on partitioning or evaluation order, but ids follow the
   key only within a bucket. Used for facts, where a global sort would be wasted work.
+* ``bounded``: one ordered window over the whole table. Only for tables whose size
+  has a proven bound independent of the data volume, such as a date dimension
+  (at most one row per calendar day).
 
 The order key should be unique; rows that tie on it should be identical, since which
 of them gets which id is then left open.
@@ -85,6 +88,9 @@ def assign_keys(
     out_cols = [F.col(c) for c in df.columns]
     if method == "ordered":
         return _ordered_keys(df, order, key_col, start, partitions)[0]
+    if method == "bounded":
+        key = F.lit(start) - 1 + F.row_number().over(Window.orderBy(*order))
+        return df.select(key.cast("bigint").alias(key_col), *out_cols)
     if method != "bucketed":
         raise ValueError(f"unknown key method {method!r}")
     bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
@@ -98,24 +104,27 @@ def assign_keys(
 
 
 def assign_shared_keys(
-    tables: Sequence[tuple[DataFrame, Sequence[str | Column]]],
+    tables: Sequence[tuple],
     key_col: str = "id",
     start: int = 1,
     method: str = "ordered",
 ) -> list[DataFrame]:
     """Number several tables from one sequence, in the given table order (K2).
 
-    Each table continues where the previous one ended, so every id is distinct across
+    ``tables`` holds (frame, order_by) or (frame, order_by, method) entries. Each
+    table continues where the previous one ended, so every id is distinct across
     them and all ids of an earlier table are smaller than those of a later one. Only
     the row counts of the keyed tables return to the driver.
     """
     out = []
     next_start = start
-    for df, order_by in tables:
-        if method == "ordered":
+    for entry in tables:
+        df, order_by = entry[0], entry[1]
+        how = entry[2] if len(entry) > 2 else method
+        if how == "ordered":
             keyed, rows = _ordered_keys(df, _columns(order_by), key_col, next_start, None)
         else:
-            keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=method)
+            keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=how)
             rows = keyed.count()
         out.append(keyed)
         next_start += rows

@@ -110,7 +110,8 @@ def build_class_dimensions(src: dict[str, DataFrame]) -> ClassDimensions:
     book_keyed, time_keyed, stage_keyed = assign_shared_keys(
         [
             (book_rows(src["books"], src["authors"]), BOOK_ORDER),
-            (build_date_dimension(src["transactions"], "transaction_date"), TIME_ORDER),
+            # At most one row per calendar day: a bounded table, numbered by one window.
+            (build_date_dimension(src["transactions"], "transaction_date").checkpoint(eager=True), TIME_ORDER, "bounded"),
             (patron_rows(src["patrons"], src["locations"]), PATRON_ORDER),
         ]
     )
