@@ -23,13 +23,20 @@ from starloom.sources.store import TableStore
 
 LOAN_COLUMNS = TRANSACTIONS.columns
 CHANGE_COLUMNS = ["feed_seq", "ingested_at", "op", *LOAN_COLUMNS]
-DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59, 999999)
+DEFAULT_AS_OF = dt.datetime(2026, 6, 30, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
 
 
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, extract_path(source_dir, "loan_feed"), LOAN_FEED)
 
 
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    # The instant's wall-clock time in the session zone, moved to UTC wall-clock time.
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz")))
+
+
 def validated_changes(feed: DataFrame) -> DataFrame:
     """Every feed row typed, with ``reject_reason`` null when it passes.
 
@@ -121,9 +128,12 @@ def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loans_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The loans as they stood at ``as_of`` (UTC): only changes ingested by then apply.
+    """The loans as they stood at ``as_of``: only changes ingested by then apply. A
+    naive ``as_of`` is read as UTC.
 
     The time filter is on a raw feed column, so it reaches the Parquet scan."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     feed = read_feed(spark, source_dir).where(F.col("ingested_at") <= F.lit(as_of))
     loans = distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS))
     return merge_changes(loans, valid_changes(feed))

@@ -24,7 +24,7 @@ from starloom.functions.dates import week_start
 from starloom.operators.facts import KeyResolution, build_fact
 from starloom.operators.merge import apply_changes, latest_per_key
 from starloom.plans import model
-from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, VALID_CHANGES_SQL, validated_changes
+from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, VALID_CHANGES_SQL, utc_date, validated_changes
 from starloom.plans.star import MEASURES, build_star, distinct_loans, read_lending_sources
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
@@ -242,7 +242,7 @@ def run_late_feed_report(spark: SparkSession, feed_stream: DataFrame, store: Tab
     """Per library, valid I/U changes reported more than 30 days after the loan day
     (UTC ingestion date minus loan date), redeliveries counted."""
     checked = validated_changes(feed_stream).where(F.col("reject_reason").isNull() & F.col("op").isin("I", "U"))
-    delay = F.datediff(F.to_date(F.col("ingested_at")), F.col("transaction_date"))
+    delay = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
     late = checked.select("library_id", delay.alias("delay_days")).where(F.col("delay_days") > 30)
     agg = late.groupBy("library_id").agg(
         F.count(F.lit(1)).alias("late_changes"), F.max("delay_days").cast("int").alias("max_delay_days")

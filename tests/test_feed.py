@@ -77,3 +77,17 @@ def test_merge_laws(spark):
     first = apply_changes(base, changes.where("feed_seq <= 11"), "transaction_id", LOAN_COLUMNS)
     then = apply_changes(first, changes.where("feed_seq > 11"), "transaction_id", LOAN_COLUMNS)
     assert sorted(tuple(r) for r in then.collect()) == once
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from starloom.plans.feed import utc_date
+
+    instant = dt.datetime(2026, 3, 1, 2, 30, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(instant,)], "ts timestamp")
+            assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
