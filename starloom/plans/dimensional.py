@@ -15,6 +15,7 @@ from starloom.operators.quality import duplicate_keys
 from starloom.plans.star import (
     BOOK_MATCH,
     FACT_KEYS,
+    LOAN_KEYS_WITH_BOOK,
     LIBRARY_MATCH,
     PATRON_MATCH,
     book_rows,
@@ -117,7 +118,7 @@ def _resolvable_keys(src: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, D
 def loan_outcomes(src: dict[str, DataFrame]) -> DataFrame:
     """Every distinct loan with outcome 'resolved' or the first reason it drops out of
     the fact: 'book', then 'library', then 'patron'."""
-    loans = distinct_loans(src["transactions"])
+    loans = distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK)
     books, libs, pats = _resolvable_keys(src)
     joined = loans.join(books, "book_id", "left").join(libs, "library_id", "left").join(pats, "patron_id", "left")
     outcome = (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.stats import lower_median, rank_by_value
 from starloom.plans.dimensional import STAR_TABLES_SQL
 from starloom.plans.model import AUTHORS, BOOKS, TRANSACTIONS
-from starloom.plans.star import distinct_loans, read_lending_sources, resolved_loans
+from starloom.plans.star import LOAN_KEYS_WITH_BOOK, distinct_loans, read_lending_sources, resolved_loans
 from starloom.sources.extracts import extract_path, read_table
 
 LIBRARY = ("library_name", "lib_city", "lib_state", "lib_zip")
@@ -41,8 +41,8 @@ def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolved_loans(read_lending_sources(spark, source_dir))
 
 
-def _loans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS))
+def _loans(spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
+    return distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS), keys)
 
 
 def _money_sum(col: str = "costs") -> Column:
@@ -225,7 +225,7 @@ def cross_city_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def book_reloan_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per book_id: distinct lending days and the mean and longest gap between them."""
-    days = _loans(spark, source_dir).where(F.col("book_id").isNotNull()).select("book_id", "transaction_date").distinct()
+    days = _loans(spark, source_dir, LOAN_KEYS_WITH_BOOK).where(F.col("book_id").isNotNull()).select("book_id", "transaction_date").distinct()
     w = Window.partitionBy("book_id").orderBy("transaction_date")
     gaps = days.withColumn("_gap", F.datediff("transaction_date", F.lag("transaction_date").over(w)))
     return gaps.groupBy("book_id").agg(
@@ -304,7 +304,7 @@ def costs_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def author_birth_decade_loans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans and distinct authors by the birth decade of the book's author."""
-    loans = _loans(spark, source_dir).select("book_id")
+    loans = _loans(spark, source_dir, LOAN_KEYS_WITH_BOOK).select("book_id")
     books = read_table(spark, extract_path(source_dir, "books"), BOOKS).select("book_id", "author_id")
     authors = read_table(spark, extract_path(source_dir, "authors"), AUTHORS).select("author_id", "birthdate")
     joined = loans.join(books, "book_id").join(authors, "author_id")

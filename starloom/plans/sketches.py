@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.model import TRANSACTIONS
-from starloom.plans.star import distinct_loans
+from starloom.plans.star import LOAN_KEYS_WITH_BOOK, distinct_loans
 from starloom.sources.extracts import extract_path, read_table
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
@@ -70,7 +70,7 @@ def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_top_books(spark: SparkSession, source_dir: str) -> DataFrame:
     """Books that take at least one percent of all loans with a book_id."""
-    loans = distinct_loans(_transactions(spark, source_dir)).where(F.col("book_id").isNotNull())
+    loans = distinct_loans(_transactions(spark, source_dir), LOAN_KEYS_WITH_BOOK).where(F.col("book_id").isNotNull())
     total = loans.select(F.count(F.lit(1))).scalar()
     counts = loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.where(F.col("_n") >= total * F.lit(HEAVY_HITTER_SHARE)).select(

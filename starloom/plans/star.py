@@ -38,14 +38,19 @@ def read_lending_sources(spark: SparkSession, source_dir: str) -> dict[str, Data
     return read_sources(spark, source_dir, SOURCES)
 
 
-def distinct_loans(transactions: DataFrame) -> DataFrame:
+def distinct_loans(transactions: DataFrame, keys: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
     """Loans are the distinct transactions rows: an exact repeat counts once.
 
     The extracts guarantee that rows with equal transaction_id are copies, so the
-    deduplication is keyed on transaction_id alone: the shuffle hashes one column,
-    and columns a query does not use are pruned out of it (a full-row distinct
-    would have to carry and compare every column)."""
-    return transactions.dropDuplicates(["transaction_id"])
+    deduplication is keyed on transaction_id: the shuffle hashes one column, and
+    columns a query does not use are pruned out of it (a full-row distinct would
+    carry and compare every column). Plans that join on book_id add it to ``keys``:
+    it is equal on copies, and as a key it keeps the aggregation hash-based, where
+    a text column taken with first() would force a sort."""
+    return transactions.dropDuplicates(list(keys))
+
+
+LOAN_KEYS_WITH_BOOK = ("transaction_id", "book_id")
 
 
 def book_rows(books: DataFrame, authors: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def build_star(src: dict[str, DataFrame]) -> Star:
         patron_key_map=build_patron_key_map(src, dims.dim_patron),
         library_key_map=build_library_key_map(src, dim_library),
         book_key_map=build_book_key_map(src, dims.book_keyed),
-        loans=distinct_loans(src["transactions"]),
+        loans=distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK),
     )
 
 
@@ -212,7 +217,7 @@ def resolved_loans(src: dict[str, DataFrame]) -> DataFrame:
     costs, duration, patron_id, book_id, library_id, library_name, lib_city,
     lib_state, lib_zip, last_name, patron_city, patron_state, title, author, rating.
     """
-    loans = distinct_loans(src["transactions"])
+    loans = distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK)
     books = book_rows(src["books"], src["authors"]).where(all_present(BOOK_MATCH))
     canon_rating = books.groupBy(*BOOK_MATCH).agg(
         F.min_by("rating", F.struct("book_id", "rating")).alias("rating")
