@@ -102,16 +102,23 @@ def dedup_loans(stream: DataFrame) -> DataFrame:
 
 
 def run_loans_dedup(spark: SparkSession, stream: DataFrame, store: TableStore) -> DataFrame:
-    """Append each loan once to the clean loans table."""
-    job = "stream_loans_dedup"
-    log = BatchLog(store, job)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, {"loans": df})
+    """Append each loan once to the clean loans table.
 
-    run_until_caught_up(dedup_loans(stream), sink, f"{store.root}/_checkpoints/{job}")
-    out = read_batches(store, job, "loans")
-    return out if out is not None else spark.createDataFrame([], model.TRANSACTIONS.ddl)
+    The output is append-only, so Spark's Parquet file sink writes it: its own
+    metadata log makes every micro-batch visible exactly once, and readers of the
+    folder see only committed files."""
+    job = "stream_loans_dedup"
+    out = f"{store.root}/loans"
+    query = (
+        dedup_loans(stream)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(model.TRANSACTIONS.ddl).parquet(out)
 
 
 def _running_totals(spark, stream: DataFrame, store: TableStore, job: str, keys, key_cols, schema: str) -> DataFrame:
