@@ -10,9 +10,10 @@ distributed while the ids come out as ``start, start + 1, ...`` with no gaps.
   and must not change between the two passes that count and number the rows. Used
   for dimensions, so that "the smallest id" means "the smallest source key".
 * ``bucketed``: rows are hash-bucketed on the order key into a fixed number of
-  buckets and numbered in key order within each bucket. Nothing is materialised and
-  the result does not depend on partitioning or evaluation order, but ids follow the
-  key only within a bucket. Used for facts, where a global sort would be wasted work.
+  buckets and numbered in key order within each bucket, so the result does not
+  depend on partitioning or evaluation order; the numbered rows are checkpointed
+  once so the input is evaluated once. Ids follow the key only within a bucket.
+  Used for facts, where a global sort would be wasted work.
 * ``bounded``: one ordered window over the whole table. Only for tables whose size
   has a proven bound independent of the data volume, such as a date dimension
   (at most one row per calendar day).
@@ -95,8 +96,11 @@ def assign_keys(
         raise ValueError(f"unknown key method {method!r}")
     bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
     with_bucket = df.withColumn(_PART, bucket)
-    numbered = with_bucket.withColumn(_ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
-    # Counting from the numbered rows lets both branches share one shuffle.
+    # Numbered once and checkpointed: the bucket counts and the final ids then read
+    # the same materialised rows instead of evaluating the input plan twice.
+    numbered = with_bucket.withColumn(
+        _ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
+    ).checkpoint(eager=True)
     counts = numbered.groupBy(_PART).agg(F.max(_ROW).alias(_COUNT))
     keyed = numbered.join(F.broadcast(_offsets(counts)), _PART)
     key = F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - F.lit(1)
