@@ -7,7 +7,8 @@ log, itself a Parquet table at ``<root>/_log`` whose appends Spark commits
 atomically. A commit may name several tables, which then publish together. Readers
 take, per table, the path of the newest commit that names it.
 
-This assumes one writer per store at a time.
+Commits carry increasing version numbers, which order them. This assumes one
+writer per store at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "commit_id string, committed_at timestamp, job string, tables string, info string"
+LOG_SCHEMA = "version bigint, commit_id string, committed_at timestamp, job string, tables string, info string"
 
 
 class TableStore:
@@ -41,7 +42,10 @@ class TableStore:
         """Make staged folders visible together by appending one log row; a table
         mapped to None is dropped from what readers see (its files stay)."""
         commit_id = uuid.uuid4().hex
-        row = (commit_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), job, json.dumps(tables), json.dumps(info or {}))
+        log = self._log()
+        version = 1 if log is None else (log.agg(F.max("version")).first()[0] or 0) + 1
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = (version, commit_id, now, job, json.dumps(tables), json.dumps(info or {}))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return commit_id
 
@@ -58,7 +62,7 @@ class TableStore:
             return []
         if job is not None:
             log = log.where(F.col("job") == job)
-        rows = log.orderBy("committed_at", "commit_id").collect()
+        rows = log.orderBy("version").collect()
         return [
             {"commit_id": r.commit_id, "committed_at": r.committed_at, "job": r.job,
              "tables": json.loads(r.tables), "info": json.loads(r.info)}

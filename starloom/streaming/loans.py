@@ -163,16 +163,18 @@ def run_fact_append(spark: SparkSession, src: dict[str, DataFrame], stream: Data
     """Resolve streaming loans against dimensions published before the stream
     starts and append them to the fact; unresolved loans are set aside with the
     first key that failed."""
-    star = build_star(src)
-    maps = {
-        "dim_time": star.dims.time_keyed.select("id", "date"),
-        "library_key_map": star.library_key_map,
-        "patron_key_map": star.patron_key_map,
-        "book_key_map": star.book_key_map,
-    }
-    published = {name: store.stage(name, df) for name, df in maps.items()}
-    store.commit("star_maps", published)
-    tm, lm, pm, bm = (spark.read.parquet(published[n]) for n in ("dim_time", "library_key_map", "patron_key_map", "book_key_map"))
+    names = ("dim_time", "library_key_map", "patron_key_map", "book_key_map")
+    if not all(store.exists(n) for n in names):
+        # Published once, before the stream first starts; a restart reuses them.
+        star = build_star(src)
+        maps = {
+            "dim_time": star.dims.time_keyed.select("id", "date"),
+            "library_key_map": star.library_key_map,
+            "patron_key_map": star.patron_key_map,
+            "book_key_map": star.book_key_map,
+        }
+        store.commit("star_maps", {name: store.stage(name, df) for name, df in maps.items()})
+    tm, lm, pm, bm = (store.read(n) for n in names)
     job = "stream_fact_append"
     log = BatchLog(store, job)
 

@@ -47,3 +47,24 @@ def test_dedup_and_counts_across_restarts(spark, tmp_path):
         F.count(F.lit(1)).alias("loans"), F.sum("costs").cast("decimal(28,2)").alias("total_costs")
     )
     assert counts.exceptAll(batch).count() == 0 and batch.exceptAll(counts).count() == 0
+
+
+def test_fact_append_across_restarts(spark, tmp_path):
+    from starloom.plans import dimensional
+    from starloom.plans.star import read_lending_sources
+
+    source = data_dir("sf0.001")
+    incoming = str(tmp_path / "incoming")
+    _drop_files(spark, source, incoming, 3)
+    store = TableStore(spark, str(tmp_path / "store"))
+    src = read_lending_sources(spark, source)
+    for upto in (1, 3):
+        live = str(tmp_path / f"live-{upto}")
+        os.makedirs(live)
+        for p in range(upto):
+            os.symlink(os.path.join(incoming, f"batch-{p:03d}"), os.path.join(live, f"batch-{p:03d}"))
+        stream = spark.readStream.schema(model.TRANSACTIONS.ddl).option("maxFilesPerTrigger", "1").parquet(f"{live}/*")
+        fact = streams.run_fact_append(spark, src, stream, store)
+    expected = sorted(tuple(r) for r in dimensional.fact_lend(spark, source).collect())
+    assert sorted(tuple(r) for r in fact.collect()) == expected
+    assert len(store.commits("star_maps")) == 1
