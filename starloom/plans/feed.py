@@ -121,10 +121,37 @@ def merge_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(loans, changes, "transaction_id", LOAN_COLUMNS)
 
 
+def upsert_loans(spark: SparkSession, base: DataFrame, changes: DataFrame, store: TableStore) -> dict:
+    """Merge valid changes into the stored loans table and record how far the feed
+    has been applied.
+
+    The first run starts from the distinct ``base`` rows. Each run applies only the
+    changes with a feed_seq above the last applied one, so a rerun with the same
+    feed changes nothing and a stopped run resumes where the last commit ended; the
+    merged table and the new position are published by one commit."""
+    info = store.last_info("loans_upsert") or {}
+    last_seq = info.get("last_seq")
+    current = store.read("loans")
+    if current is None:
+        current = distinct_loans(base)
+    pending = changes if last_seq is None else changes.where(F.col("feed_seq") > F.lit(last_seq))
+    pending = pending.checkpoint(eager=True)
+    top = pending.agg(F.max("feed_seq")).first()[0]
+    if top is None and last_seq is not None:
+        return info
+    path = store.stage("loans", merge_changes(current, pending))
+    new_info = {"last_seq": top if top is not None else last_seq}
+    store.commit("loans_upsert", {"loans": path}, new_info)
+    return new_info
+
+
 def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct transactions with all valid feed changes applied."""
-    loans = distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS))
-    return merge_changes(loans, valid_changes(read_feed(spark, source_dir)))
+    """Distinct transactions with all valid feed changes applied, written to a
+    fresh store by ``upsert_loans`` and read back."""
+    store = TableStore(spark, scratch_dir(spark, "transactions_upsert"))
+    base = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS)
+    upsert_loans(spark, base, valid_changes(read_feed(spark, source_dir)), store)
+    return store.read("loans")
 
 
 def loans_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

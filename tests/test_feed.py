@@ -91,3 +91,29 @@ def test_utc_date_ignores_session_zone(spark):
             assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_upsert_job_resumes_and_is_idempotent(spark, tmp_path):
+    from starloom.plans.feed import upsert_loans
+    from starloom.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    base = spark.createDataFrame(
+        [(1, 1, "A", dt.date(2020, 1, 1), 1, Decimal(1), 5, 1), (1, 1, "A", dt.date(2020, 1, 1), 1, Decimal(1), 5, 1)],
+        model.TRANSACTIONS.ddl,
+    )
+    changes = spark.createDataFrame(
+        [
+            (dt.datetime(2026, 1, 1), 10, "U", 1, 1, "A", dt.date(2020, 1, 1), 1, Decimal(9), 6, 1),
+            (dt.datetime(2026, 1, 2), 11, "I", 2, 2, "B", dt.date(2021, 1, 1), 2, Decimal(3), None, 2),
+            (dt.datetime(2026, 1, 3), 12, "D", 1, None, None, None, None, None, None, None),
+        ],
+        "ingested_at timestamp, feed_seq long, op string, " + model.TRANSACTIONS.ddl,
+    )
+    assert upsert_loans(spark, base, changes.where("feed_seq <= 10"), store) == {"last_seq": 10}
+    assert [r.costs for r in store.read("loans").collect()] == [Decimal("9.00")]
+    assert upsert_loans(spark, base, changes, store) == {"last_seq": 12}
+    final = sorted(tuple(r) for r in store.read("loans").collect())
+    assert [r[0] for r in final] == [2]
+    assert upsert_loans(spark, base, changes, store) == {"last_seq": 12}
+    assert sorted(tuple(r) for r in store.read("loans").collect()) == final
