@@ -17,6 +17,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +51,13 @@ class TableStore:
         return commit_id
 
     def _log(self) -> DataFrame | None:
+        """The commit log, or None before the first commit (its folder is absent)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
 
     def commits(self, job: str | None = None) -> list[dict]:
         """Commit rows, newest last (a small table: one row per publication)."""
