@@ -13,7 +13,7 @@ from starloom.functions.dates import date_parts
 
 @dataclass(frozen=True)
 class Hop:
-    """One inner-join step from a child table to a parent table (J1).
+    """One inner-join step from a child table to a parent table.
 
     ``on`` pairs child columns with parent columns; ``take`` lists parent columns to
     keep, as (parent column, output name).
@@ -44,7 +44,7 @@ def denormalize(child: DataFrame, hops: Sequence[Hop], keep: Sequence[str | Colu
 
 
 def distinct_days(df: DataFrame, date_col: str) -> DataFrame:
-    """One row per distinct calendar day of a date or timestamp column (A1, X1).
+    """One row per distinct calendar day of a date or timestamp column.
 
     Only the distinct days are shuffled; partial aggregation removes repeats before
     the exchange, so the work is bounded by the calendar, not by the rows.

@@ -80,7 +80,7 @@ def assign_keys(
     partitions: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Prepend a dense bigint id column numbered from ``start`` (K1).
+    """Prepend a dense bigint id column numbered from ``start``.
 
     See the module docstring for the two methods. ``partitions`` sets the range
     partitions of the ordered method (default: the session's shuffle partitions).
@@ -113,7 +113,7 @@ def assign_shared_keys(
     start: int = 1,
     method: str = "ordered",
 ) -> list[DataFrame]:
-    """Number several tables from one sequence, in the given table order (K2).
+    """Number several tables from one sequence, in the given table order.
 
     ``tables`` holds (frame, order_by) or (frame, order_by, method) entries. Each
     table continues where the previous one ended, so every id is distinct across

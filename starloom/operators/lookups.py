@@ -15,7 +15,7 @@ def all_present(columns: Sequence[str]) -> Column:
 
 
 def canonical_keys(dim: DataFrame, match_on: Sequence[str], id_col: str = "id", out_col: str = "id_dim") -> DataFrame:
-    """Smallest id per combination of matching attributes (A2).
+    """Smallest id per combination of matching attributes.
 
     Rows with a null matching attribute can never be matched by an equi-join, so they
     are removed before the shuffle.
@@ -31,7 +31,7 @@ def build_key_map(
     match_on: Sequence[str],
     id_col: str = "id",
 ) -> DataFrame:
-    """Map each source row to the smallest dimension id with equal attributes (J2, M1, M2).
+    """Map each source row to the smallest dimension id with equal attributes.
 
     ``source`` must already carry the matching attributes under the dimension's column
     names. Nulls never match, so rows with a null attribute are absent. The result is

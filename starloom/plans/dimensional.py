@@ -66,7 +66,7 @@ def fact_synthetic_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_time_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each transactions row with the id of the time dimension row of its day (J5):
+    """Each transactions row with the id of the time dimension row of its day:
     null when there is none, an error when several match."""
     src = read_lending_sources(spark, source_dir)
     dims = build_class_dimensions(src)
@@ -77,7 +77,7 @@ def lookup_time_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_book_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transactions row whose book and author exist, with the dim_book id of equal
-    title and author (J6). A title and author held by several dim_book rows make the
+    title and author. A title and author held by several dim_book rows make the
     lookup ambiguous, and the query fails rather than pick one."""
     src = read_lending_sources(spark, source_dir)
     dims = build_class_dimensions(src)
@@ -88,7 +88,7 @@ def lookup_book_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_patron_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each transactions row with the patron dimension id from the exact staging map (J7)."""
+    """Each transactions row with the patron dimension id from the exact staging map."""
     src = read_lending_sources(spark, source_dir)
     dims = build_class_dimensions(src)
     tx = src["transactions"].select("transaction_id", "patron_id", "costs", "duration")
@@ -97,7 +97,7 @@ def lookup_patron_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_fact_grain(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dimension-key combinations held by more than one fact row (C3)."""
+    """Dimension-key combinations held by more than one fact row."""
     fact = build_star(read_lending_sources(spark, source_dir)).fact_lend
     return duplicate_keys(fact, FACT_KEYS, with_null_keys=False)
 

@@ -181,7 +181,7 @@ class Star:
 
     @property
     def fact_keyed(self) -> DataFrame:
-        """The fact with a synthetic id in loan order within hash buckets (E1)."""
+        """The fact with a synthetic id in loan order within hash buckets."""
         fact = self.fact_with_source()
         keyed = add_synthetic_key(fact, ["_tid", *FACT_KEYS, *MEASURES])
         return keyed.select("id", *FACT_KEYS, *MEASURES)
