@@ -28,6 +28,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None  # last committed version, read once
 
     @property
     def log_path(self) -> str:
@@ -43,11 +44,14 @@ class TableStore:
         """Make staged folders visible together by appending one log row; a table
         mapped to None is dropped from what readers see (its files stay)."""
         commit_id = uuid.uuid4().hex
-        log = self._log()
-        version = 1 if log is None else (log.agg(F.max("version")).first()[0] or 0) + 1
+        if self._version is None:
+            log = self._log()
+            self._version = 0 if log is None else (log.agg(F.max("version")).first()[0] or 0)
+        version = self._version + 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = (version, commit_id, now, job, json.dumps(tables), json.dumps(info or {}))
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._version = version
         return commit_id
 
     def _log(self) -> DataFrame | None:
