@@ -63,3 +63,22 @@ def test_clusters_and_duplicates_are_consistent(spark):
     assert clusters.where("cluster_id > patron_id").count() == 0
     dups = matching.location_duplicates(spark, folder)
     assert dups.where("canonical_id > location_id").count() == 0
+
+
+def test_duration_quantiles_within_rank_bounds(spark):
+    folder = data_dir("sf0.01")
+    con = duck_for(folder)
+    values = {}
+    for lib, d in con.sql(
+        "SELECT library_id, duration FROM (SELECT DISTINCT * FROM transactions) WHERE duration IS NOT NULL ORDER BY 1, 2"
+    ).fetchall():
+        values.setdefault(lib, []).append(d)
+    rows = sketches.approx_duration_quantiles(spark, folder).collect()
+    assert {r.library_id for r in rows} == set(values)
+    for r in rows:
+        ordered = values[r.library_id]
+        n = len(ordered)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            positions = [i + 1 for i, v in enumerate(ordered) if v == got]
+            assert any(abs(p - q * n) <= 0.01 * n + 1 for p in positions), (r.library_id, q, got)
