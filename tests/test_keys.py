@@ -36,3 +36,19 @@ def test_shared_sequence_orders_tables(spark):
     ka, kb = assign_shared_keys([(a, ["k"]), (b, ["k"])])
     assert sorted((r.k, r.id) for r in ka.collect()) == [(1, 1), (2, 2), (3, 3)]
     assert sorted((r.k, r.id) for r in kb.collect()) == [("a", 4), ("b", 5)]
+
+
+def test_star_ids_do_not_depend_on_partition_count(spark):
+    from starloom.plans import dimensional
+    from tests.support import data_dir
+
+    folder = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in dimensional.fact_synthetic_key(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
