@@ -87,3 +87,18 @@ def test_normalised_patron_map_merges_variants(spark, tmp_path):
     assert got[200] == got[100]
     assert got[205] == got[204]
     assert 206 not in got
+
+
+def test_normalised_library_map(spark, tmp_path):
+    from starloom.plans import dimensional
+
+    data = copy.deepcopy(seed_rows())
+    # Made-up variants of a library name for the test.
+    data["library"] += [(4, "  STADTBIBLIOTHEK ", 1), (5, "Stadt" + "bibliothek", None), (6, "Schul­bibliothek HTL", 2)]
+    folder = write_extracts(spark, str(tmp_path / "libs"), data)
+    got = dict(tuple(r) for r in matching.library_key_map_normalized(spark, folder).collect())
+    exact = dict(tuple(r) for r in dimensional.library_key_map(spark, folder).collect())
+    assert got[4] == got[1] == 1
+    assert 5 not in got
+    assert got[6] != got[2]
+    assert all(k in got and got[k] <= v for k, v in exact.items())
