@@ -1,13 +1,13 @@
-"""Connected components over group memberships, as iterative DataFrame joins.
-
-Records that share a group value (an equal normalised name at one place, say) are
-linked. Linking every pair inside a group would be quadratic in the group size, so
-the graph is kept bipartite instead: record -> group. Each round, every group takes
-the smallest label of its members and every record the smallest label of its
-groups; labels start as the record's own id, so they converge to the smallest id of
-the component. Each round is two aggregations, partially aggregated before their
-shuffles, and the labels are checkpointed to the shared folder so the lineage stays
-short and a lost executor recomputes one round only.
+"""Connected components over links, by star contraction.
+
+Each round rewires every link towards the smallest record its ends know of: first
+every record hands its larger neighbours to its smallest one, then every record hands
+all it points at to the smallest of them. Chains shorten by a constant factor per
+round, so the number of rounds grows with the logarithm of the longest chain, and
+the loop ends when a round changes nothing. A round is joins and partially
+aggregated minima; no record's neighbours are gathered in one row or task. Every
+round's links are checkpointed to the shared folder, so a lost executor costs one
+round.
 """
 
 from __future__ import annotations
@@ -15,23 +15,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_root
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One round over (u, v) links with u > v."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    low = large.groupBy("u").agg(F.min("v").alias("m"))
+    small = large.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return small.unionByName(low.withColumnRenamed("m", "v")).distinct()
+
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id of its component.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of a link; component is its smallest node.
 
-    ``memberships`` holds (node, group) pairs; nodes in no group are absent.
+    ``links`` holds pairs of nodes in either order; repeated links, links of a node to
+    itself and links with a null end are allowed, and the latter are left out.
     """
-    edges = memberships.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct().checkpoint(eager=True)
-    labels = edges.select("_n").distinct().select("_n", F.col("_n").alias("_label"))
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "_n").groupBy("_g").agg(F.min("_label").alias("_glabel"))
-        new = edges.join(group_label, "_g").groupBy("_n").agg(F.min("_glabel").alias("_new"))
-        joined = labels.join(new, "_n").select("_n", "_label", F.least("_label", "_new").alias("_next"))
-        joined = joined.checkpoint(eager=True)
-        changed = joined.where(F.col("_next") < F.col("_label")).limit(1).count()
-        labels = joined.select("_n", F.col("_next").alias("_label"))
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    a, b = F.col(left), F.col(right)
+    ends = links.where(a.isNotNull() & b.isNotNull())
+    alone = ends.where(a == b).select(a.alias("node"), a.alias("component"))
+    links = ends.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    # Two sets of links are the same if their counts and combined hashes are.
+    mark = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))]
+    links = links.checkpoint(eager=True)
+    before = links.agg(*mark).first()
+    while before[0]:
+        links = _contract(links).checkpoint(eager=True)
+        after = links.agg(*mark).first()
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+        before = after
+    members = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = links.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return members.unionByName(centres).unionByName(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def group_links(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """(node, other): each node linked to the smallest node of each of its groups.
+
+    This connects what sharing a group connects, with one link per membership instead
+    of one per pair.
+    """
+    pairs = memberships.select(F.col(node).alias("node"), F.col(group).alias("_group"))
+    smallest = pairs.groupBy("_group").agg(F.min("node").alias("other"))
+    return pairs.join(smallest, "_group").select("node", "other")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import normalize_text
-from starloom.operators.graph import connected_components
+from starloom.operators.graph import connected_components, group_links
 from starloom.operators.lookups import all_present
 from starloom.plans.model import LOCATIONS, PATRONS
 from starloom.plans.star import build_class_dimensions, read_lending_sources
@@ -58,12 +58,10 @@ def patron_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame
         "patron_id", F.struct(F.lit("address").alias("kind"), "location_id", F.col("n_street_address").alias("a"), F.lit(None).cast("string").alias("b")).alias("grp")
     )
     members = by_name.unionByName(by_address)
-    shared = members.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("grp")
-    links = members.join(shared, "grp", "left_semi").checkpoint(eager=True)
-    comps = connected_components(links, "patron_id", "grp")
+    comps = connected_components(group_links(members, "patron_id", "grp"), "node", "other").checkpoint(eager=True)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").where(F.col("cluster_size") > 1).select(
-        "patron_id", F.col("component").alias("cluster_id"), "cluster_size"
+        F.col("node").alias("patron_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
 
