@@ -11,12 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import pieces, sharding, simhash, tokenfiles
+from starloom.llm import balltree, lsh, pieces, ranking, sharding, simhash, tokenfiles, toxicity
+from starloom.llm.nearest import usable
+from starloom.llm.training import labelled_sample
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path
 
 SHARDS = 40
 END_OF_TEXT = 2
+ACCEPTED = 0.3
+PLAIN_INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
 
 def read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
@@ -42,6 +46,46 @@ def encode_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read(spark, source_dir, "documents", "doc_id", "text")
+    labels = read(spark, source_dir, "labels", "doc_id", "quality").where(~held_out)
+    model = ranking.train(docs, labels, "doc_id", "text", "quality")
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), ranking.score("text", model, ACCEPTED).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+
+
+def highest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth embedding."""
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    vectors = read(spark, source_dir, "embeddings", "vec_id", "embedding").where(usable(F.col("embedding")))
+    return balltree.top_k(vectors.select(F.col("vec_id").alias("id"), whole.alias("v")), F.col("id") % 20 == 0, k=20)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is toxic, and by insult or by slur.
+
+    The labels only say whether a document is toxic. Those with a plain insult are
+    taken for the category insult, the other toxic ones for slur.
+    """
+    docs = read(spark, source_dir, "documents", "doc_id", "text")
+    toxic = F.col("toxic") == 1
+    plain = F.col("text").rlike(rf"(?i)\b({'|'.join(PLAIN_INSULTS)})\b")
+    labels = read(spark, source_dir, "labels", "doc_id", "toxic").where("toxic is not null")
+    sample = labelled_sample(docs, labels, "doc_id", "text").select("doc_id", (toxic & plain).alias("insult"), (toxic & ~plain).alias("slur"), toxic.alias("toxic"))
+    model = toxicity.train(docs, sample, "doc_id", "text", ["insult", "slur", "toxic"])
+    scored = docs.select("doc_id", toxicity.chances("text", model).alias("chance"))
+    return scored.select("doc_id", F.col("chance.toxic").alias("score"), (F.col("chance.toxic") >= 0.5).cast("int").alias("predicted"), "chance.insult", "chance.slur")
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About the ten nearest embeddings of every hundredth embedding."""
+    vector = F.col("embedding")
+    vectors = read(spark, source_dir, "embeddings", "vec_id", "embedding").where(usable(vector) & F.exists(vector, lambda x: x != 0))
+    return lsh.neighbours(vectors.select(F.col("vec_id").alias("id"), vector.alias("v")), F.col("id") % 100 == 0, k=10)
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard, slot in the shard and next shard of every document, by its id."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
