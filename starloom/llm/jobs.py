@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import balltree, lsh, pieces, ranking, sharding, simhash, tokenfiles, toxicity
+from starloom.llm import balltree, lsh, mixing, pieces, ranking, secret_scan, sharding, simhash, tokenfiles, toxicity
 from starloom.llm.nearest import usable
 from starloom.llm.training import labelled_sample
 from starloom.session import scratch_dir
@@ -86,6 +86,13 @@ def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     return lsh.neighbours(vectors.select(F.col("vec_id").alias("id"), vector.alias("v")), F.col("id") % 100 == 0, k=10)
 
 
+def scan_for_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every credential in the documents, with its place and the chance that it is one."""
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    found = secret_scan.find_secrets(read(spark, source_dir, "documents", "doc_id", "text"), "doc_id", "text", model)
+    return found.withColumnRenamed("key", "doc_id")
+
+
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard, slot in the shard and next shard of every document, by its id."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
@@ -111,6 +118,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes."""
+    docs = read(spark, source_dir, "documents", "doc_id", "text", "source").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(docs, "doc_id", "source", "size", weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
 def write_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokenize every document into flat binary files and list what they hold."""
     folder = scratch_dir(spark, "tokens")
