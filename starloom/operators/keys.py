@@ -1,19 +1,14 @@
 """Surrogate keys: dense, repeatable integer ids without a single-partition sort.
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id()`` is
-sparse and depends on the partitioning. Both strategies below number rows within
-partitions and add the row counts of the preceding partitions, so the work stays
-distributed while the ids come out as ``start, start + 1, ...`` with no gaps.
-
-* ``ordered``: ids follow the order key globally. The rows are range-partitioned and
-  sorted by the key and then checkpointed, because range bounds come from sampling
-  and must not change between the two passes that count and number the rows. Used
-  for dimensions, so that "the smallest id" means "the smallest source key".
-* ``bucketed``: rows are hash-bucketed on the order key into a fixed number of
-  buckets and numbered in key order within each bucket, so the result does not
-  depend on partitioning or evaluation order; the numbered rows are checkpointed
-  once so the input is evaluated once. Ids follow the key only within a bucket.
-  Used for facts, where a global sort would be wasted work.
+sparse and depends on the partitioning. The methods below give ``start, start + 1,
+...`` with no gaps.
+
+* ``ordered``: ids follow the order key. The rows are range-partitioned and sorted by
+  the key, numbered within their partitions, and the row counts of the preceding
+  partitions added. Ids don't depend on how many partitions there are. The sorted rows
+  are checkpointed, because range bounds come from sampling and must not change
+  between the pass that counts and the pass that numbers.
 * ``bounded``: one ordered window over the whole table. Only for tables whose size
   has a proven bound independent of the data volume, such as a date dimension
   (at most one row per calendar day).
@@ -33,9 +28,7 @@ _POS = "_key_pos"
 _PART = "_key_part"
 _COUNT = "_key_count"
 _OFFSET = "_key_offset"
-_ROW = "_key_row"
 _LOW_BITS = (1 << 33) - 1
-DEFAULT_BUCKETS = 512
 
 
 def _columns(order_by: Sequence[str | Column]) -> list[Column]:
@@ -45,19 +38,18 @@ def _columns(order_by: Sequence[str | Column]) -> list[Column]:
 def _offsets(counts: DataFrame) -> DataFrame:
     """Row counts per partition -> rows before each partition.
 
-    ``counts`` holds one row per partition or bucket, a number fixed by the plan
-    rather than by the data, so the unpartitioned window and the broadcast of the
+    ``counts`` holds one row per partition, a number fixed by the plan rather than by
+    the data, so the unpartitioned window and the broadcast of the
     result are bounded.
     """
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
 
 
-def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int, partitions: int | None):
+def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int):
     """Ordered numbering; returns the keyed frame and its row count."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     positioned = (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_POS, F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -77,34 +69,19 @@ def assign_keys(
     key_col: str = "id",
     start: int = 1,
     method: str = "ordered",
-    partitions: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Prepend a dense bigint id column numbered from ``start``.
 
-    See the module docstring for the two methods. ``partitions`` sets the range
-    partitions of the ordered method (default: the session's shuffle partitions).
+    See the module docstring for the two methods.
     """
     order = _columns(order_by)
     out_cols = [F.col(c) for c in df.columns]
     if method == "ordered":
-        return _ordered_keys(df, order, key_col, start, partitions)[0]
+        return _ordered_keys(df, order, key_col, start)[0]
     if method == "bounded":
         key = F.lit(start) - 1 + F.row_number().over(Window.orderBy(*order))
         return df.select(key.cast("bigint").alias(key_col), *out_cols)
-    if method != "bucketed":
-        raise ValueError(f"unknown key method {method!r}")
-    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
-    with_bucket = df.withColumn(_PART, bucket)
-    # Numbered once and checkpointed: the bucket counts and the final ids then read
-    # the same materialised rows instead of evaluating the input plan twice.
-    numbered = with_bucket.withColumn(
-        _ROW, F.row_number().over(Window.partitionBy(_PART).orderBy(*order))
-    ).checkpoint(eager=True)
-    counts = numbered.groupBy(_PART).agg(F.max(_ROW).alias(_COUNT))
-    keyed = numbered.join(F.broadcast(_offsets(counts)), _PART)
-    key = F.lit(start) + F.col(_OFFSET) + F.col(_ROW) - F.lit(1)
-    return keyed.select(key.cast("bigint").alias(key_col), *out_cols)
+    raise ValueError(f"unknown key method {method!r}")
 
 
 def assign_shared_keys(
@@ -126,7 +103,7 @@ def assign_shared_keys(
         df, order_by = entry[0], entry[1]
         how = entry[2] if len(entry) > 2 else method
         if how == "ordered":
-            keyed, rows = _ordered_keys(df, _columns(order_by), key_col, next_start, None)
+            keyed, rows = _ordered_keys(df, _columns(order_by), key_col, next_start)
         else:
             keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=how)
             rows = keyed.count()

@@ -18,11 +18,11 @@ def apply_changes(
     seq_col: str = "feed_seq",
     op_col: str = "op",
 ) -> DataFrame:
-    """Merge ``changes`` into ``base`` (distinct rows keyed by ``key``).
+    """Merge ``changes`` into ``base`` (rows of equal ``key`` are copies).
 
     Per key only the change with the largest ``seq_col`` counts: a delete removes the
     row, an insert or update replaces it with the change's values, whether or not the
-    key existed. Keys without a change pass unchanged. Base rows and changes are
+    key existed. Keys without a change keep one of their rows. Base rows and changes are
     unioned and reduced in one aggregation on the key, so the merge is one shuffle,
     partially aggregated before it; applying the same changes again, or a prefix and
     then the rest, gives the same result.

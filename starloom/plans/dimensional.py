@@ -87,6 +87,16 @@ def lookup_book_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("transaction_id", "dim_book_id", "costs", "duration")
 
 
+def lookup_book_key_smallest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each transactions row whose book and author exist, with the smallest dim_book id
+    of equal title and author: books that share both count as one."""
+    star = build_star(read_lending_sources(spark, source_dir))
+    loans = star.src["transactions"].select("transaction_id", "book_id", "costs", "duration")
+    books = star.book_key_map.where(F.col("id_dim").isNotNull())
+    found = loans.join(books, F.col("book_id") == F.col("id_alt"))
+    return found.select("transaction_id", F.col("id_dim").alias("dim_book_id"), "costs", "duration")
+
+
 def lookup_patron_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transactions row with the patron dimension id from the exact staging map."""
     src = read_lending_sources(spark, source_dir)

@@ -14,14 +14,14 @@ inner, so a loan with a null or dangling reference drops out of the fact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import Hop, build_date_dimension, denormalize
 from starloom.operators.facts import KeyResolution, add_synthetic_key, build_fact
-from starloom.operators.keys import assign_keys, assign_shared_keys
+from starloom.operators.keys import assign_keys
 from starloom.operators.lookups import all_present, build_key_map
 from starloom.plans.model import SOURCES
 from starloom.sources.extracts import read_sources
@@ -83,13 +83,44 @@ PATRON_ORDER = ("patron_id", "last_name", "city", "state")
 LIBRARY_ORDER = ("library_id", "library_name", "city", "state", "zip_code")
 
 
-@dataclass
 class ClassDimensions:
-    """Book, time and patron dimensions numbered from one shared sequence."""
+    """Book, time and patron dimensions numbered from one shared sequence.
 
-    book_keyed: DataFrame  # id, book_id, title, rating, author
-    time_keyed: DataFrame  # id, date, year, month, day
-    stage_keyed: DataFrame  # id, patron_id, last_name, city, state
+    Each is built when it is first used. A later table's ids start after the row counts
+    of the earlier ones, which needs those tables counted but not numbered.
+    """
+
+    def __init__(self, src: dict[str, DataFrame]):
+        self.src = src
+
+    @cached_property
+    def _books(self) -> DataFrame:
+        return book_rows(self.src["books"], self.src["authors"])
+
+    @cached_property
+    def _days(self) -> DataFrame:
+        """At most one row per calendar day."""
+        return build_date_dimension(self.src["transactions"], "transaction_date").checkpoint(eager=True)
+
+    @cached_property
+    def _time_start(self) -> int:
+        return 1 + self._books.count()
+
+    @cached_property
+    def book_keyed(self) -> DataFrame:
+        """id, book_id, title, rating, author"""
+        return assign_keys(self._books, BOOK_ORDER)
+
+    @cached_property
+    def time_keyed(self) -> DataFrame:
+        """id, date, year, month, day"""
+        return assign_keys(self._days, TIME_ORDER, start=self._time_start, method="bounded")
+
+    @cached_property
+    def stage_keyed(self) -> DataFrame:
+        """id, patron_id, last_name, city, state"""
+        rows = patron_rows(self.src["patrons"], self.src["locations"])
+        return assign_keys(rows, PATRON_ORDER, start=self._time_start + self._days.count())
 
     @property
     def dim_book(self) -> DataFrame:
@@ -112,15 +143,7 @@ class ClassDimensions:
 
 def build_class_dimensions(src: dict[str, DataFrame]) -> ClassDimensions:
     """Book, time and patron dimensions, ids shared in the order book, time, patron."""
-    book_keyed, time_keyed, stage_keyed = assign_shared_keys(
-        [
-            (book_rows(src["books"], src["authors"]), BOOK_ORDER),
-            # At most one row per calendar day: a bounded table, numbered by one window.
-            (build_date_dimension(src["transactions"], "transaction_date").checkpoint(eager=True), TIME_ORDER, "bounded"),
-            (patron_rows(src["patrons"], src["locations"]), PATRON_ORDER),
-        ]
-    )
-    return ClassDimensions(book_keyed, time_keyed, stage_keyed)
+    return ClassDimensions(src)
 
 
 def build_dim_library(src: dict[str, DataFrame]) -> DataFrame:
@@ -142,14 +165,29 @@ def build_book_key_map(src: dict[str, DataFrame], dim_book: DataFrame) -> DataFr
     return build_key_map(book_rows(src["books"], src["authors"]), "book_id", dim_book, BOOK_MATCH)
 
 
-@dataclass
 class Star:
-    dims: ClassDimensions
-    dim_library: DataFrame
-    patron_key_map: DataFrame
-    library_key_map: DataFrame
-    book_key_map: DataFrame
-    loans: DataFrame
+    """Dimensions, key maps and the distinct loans of one build, each made on first use."""
+
+    def __init__(self, src: dict[str, DataFrame]):
+        self.src = src
+        self.dims = build_class_dimensions(src)
+        self.loans = distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK)
+
+    @cached_property
+    def dim_library(self) -> DataFrame:
+        return build_dim_library(self.src).checkpoint(eager=True)
+
+    @cached_property
+    def patron_key_map(self) -> DataFrame:
+        return build_patron_key_map(self.src, self.dims.dim_patron)
+
+    @cached_property
+    def library_key_map(self) -> DataFrame:
+        return build_library_key_map(self.src, self.dim_library)
+
+    @cached_property
+    def book_key_map(self) -> DataFrame:
+        return build_book_key_map(self.src, self.dims.book_keyed)
 
     @property
     def fact_lend(self) -> DataFrame:
@@ -181,7 +219,7 @@ class Star:
 
     @property
     def fact_keyed(self) -> DataFrame:
-        """The fact with a synthetic id in loan order within hash buckets."""
+        """The fact with a synthetic id in loan order."""
         fact = self.fact_with_source()
         keyed = add_synthetic_key(fact, ["_tid", *FACT_KEYS, *MEASURES])
         return keyed.select("id", *FACT_KEYS, *MEASURES)
@@ -189,16 +227,7 @@ class Star:
 
 def build_star(src: dict[str, DataFrame]) -> Star:
     """Dimensions, key maps and the distinct loans of one build."""
-    dims = build_class_dimensions(src)
-    dim_library = build_dim_library(src).checkpoint(eager=True)
-    return Star(
-        dims=dims,
-        dim_library=dim_library,
-        patron_key_map=build_patron_key_map(src, dims.dim_patron),
-        library_key_map=build_library_key_map(src, dim_library),
-        book_key_map=build_book_key_map(src, dims.book_keyed),
-        loans=distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK),
-    )
+    return Star(src)
 
 
 def resolved_loans(src: dict[str, DataFrame]) -> DataFrame:

@@ -20,10 +20,10 @@ def test_ordered_keys_follow_the_order_key(spark):
         assert by_key == list(range(1, 5001))
 
 
-def test_bucketed_keys_are_dense_and_repeatable(spark):
+def test_keys_start_where_told_and_do_not_depend_on_the_input_partitions(spark):
     results = []
     for parts in (2, 7):
-        keyed = assign_keys(_frame(spark, 3000, parts), ["k"], method="bucketed", buckets=16, start=10)
+        keyed = assign_keys(_frame(spark, 3000, parts), ["k"], start=10)
         got = {r.k: r.id for r in keyed.collect()}
         assert sorted(got.values()) == list(range(10, 3010))
         results.append(got)
