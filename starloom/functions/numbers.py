@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed integer, or a decimal with a point and one or two
-# fractional digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+# fractional digits. \z, unlike $, allows no line break after it.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def parse_decimal_text(text: str | Column, precision: int = 18, scale: int = 2) -> Column:

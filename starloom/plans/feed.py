@@ -16,7 +16,6 @@ from starloom.functions.dates import parse_date_text
 from starloom.functions.numbers import parse_decimal_text
 from starloom.operators.merge import apply_changes
 from starloom.plans.model import LOAN_FEED, TRANSACTIONS
-from starloom.plans.star import distinct_loans
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
 from starloom.sources.store import TableStore
@@ -125,7 +124,7 @@ def upsert_loans(spark: SparkSession, base: DataFrame, changes: DataFrame, store
     """Merge valid changes into the stored loans table and record how far the feed
     has been applied.
 
-    The first run starts from the distinct ``base`` rows. Each run applies only the
+    The first run starts from ``base``, whose repeated rows the merge makes one. Each run applies only the
     changes with a feed_seq above the last applied one, so a rerun with the same
     feed changes nothing and a stopped run resumes where the last commit ended; the
     merged table and the new position are published by one commit."""
@@ -133,7 +132,7 @@ def upsert_loans(spark: SparkSession, base: DataFrame, changes: DataFrame, store
     last_seq = info.get("last_seq")
     current = store.read("loans")
     if current is None:
-        current = distinct_loans(base)
+        current = base
     pending = changes if last_seq is None else changes.where(F.col("feed_seq") > F.lit(last_seq))
     pending = pending.checkpoint(eager=True)
     top = pending.agg(F.max("feed_seq")).first()[0]
@@ -162,7 +161,7 @@ def loans_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAU
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     feed = read_feed(spark, source_dir).where(F.col("ingested_at") <= F.lit(as_of))
-    loans = distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS))
+    loans = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS)
     return merge_changes(loans, valid_changes(feed))
 
 

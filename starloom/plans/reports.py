@@ -225,7 +225,8 @@ def cross_city_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def book_reloan_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per book_id: distinct lending days and the mean and longest gap between them."""
-    days = _loans(spark, source_dir, LOAN_KEYS_WITH_BOOK).where(F.col("book_id").isNotNull()).select("book_id", "transaction_date").distinct()
+    rows = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS)
+    days = rows.where(F.col("book_id").isNotNull()).select("book_id", "transaction_date").distinct()
     w = Window.partitionBy("book_id").orderBy("transaction_date")
     gaps = days.withColumn("_gap", F.datediff("transaction_date", F.lag("transaction_date").over(w)))
     return gaps.groupBy("book_id").agg(
@@ -268,15 +269,15 @@ def loan_type_mix_by_library(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans per weekday (1 = Monday .. 7 = Sunday) and their share of all loans."""
-    loans = _loans(spark, source_dir)
-    total = loans.select(_count()).scalar()
-    counts = loans.groupBy((F.weekday("transaction_date") + 1).alias("weekday")).agg(_count().alias("loans"))
+    total = F.sum("loans").over(Window.partitionBy())  # over seven rows
+    counts = _loans(spark, source_dir).groupBy((F.weekday("transaction_date") + 1).alias("weekday")).agg(_count().alias("loans"))
     return counts.select(F.col("weekday").cast("int"), "loans", (F.col("loans") / total).cast("double").alias("share"))
 
 
 def open_loans_by_library(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans without a duration per library_id, with the oldest such day and costs."""
-    open_loans = _loans(spark, source_dir).where(F.col("duration").isNull())
+    rows = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS)
+    open_loans = distinct_loans(rows.where(F.col("duration").isNull()))  # copies are open alike
     return open_loans.groupBy("library_id").agg(
         _count().alias("open_loans"), F.min("transaction_date").alias("oldest_open"), _money_sum().alias("open_costs")
     )

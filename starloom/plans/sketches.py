@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling over the loans.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna summary, both
+Distinct counts use HyperLogLog and quantiles the Greenwald-Khanna summary, both
 mergeable sketches that Spark combines map-side, so a hot library costs no more than
 any other. Heavy hitters are counted exactly per book (a partially aggregated
 count) and thresholded against the total from a scalar subquery.
@@ -15,8 +15,7 @@ from starloom.plans.model import TRANSACTIONS
 from starloom.plans.star import LOAN_KEYS_WITH_BOOK, distinct_loans
 from starloom.sources.extracts import extract_path, read_table
 
-DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
-EXACT_BELOW = 1000  # distinct-count estimates below this are recounted exactly
+SKETCH_BITS = 14  # 2**14 registers: a relative standard error of about 0.6%
 QUANTILE_ACCURACY = 10_000  # relative rank error 1/10000
 HEAVY_HITTER_SHARE = 0.01
 SAMPLE_FRACTION = 0.01
@@ -28,36 +27,21 @@ def _transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_patrons_by_library_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct borrowers per library_id and month (repeats never change a
-    distinct count, so the raw rows are read without deduplication).
-
-    HyperLogLog++ estimates merge map-side, but in a group of a few patrons one
-    register collision is already an error of several percent. Groups whose
-    estimate is below ``EXACT_BELOW`` are therefore counted exactly, which is cheap
-    precisely because they are small; larger groups keep the sketch estimate, whose
-    relative error shrinks as they grow.
-    """
-    tx = _transactions(spark, source_dir).where(F.col("patron_id").isNotNull()).select(
-        "library_id", F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month"), "patron_id"
-    )
-    groups = ["library_id", "year", "month"]
-    est = tx.groupBy(*groups).agg(F.approx_count_distinct("patron_id", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*groups)
-    exact = (
-        tx.join(small, [tx[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    large = est.where(F.col("_est") >= EXACT_BELOW).select(*groups, F.col("_est").alias("_n"))
-    out = exact.select(*groups, F.col("_exact").alias("_n")).unionByName(large)
-    return out.select(*groups, F.col("_n").cast("double").alias("approx_patrons"))
+    """Estimated distinct borrowers per library_id and month.
+
+    HyperLogLog sketches merge map-side and keep small sets exactly, so groups of any
+    size take the same path. Repeats never change a distinct count, so the raw rows
+    are read without deduplication."""
+    tx = _transactions(spark, source_dir).where(F.col("patron_id").isNotNull())
+    month = [F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")]
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("patron_id", F.lit(SKETCH_BITS)))
+    return tx.groupBy("library_id", *month).agg(sketch.cast("double").alias("approx_patrons"))
 
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentile of known durations
     per library_id; each returned value is a duration that occurs."""
-    loans = distinct_loans(_transactions(spark, source_dir)).where(F.col("duration").isNotNull())
+    loans = distinct_loans(_transactions(spark, source_dir).where(F.col("duration").isNotNull()))
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = loans.groupBy("library_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select(
@@ -92,5 +76,5 @@ def sample_loans_by_library(
 ) -> DataFrame:
     """Each distinct loan kept independently with probability ``fraction``; the
     draw is per row, so every library is sampled at that rate on its own."""
-    loans = distinct_loans(_transactions(spark, source_dir))
-    return loans.where(bernoulli_keep(fraction, seed, *[F.col(c) for c in TRANSACTIONS.columns]))
+    kept = bernoulli_keep(fraction, seed, *[F.col(c) for c in TRANSACTIONS.columns])
+    return distinct_loans(_transactions(spark, source_dir).where(kept))  # copies share their draw
