@@ -1,8 +1,7 @@
-"""A small hand-checked lending database, written as Parquet extracts for tests.
-
-The rows are made up for the tests: four places, three libraries, five authors and
-books, four patrons and ten loans, with a null rating, null durations, a shared
-location and zip codes with leading zeros.
+"""A small lending database, written as Parquet extracts for tests, whose star is known
+row by row: four places, three libraries, five authors and books, four patrons and ten
+loans, with a null rating, null durations, a shared location and zip codes with leading
+zeros.
 """
 
 from __future__ import annotations
