@@ -85,7 +85,8 @@ def search_shards(sharded: DataFrame, queries: DataFrame, search: Search, rows:
     Vectors of different lengths never meet. Of rows with equal ids one counts.
     """
     blocks = max(1, -(-queries.groupBy("shard").count().agg(F.max("count")).first()[0] // rows)) if not queries.isEmpty() else 1
-    left = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Named anew, as both sides may come from one DataFrame.
+    left = sharded.select(*[F.col(c).alias(c) for c in sharded.columns]).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = queries.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks)).cast("int"))
     out = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("cost", pa.float64())])
 
