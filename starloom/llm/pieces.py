@@ -61,10 +61,11 @@ def encode(text: str | Column, model: bytes) -> Column:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         marker = [pieces.piece_to_id(MARKER)]
 
-        def segment(words: list[str]) -> list[list[int]]:
-            return [ids if word else marker for word, ids in zip(words, pieces.encode(words, num_threads=1), strict=True)]
+        def segment(words: list[str]) -> Iterator[bytes]:
+            for word, ids in zip(words, pieces.encode(words, num_threads=1), strict=True):
+                yield np.array(ids if word else marker, "<i4").tobytes()
 
-        table = WordTable(segment, "<i4")
+        table = WordTable(segment)
         for texts in batches:
             packed, ends = [], [0]
             for first in range(0, len(texts), DOCUMENTS_AT_ONCE):

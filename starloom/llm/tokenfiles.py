@@ -14,10 +14,12 @@ folder contains: a task that runs twice leaves a file that no row names.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,51 @@ def _folder(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), inner
 
 
+# A full stop or comma between a letter or digit and white space.
+_CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s)")
+
+
+def _parts(text: str) -> list[bytes]:
+    """The words of a text, and closing punctuation apart, as the tokenizer parts them too.
+
+    Fewer distinct parts are left to encode. On bytes, split() knows ASCII white space
+    only, all of which the tokenizer drops.
+    """
+    if text.isascii() and "<|" not in text:
+        # As the tokenizer does later; accents and special tokens need its order of steps.
+        text = text.lower()
+    return _CLOSING.sub(r" \1", text).encode().split()
+
+
+def _encoder(tokenizer: str, kind: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that gives the packed ids of each of some distinct words.
+
+    Where the vocabulary marks the ends of words, words of letters only are encoded many
+    at a time and cut at these marks, which costs half of encoding each alone.
+    """
+    words = tokenizers.Tokenizer.from_str(tokenizer)
+    mark = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+    vocabulary = words.get_vocab()
+    closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+
+    def encode(parts: list[bytes]) -> list[bytes]:
+        parts = [x.decode() for x in parts]
+        # In lower case too, as that turns some letters into a letter and an accent.
+        letters = [x for x in parts if mark and x.isalpha() and x.lower().isalpha()]
+        lines = [" ".join(letters[i : i + 64]) for i in range(0, len(letters), 64)]
+        ids = np.array([i for x in words.encode_batch_fast(lines, add_special_tokens=False) for i in x.ids], kind)
+        cuts = [0, *((np.flatnonzero(closes[ids]) + 1) * ids.itemsize).tolist()]
+        packed = ids.tobytes()
+        found = {x: packed[a:b] for x, a, b in zip(letters, cuts[:-1], cuts[1:], strict=True)}
+        others = [x for x in parts if x not in found]
+        for x, one in zip(others, words.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            found[x] = np.array(one.ids, kind).tobytes()
+        return [found[x] for x in parts]
+
+    return encode
+
+
 def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_id: int, folder: str) -> None:
     """Tokenize every whole text and write ``folder`` in ascending order of the key.
 
@@ -53,8 +100,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = tokenizers.Tokenizer.from_str(tokenizer)
-        table = WordTable(lambda new: [x.ids for x in words.encode_batch([w.decode() for w in new], add_special_tokens=False)], kind)
+        table = WordTable(_encoder(tokenizer, kind))
         end = np.array([end_id], kind).tobytes()
         store, inner = _folder(folder)
         part = TaskContext.get().partitionId()
@@ -65,8 +111,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
                 keys.append(batch.column(0).fill_null(NO_KEY).to_numpy())
                 for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                     texts = batch.column(1).slice(first, DOCUMENTS_AT_ONCE).to_pylist()
-                    # On bytes, split() knows ASCII white space only, which the tokenizer drops.
-                    for ids in table.join([(x or "").encode().split() for x in texts]):
+                    for ids in table.join([_parts(x or "") for x in texts]):
                         out.write(ids + end)
                         ends.append(ends[-1] + len(ids) // len(end) + 1)
         if len(ends) == 1:

@@ -6,9 +6,7 @@ the ids back by position, instead of segmenting every occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
-import numpy as np
+from collections.abc import Callable, Iterable, Iterator
 
 # Documents whose words are looked up together; bounds the lists held at a time.
 DOCUMENTS_AT_ONCE = 16
@@ -17,13 +15,13 @@ DOCUMENTS_AT_ONCE = 16
 class WordTable:
     """Ids of the distinct words that one task has met.
 
-    ``encode`` turns a list of words into one sequence of ids each. The table starts
+    ``encode`` turns a list of words into the packed ids of each. The table starts
     afresh once it holds ``limit`` words, which bounds a task's memory; words met
     again after that are segmented again.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], dtype: str, limit: int = 300_000):
-        self.encode, self.dtype, self.limit = encode, np.dtype(dtype), limit
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 300_000):
+        self.encode, self.limit = encode, limit
         self.ids: dict = {}
 
     def join(self, documents: list[list]) -> Iterator[bytes]:
@@ -34,6 +32,6 @@ class WordTable:
                 self.ids = {}
             new = list(set().union(*group).difference(self.ids))
             if new:
-                self.ids.update(zip(new, (np.array(ids, self.dtype).tobytes() for ids in self.encode(new)), strict=True))
+                self.ids.update(zip(new, self.encode(new), strict=True))
             for words in group:
                 yield b"".join(map(self.ids.__getitem__, words))

@@ -23,7 +23,7 @@ from tests.support import data_dir
 
 ODD_TEXTS = [
     None, "", " ", "a", "a ", " a", "a  b", "  a   b  ", "▁", "a▁b", "a ▁ b", "tab\tand\nline\r\n", "ÄÖ ß é é", "日本語 テキスト",
-    " no break\x1c", "x" * 5000, "word " * 3000, "word " * 3000, "<s> </s> <|endoftext|> <unk>", "it's We'LL 12345", "🙂🙃 👩‍👩‍👧", "\0",
+    " no break\x1c", "x" * 5000, "word " * 3000, "word " * 3000, "<s> </s> <|endoftext|> <unk>", "it's We'LL 12345", "<|ENDOFTEXT|> A", "End. Mid, x_, 7. é, %%%, a.b. ..., ², J̌,. IT'S. ǅ İx, ", "🙂🙃 👩‍👩‍👧", "\0",
 ]
 
 
