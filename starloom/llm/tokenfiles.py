@@ -19,7 +19,8 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +42,28 @@ def _folder(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), inner
 
 
-# A full stop or comma between a letter or digit and white space.
-_CLOSING = re.compile(r"([.,])(?<=[^\W_][.,])(?=\s)")
+# ASCII punctuation between a letter or digit and white space. Apostrophes stay, as the
+# tokenizer may join them to letters.
+_MARKS = r"[!-&(-/:-@\[-^`{-~]"
+_CLOSING = re.compile(rf"({_MARKS}(?<=[^\W_].){_MARKS}*)(?=\s)")
 
 
-def _parts(text: str) -> list[bytes]:
+def _parts(text: str, special: list[str]) -> list[bytes]:
     """The words of a text, and closing punctuation apart, as the tokenizer parts them too.
 
     Fewer distinct parts are left to encode. On bytes, split() knows ASCII white space
-    only, all of which the tokenizer drops.
+    only, all of which the tokenizer drops. A text with ``special`` tokens, which may
+    hold punctuation, is left as it is.
     """
-    if text.isascii() and "<|" not in text:
-        # As the tokenizer does later; accents and special tokens need its order of steps.
-        text = text.lower()
+    lower = text.lower()
+    if any(token in lower for token in special):
+        return text.encode().split()
+    if text.isascii():
+        text = lower  # as the tokenizer does later; with accents the order of steps matters
     return _CLOSING.sub(r" \1", text).encode().split()
 
 
-def _encoder(tokenizer: str, kind: str) -> Callable[[list[bytes]], list[bytes]]:
+def _encoder(tokenizer: str, kind: str) -> Callable[[list[bytes]], Iterable[bytes]]:
     """A function that gives the packed ids of each of some distinct words.
 
     Where the vocabulary marks the ends of words, words of letters only are encoded many
@@ -72,16 +78,16 @@ def _encoder(tokenizer: str, kind: str) -> Callable[[list[bytes]], list[bytes]]:
     def encode(parts: list[bytes]) -> list[bytes]:
         parts = [x.decode() for x in parts]
         # In lower case too, as that turns some letters into a letter and an accent.
-        letters = [x for x in parts if mark and x.isalpha() and x.lower().isalpha()]
+        letters = [x for x in parts if mark and x.isalpha() and (x.isascii() or x.lower().isalpha())]
         lines = [" ".join(letters[i : i + 64]) for i in range(0, len(letters), 64)]
-        ids = np.array([i for x in words.encode_batch_fast(lines, add_special_tokens=False) for i in x.ids], kind)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in words.encode_batch_fast(lines, add_special_tokens=False)), kind)
         cuts = [0, *((np.flatnonzero(closes[ids]) + 1) * ids.itemsize).tolist()]
         packed = ids.tobytes()
-        found = {x: packed[a:b] for x, a, b in zip(letters, cuts[:-1], cuts[1:], strict=True)}
+        found = dict(zip(letters, map(packed.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
         others = [x for x in parts if x not in found]
         for x, one in zip(others, words.encode_batch_fast(others, add_special_tokens=False), strict=True):
             found[x] = np.array(one.ids, kind).tobytes()
-        return [found[x] for x in parts]
+        return map(found.__getitem__, parts)
 
     return encode
 
@@ -101,6 +107,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table = WordTable(_encoder(tokenizer, kind))
+        special = [token["content"].lower() for token in json.loads(tokenizer)["added_tokens"]]
         end = np.array([end_id], kind).tobytes()
         store, inner = _folder(folder)
         part = TaskContext.get().partitionId()
@@ -111,7 +118,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
                 keys.append(batch.column(0).fill_null(NO_KEY).to_numpy())
                 for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                     texts = batch.column(1).slice(first, DOCUMENTS_AT_ONCE).to_pylist()
-                    for ids in table.join([_parts(x or "") for x in texts]):
+                    for ids in table.join([_parts(x or "", special) for x in texts]):
                         out.write(ids + end)
                         ends.append(ends[-1] + len(ids) // len(end) + 1)
         if len(ends) == 1:

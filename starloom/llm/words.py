@@ -30,8 +30,13 @@ class WordTable:
             group = documents[first : first + DOCUMENTS_AT_ONCE]
             if len(self.ids) > self.limit:
                 self.ids = {}
-            new = list(set().union(*group).difference(self.ids))
+            # Most words are known; looking them up once is most of the work.
+            found = [list(map(self.ids.get, words)) for words in group]
+            missing = [[place for place, ids in enumerate(one) if ids is None] for one in found]
+            new = list({words[place] for words, places in zip(group, missing, strict=True) for place in places})
             if new:
                 self.ids.update(zip(new, self.encode(new), strict=True))
-            for words in group:
-                yield b"".join(map(self.ids.__getitem__, words))
+            for words, ids, places in zip(group, found, missing, strict=True):
+                for place in places:
+                    ids[place] = self.ids[words[place]]
+                yield b"".join(ids)
