@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,10 @@ class TableStore:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` to a new, not yet visible folder and return its path."""
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def commit(self, job: str, tables: dict[str, str | None], info: dict | None = None) -> str:
@@ -79,10 +80,12 @@ class TableStore:
 
     def current_path(self, name: str) -> str | None:
         """Path of the published version; None if never published or dropped."""
-        for c in reversed(self.commits()):
-            if name in c["tables"]:
-                return c["tables"][name]
-        return None
+        log = self._log()
+        if log is None:
+            return None
+        tables = F.from_json("tables", "map<string, string>")
+        naming = log.where(F.array_contains(F.map_keys(tables), name))
+        return naming.agg(F.max_by(F.struct(tables[name].alias("path")), "version").alias("last")).select("last.path").first()[0]
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -93,13 +96,6 @@ class TableStore:
         return None if path is None else self.spark.read.parquet(path)
 
     def last_info(self, job: str) -> dict | None:
-        commits = self.commits(job)
-        return commits[-1]["info"] if commits else None
-
-
-def read_batches(store: TableStore, job: str, name: str) -> DataFrame | None:
-    """All committed micro-batch parts of one output of a streaming job."""
-    paths = [c["tables"][name] for c in store.commits(job) if c["tables"].get(name)]
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths)
+        log = self._log()
+        last = None if log is None else log.where(F.col("job") == job).agg(F.max_by("info", "version")).first()[0]
+        return None if last is None else json.loads(last)

@@ -2,10 +2,10 @@
 change feed, each restartable from its checkpoint without losing or repeating rows.
 
 Sources are Parquet folders read as file streams (files in arrival order, rows in
-file order). Sinks are ``foreachBatch`` functions that write each micro-batch to a
-``TableStore`` and commit it under its batch id: a batch replayed after a failure
-finds its commit and changes nothing, which makes the sinks exactly-once without
-overwriting or deleting files.
+file order). Append-only results go through Spark's own Parquet sink, whose readers see
+every micro-batch exactly once. Running aggregates are written as updates: a row holds
+the whole total of its key after a batch, and readers take the newest row per key, so a
+batch that is written again after a failure changes nothing.
 
 "An exact repeat counts once, however much later it arrives" needs the set of seen
 loan ids for ever, so deduplication keeps unbounded keyed state; on a cluster use
@@ -15,20 +15,19 @@ local disk and checkpoints it to the shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import week_start
-from starloom.operators.facts import KeyResolution, build_fact
-from starloom.operators.merge import apply_changes, latest_per_key
+from starloom.operators.merge import DELETE
 from starloom.plans import model
-from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, VALID_CHANGES_SQL, utc_date, validated_changes
-from starloom.plans.star import MEASURES, build_star, distinct_loans, read_lending_sources
+from starloom.plans.feed import LOAN_COLUMNS, VALID_CHANGES_SQL, utc_date, validated_changes
+from starloom.plans.star import FACT_KEYS, MEASURES, build_star, read_lending_sources
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
-from starloom.sources.store import TableStore, read_batches
+from starloom.sources.store import TableStore
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,45 +51,45 @@ def read_stream(spark: SparkSession, folder: str, spec, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def run_until_caught_up(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available, then stop; progress lives in ``checkpoint``, so
-    calling again later continues where this run ended."""
+def append_new(stream: DataFrame, store: TableStore, job: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append all that is new in ``stream`` to a table, stop, and return the table.
+
+    Progress lives in the job's checkpoint, so a later call continues where this one
+    ended."""
+    spark, path = stream.sparkSession, f"{store.root}/{job}/{table}"
+    # A folder to read even if nothing ever arrives.
+    spark.createDataFrame([], stream.schema).write.mode("ignore").parquet(path)
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.format("parquet").partitionBy(*partition_by)
+        .option("path", path)
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(path)
 
 
-class BatchLog:
-    """Exactly-once commits of micro-batches to a store.
-
-    Spark replays a micro-batch only when a run stopped after the sink ran but
-    before the batch's progress was checkpointed, so a batch is new exactly when its
-    id exceeds the highest id already committed. That id is read from the commit log
-    once per run and then tracked in memory, so each batch costs one commit, not a
-    scan of the whole log."""
-
-    def __init__(self, store: TableStore, job: str):
-        self.store = store
-        self.job = job
-        self._last: int | None = None
+def update_totals(totals: DataFrame, keys: Sequence[str], store: TableStore, job: str) -> DataFrame:
+    """Bring the running totals of a stream up to date and return them, one row per key."""
+    spark, path = totals.sparkSession, f"{store.root}/{job}/updates"
+    numbered = totals.withColumn("_batch", F.lit(0).cast("bigint"))
+    spark.createDataFrame([], numbered.schema).write.mode("ignore").parquet(path)
 
-    def last_committed(self) -> int:
-        if self._last is None:
-            ids = [c["info"].get("batch_id", -1) for c in self.store.commits(self.job)]
-            self._last = max(ids, default=-1)
-        return self._last
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    def commit(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
-        if batch_id <= self.last_committed():
-            return
-        paths = {name: self.store.stage(f"{name}/batch-{batch_id}", df) for name, df in frames.items()}
-        self.store.commit(self.job, paths, {"batch_id": batch_id})
-        self._last = batch_id
+    query = (
+        totals.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    values = [c for c in totals.columns if c not in keys]
+    updates = spark.read.schema(numbered.schema).parquet(path)
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_now"))
+    return latest.select(*keys, *[F.col(f"_now.{c}").alias(c) for c in values])
 
 
 def dedup_loans(stream: DataFrame) -> DataFrame:
@@ -101,172 +100,103 @@ def dedup_loans(stream: DataFrame) -> DataFrame:
 # -- jobs ------------------------------------------------------------------------------
 
 
-def run_loans_dedup(spark: SparkSession, stream: DataFrame, store: TableStore) -> DataFrame:
-    """Append each loan once to the clean loans table.
-
-    The output is append-only, so Spark's Parquet file sink writes it: its own
-    metadata log makes every micro-batch visible exactly once, and readers of the
-    folder see only committed files."""
-    job = "stream_loans_dedup"
-    out = f"{store.root}/loans"
-    query = (
-        dedup_loans(stream)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(model.TRANSACTIONS.ddl).parquet(out)
-
-
-def _running_totals(spark, stream: DataFrame, store: TableStore, job: str, keys, key_cols, schema: str) -> DataFrame:
-    """Running loans and costs per key, kept in streaming state and written as an
-    update log; the current table is the latest value per key."""
-    log = BatchLog(store, job)
-    agg = dedup_loans(stream).groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("loans"), F.sum("costs").cast("decimal(28,2)").alias("total_costs")
-    )
+def run_loans_dedup(stream: DataFrame, store: TableStore) -> DataFrame:
+    """Append each loan once to the clean loans table."""
+    return append_new(dedup_loans(stream), store, "stream_loans_dedup", "loans")
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
 
-    run_until_caught_up(agg, sink, f"{store.root}/_checkpoints/{job}", output_mode="update")
-    updates = read_batches(store, job, "updates")
-    if updates is None:
-        return spark.createDataFrame([], schema)
-    key = F.struct(*keys)
-    latest = updates.withColumn("_key", key).groupBy("_key").agg(F.max_by(F.struct("*"), "_batch").alias("_w"))
-    return latest.select(*[F.col(f"_w.{c}").alias(c) for c in (*keys, "loans", "total_costs")])
+def _loans_and_costs(loans: DataFrame, *keys: str) -> DataFrame:
+    return loans.groupBy(*keys).agg(F.count(F.lit(1)).alias("loans"), F.sum("costs").cast("decimal(28,2)").alias("total_costs"))
 
 
-def run_daily_library_counts(spark: SparkSession, stream: DataFrame, store: TableStore) -> DataFrame:
+def run_daily_library_counts(stream: DataFrame, store: TableStore) -> DataFrame:
     """Loans and fees per (day, library), late loans counted in their own day."""
-    return _running_totals(
-        spark, stream, store, "stream_daily_library_counts", ["transaction_date", "library_id"],
-        ["transaction_date", "library_id"],
-        "transaction_date date, library_id bigint, loans bigint, total_costs decimal(28,2)",
-    )
+    keys = ("transaction_date", "library_id")
+    return update_totals(_loans_and_costs(dedup_loans(stream), *keys), keys, store, "stream_daily_library_counts")
 
 
-def run_weekly_costs(spark: SparkSession, stream: DataFrame, store: TableStore) -> DataFrame:
+def run_weekly_costs(stream: DataFrame, store: TableStore) -> DataFrame:
     """Loans and fees per (Monday-start week of the loan date, library)."""
-    return _running_totals(
-        spark, stream, store, "stream_weekly_costs", ["week_start", "library_id"],
-        [week_start("transaction_date").alias("week_start"), "library_id"],
-        "week_start date, library_id bigint, loans bigint, total_costs decimal(28,2)",
-    )
+    keys = ("week_start", "library_id")
+    loans = dedup_loans(stream).withColumn("week_start", week_start("transaction_date"))
+    return update_totals(_loans_and_costs(loans, *keys), keys, store, "stream_weekly_costs")
 
 
-def run_fact_append(spark: SparkSession, src: dict[str, DataFrame], stream: DataFrame, store: TableStore) -> DataFrame:
-    """Resolve streaming loans against dimensions published before the stream
-    starts and append them to the fact; unresolved loans are set aside with the
-    first key that failed."""
-    names = ("dim_time", "library_key_map", "patron_key_map", "book_key_map")
-    if not all(store.exists(n) for n in names):
-        # Published once, before the stream first starts; a restart reuses them.
+def _key_maps(src: dict[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
+    """Source key -> dimension id, per fact key, as published before the stream first
+    started; a restart reuses them."""
+    sources = {"book": "book_id", "lib": "library_id", "patron": "patron_id", "t": "transaction_date"}
+    if not store.exists("stream_key_map_t"):
         star = build_star(src)
-        maps = {
-            "dim_time": star.dims.time_keyed.select("id", "date"),
-            "library_key_map": star.library_key_map,
-            "patron_key_map": star.patron_key_map,
-            "book_key_map": star.book_key_map,
-        }
-        store.commit("star_maps", {name: store.stage(name, df) for name, df in maps.items()})
-    tm, lm, pm, bm = (store.read(n) for n in names)
-    job = "stream_fact_append"
-    log = BatchLog(store, job)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        loans = df.persist()
-        fact = build_fact(
-            loans,
-            [
-                KeyResolution(("transaction_date",), tm, ("date",), "id", "t", broadcast=True),
-                KeyResolution(("library_id",), lm, ("id_alt",), "id_dim", "lib"),
-                KeyResolution(("book_id",), bm, ("id_alt",), "id_dim", "book"),
-                KeyResolution(("patron_id",), pm, ("id_alt",), "id_dim", "patron"),
-            ],
-            MEASURES,
-        )
-        flags = (
-            loans.join(bm.select(F.col("id_alt").alias("book_id"), F.lit(1).alias("_b")), "book_id", "left")
-            .join(lm.select(F.col("id_alt").alias("library_id"), F.lit(1).alias("_l")), "library_id", "left")
-            .join(pm.select(F.col("id_alt").alias("patron_id"), F.lit(1).alias("_p")), "patron_id", "left")
-            .join(tm.select(F.col("date").alias("transaction_date"), F.lit(1).alias("_t")), "transaction_date", "left")
-        )
-        reason = (
-            F.when(F.col("_b").isNull(), "book").when(F.col("_l").isNull(), "library")
-            .when(F.col("_p").isNull(), "patron").when(F.col("_t").isNull(), "time")
-        )
-        unresolved = flags.where(reason.isNotNull()).select(*model.TRANSACTIONS.columns, reason.alias("reason"))
-        log.commit(batch_id, {"fact_lend": fact, "unresolved": unresolved})
-        loans.unpersist()
-
-    run_until_caught_up(dedup_loans(stream), sink, f"{store.root}/_checkpoints/{job}")
-    out = read_batches(store, job, "fact_lend")
-    return out if out is not None else spark.createDataFrame([], model.FACT_LEND.ddl)
-
-
-def run_feed_upsert(spark: SparkSession, base: DataFrame, feed_stream: DataFrame, store: TableStore) -> DataFrame:
+        built = {"book": star.book_key_map, "lib": star.library_key_map, "patron": star.patron_key_map}
+        built = {key: df.select(F.col("id_alt").alias(sources[key]), F.col("id_dim").alias(key)) for key, df in built.items()}
+        built["t"] = star.dims.time_keyed.select(F.col("date").alias(sources["t"]), F.col("id").alias("t"))
+        store.commit("star_maps", {f"stream_key_map_{key}": store.stage(f"stream_key_map_{key}", df) for key, df in built.items()})
+    maps = {key: store.read(f"stream_key_map_{key}") for key in sources}
+    # At most one row per calendar day.
+    return maps | {"t": F.broadcast(maps["t"])}
+
+
+def run_fact_append(src: dict[str, DataFrame], stream: DataFrame, store: TableStore) -> DataFrame:
+    """Resolve streaming loans against dimensions published before the stream
+    starts and append them to the fact.
+
+    Loans that don't resolve are set aside in the same table, below ``resolved=false``,
+    with the first key that failed (``reason``) and the whole loan."""
+    loans = dedup_loans(stream)
+    reason = F.lit(None).cast("string")
+    names = {"book": "book", "lib": "library", "patron": "patron", "t": "time"}
+    for key, ids in _key_maps(src, store).items():
+        source = ids.columns[0]
+        ids = ids.withColumnRenamed(source, f"_{key}")
+        loans = loans.join(ids, F.col(source) == F.col(f"_{key}"), "left")
+        reason = F.coalesce(reason, F.when(F.col(key).isNull(), F.lit(names[key])))
+    loan = F.when(reason.isNotNull(), F.struct(*model.TRANSACTIONS.columns))
+    rows = loans.select(*FACT_KEYS, *MEASURES, reason.alias("reason"), loan.alias("loan"), reason.isNull().alias("resolved"))
+    out = append_new(rows, store, "stream_fact_append", "fact_lend", ["resolved"])
+    return out.where("resolved").select(*FACT_KEYS, *MEASURES)
+
+
+def run_feed_upsert(base: DataFrame, feed_stream: DataFrame, store: TableStore) -> DataFrame:
     """Validate changes as they arrive, quarantine bad ones and merge valid ones into
     the loans table, the largest feed_seq per loan winning across and within
     micro-batches.
 
-    Writes are merge-on-read: each batch appends its valid changes to a change log,
-    and the loans table is the base with all logged changes applied (one
-    aggregation on transaction_id), so a batch never rewrites the loans table. The
-    returned frame is that merge, which ``compact_loans`` can write as a new base."""
+    The stream appends changes below the number of the run, valid and rejected ones
+    apart. When it has caught up, the changes since the last merge are merged into the
+    published loans in one aggregation, and published with the number of the run. A run
+    that stops before that leaves its changes to the next one, which has the same number.
+
+    The published table ``loans_merged`` also keeps each loan's last feed_seq, and deleted
+    loans, so that an older change that arrives in a later run doesn't win."""
     job = "stream_feed_upsert"
-    log = BatchLog(store, job)
-    if not store.exists("loans_base"):
-        store.commit("loans_base", {"loans_base": store.stage("loans_base", distinct_loans(base))})
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        checked = validated_changes(df).persist()
-        frames = {
-            "changes": checked.where(F.col("reject_reason").isNull()).select(*CHANGE_COLUMNS),
-            "quarantine": checked.where(F.col("reject_reason").isNotNull()).select("feed_seq", "reject_reason", "raw"),
-        }
-        log.commit(batch_id, frames)
-        checked.unpersist()
-
-    run_until_caught_up(feed_stream, sink, f"{store.root}/_checkpoints/{job}")
-    loans = store.read("loans_base")
-    changes = read_batches(store, job, "changes")
-    if changes is None:
-        return loans
-    return apply_changes(loans, changes, "transaction_id", LOAN_COLUMNS)
-
-
-def compact_loans(store: TableStore, merged: DataFrame) -> str:
-    """Write the merged loans as the new base table (readers switch atomically)."""
-    path = store.stage("loans_compacted", merged)
-    store.commit("loans_compact", {"loans_compacted": path})
-    return path
-
-
-def run_late_feed_report(spark: SparkSession, feed_stream: DataFrame, store: TableStore) -> DataFrame:
+    run = (store.last_info(job) or {"run": 0})["run"] + 1
+    checked = validated_changes(feed_stream).withColumn("accepted", F.col("reject_reason").isNull())
+    checked = checked.withColumn("raw", F.when(~F.col("accepted"), F.col("raw"))).withColumn("run", F.lit(run))
+    changes = append_new(checked, store, job, "changes", ["run", "accepted"]).where((F.col("run") == run) & F.col("accepted"))
+
+    merged = store.read("loans_merged")
+    if merged is None or not changes.isEmpty():
+        if merged is None:
+            merged = base.select(*LOAN_COLUMNS, F.lit(None).cast("bigint").alias("feed_seq"), F.lit(None).cast("string").alias("op"))
+        rows = merged.unionByName(changes.select(*merged.columns))
+        # A loan without any change has no feed_seq, which sorts first.
+        newest = rows.groupBy("transaction_id").agg(F.max_by(F.struct(*rows.columns), F.struct("feed_seq")).alias("_row"))
+        store.commit(job, {"loans_merged": store.stage("loans_merged", newest.select("_row.*"))}, {"run": run})
+        merged = store.read("loans_merged")
+    return merged.where(~F.col("op").eqNullSafe(DELETE)).select(*LOAN_COLUMNS)
+
+
+def run_late_feed_report(feed_stream: DataFrame, store: TableStore) -> DataFrame:
     """Per library, valid I/U changes reported more than 30 days after the loan day
     (UTC ingestion date minus loan date), redeliveries counted."""
     checked = validated_changes(feed_stream).where(F.col("reject_reason").isNull() & F.col("op").isin("I", "U"))
     delay = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
     late = checked.select("library_id", delay.alias("delay_days")).where(F.col("delay_days") > 30)
-    agg = late.groupBy("library_id").agg(
+    totals = late.groupBy("library_id").agg(
         F.count(F.lit(1)).alias("late_changes"), F.max("delay_days").cast("int").alias("max_delay_days")
     )
-    job = "stream_late_feed_report"
-    log = BatchLog(store, job)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, {"updates": df.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
-
-    run_until_caught_up(agg, sink, f"{store.root}/_checkpoints/{job}", output_mode="update")
-    updates = read_batches(store, job, "updates")
-    if updates is None:
-        return spark.createDataFrame([], "library_id bigint, late_changes bigint, max_delay_days int")
-    return latest_per_key(updates, "library_id", "_batch").select("library_id", "late_changes", "max_delay_days")
+    return update_totals(totals, ["library_id"], store, "stream_late_feed_report")
 
 
 # -- queries over an extract folder ------------------------------------------------------
@@ -287,35 +217,34 @@ def _feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_loans_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_loans_dedup")
-    return run_loans_dedup(spark, _transactions_stream(spark, source_dir), store)
+    return run_loans_dedup(_transactions_stream(spark, source_dir), store)
 
 
 def stream_daily_library_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_daily_library_counts")
-    return run_daily_library_counts(spark, _transactions_stream(spark, source_dir), store)
+    return run_daily_library_counts(_transactions_stream(spark, source_dir), store)
 
 
 def stream_weekly_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_weekly_costs")
-    return run_weekly_costs(spark, _transactions_stream(spark, source_dir), store)
+    return run_weekly_costs(_transactions_stream(spark, source_dir), store)
 
 
 def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_fact_append")
     src = read_lending_sources(spark, source_dir)
-    return run_fact_append(spark, src, _transactions_stream(spark, source_dir), store)
+    return run_fact_append(src, _transactions_stream(spark, source_dir), store)
 
 
 def stream_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_feed_upsert")
     base = read_table(spark, extract_path(source_dir, "transactions"), model.TRANSACTIONS)
-    merged = run_feed_upsert(spark, base, _feed_stream(spark, source_dir), store)
-    return spark.read.parquet(compact_loans(store, merged))
+    return run_feed_upsert(base, _feed_stream(spark, source_dir), store)
 
 
 def stream_late_feed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _session_store(spark, "stream_late_feed_report")
-    return run_late_feed_report(spark, _feed_stream(spark, source_dir), store)
+    return run_late_feed_report(_feed_stream(spark, source_dir), store)
 
 
 # Reference SQL: the final state of each stream equals a batch query.
@@ -327,9 +256,6 @@ STREAM_WEEKLY_COSTS_SQL = """
 SELECT CAST(date_trunc('week', transaction_date) AS DATE) AS week_start, library_id, count(*) AS loans,
        CAST(sum(costs) AS DECIMAL(28,2)) AS total_costs
 FROM (SELECT DISTINCT * FROM transactions) GROUP BY 1, 2"""
-
-
-
 STREAM_LATE_FEED_REPORT_SQL = VALID_CHANGES_SQL + """
 SELECT library_id, count(*) AS late_changes, CAST(max(d) AS INTEGER) AS max_delay_days
 FROM (SELECT library_id, CAST(timezone('UTC', ingested_at) AS DATE) - transaction_date AS d
