@@ -1,12 +1,14 @@
 """Fuzzy matching of people and places: normalised keys, duplicates and clusters.
 
 Text is compared in its matching form (``starloom.functions.text.normalize_text``):
-Unicode NFC, trimmed, inner white space collapsed, lower-cased. Normalisation runs
-once per dimension row, never per loan.
+Unicode NFC, trimmed, inner white space collapsed, lower-cased. Key maps normalise each
+distinct spelling once, however many rows have it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,14 @@ from starloom.functions.text import normalize_text
 from starloom.operators.graph import connected_components, group_links
 from starloom.operators.lookups import all_present
 from starloom.plans.model import LOCATIONS, PATRONS
-from starloom.plans.star import build_class_dimensions, read_lending_sources
+from starloom.plans.star import (
+    LIBRARY_MATCH,
+    PATRON_MATCH,
+    build_class_dimensions,
+    build_dim_library,
+    library_rows,
+    read_lending_sources,
+)
 from starloom.sources.extracts import extract_path, read_table
 
 
@@ -22,6 +31,15 @@ def _normalised(df: DataFrame, cols) -> DataFrame:
     return df.select("*", *[normalize_text(c).alias(f"n_{c}") for c in cols])
 
 
+def _smallest_ids(rows: DataFrame, cols: Sequence[str], id_col: str) -> DataFrame:
+    """Each distinct spelling of ``cols``, as written, with the smallest id of all rows
+    that equal it after normalisation; rows with a null among them are left out."""
+    spellings = rows.where(all_present(cols)).groupBy(*cols).agg(F.min(id_col).alias("_id"))
+    norm = _normalised(spellings, cols).checkpoint(eager=True)
+    keys = [f"n_{c}" for c in cols]
+    return norm.join(norm.groupBy(*keys).agg(F.min("_id").alias(id_col)), keys).select(*cols, id_col)
+
+
 def location_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Locations that are the same place written differently, each with the smallest
     location_id of its group as canonical id (groups of two or more only)."""
@@ -36,12 +54,9 @@ def location_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def patron_key_map_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map each patron to the smallest patron dimension id whose last name, city and
     state equal its own after normalisation; null never matches."""
-    dims = build_class_dimensions(read_lending_sources(spark, source_dir))
-    cols = ("last_name", "city", "state")
-    stage = _normalised(dims.patron_stage.where(all_present(cols)), cols).checkpoint(eager=True)
-    keys = [f"n_{c}" for c in cols]
-    canon = stage.groupBy(*keys).agg(F.min("id_dim").alias("id_dim"))
-    return stage.select("id_alt", *keys).join(canon, keys).select("id_alt", "id_dim")
+    stage = build_class_dimensions(read_lending_sources(spark, source_dir)).patron_stage
+    ids = _smallest_ids(stage, PATRON_MATCH, "id_dim")
+    return stage.select("id_alt", *PATRON_MATCH).join(ids, list(PATRON_MATCH)).select("id_alt", "id_dim")
 
 
 def patron_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,15 +84,7 @@ def library_key_map_normalized(spark: SparkSession, source_dir: str) -> DataFram
     """Map each library to the smallest library dimension id whose name, city, state
     and zip code equal its own after normalisation; null never matches. Catches
     libraries registered twice with case, space or Unicode variants of the name."""
-    from starloom.plans.star import build_dim_library
-
-    dim = build_dim_library(read_lending_sources(spark, source_dir))
-    cols = ("library_name", "city", "state", "zip_code")
-    norm = _normalised(dim.where(all_present(cols)), cols).checkpoint(eager=True)
-    keys = [f"n_{c}" for c in cols]
-    canon = norm.groupBy(*keys).agg(F.min("id").alias("id_dim"))
     src = read_lending_sources(spark, source_dir)
-    from starloom.plans.star import library_rows
-
-    rows = _normalised(library_rows(src["library"], src["locations"]).where(all_present(cols)), cols)
-    return rows.select(F.col("library_id").alias("id_alt"), *keys).join(canon, keys).select("id_alt", "id_dim")
+    ids = _smallest_ids(build_dim_library(src), LIBRARY_MATCH, "id")
+    rows = library_rows(src["library"], src["locations"])
+    return rows.join(ids, list(LIBRARY_MATCH)).select(F.col("library_id").alias("id_alt"), F.col("id").alias("id_dim"))
