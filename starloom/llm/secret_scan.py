@@ -4,13 +4,16 @@ A pattern picks the candidates: long runs of the characters that keys are made o
 a digit among them or an issuer's mark before them. Most such runs are harmless: checksums, order numbers, paths,
 identifiers. A random forest tells them apart by their length, how often letters,
 digits and cases follow each other, how much of them dictionary words cover, and the
-path and words around them. It learns from labelled findings.
+path and words around them. It learns from labelled findings. Each place of a value is
+judged by its own surroundings; one that looks like a credential's makes the value one.
 
 Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,9 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How some issuers begin their keys.
-ISSUED = r"(AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|xoxb-|xoxp-)"
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})[A-Za-z0-9+/_-]{{16,}}+"
+ISSUED = r"(?:AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|xoxb-|xoxp-)"
 CONTEXT = 40
+# What a candidate begins with, and the candidate itself.
+_START = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?=[A-Za-z0-9+/_-]{{16}})"
+_VALUE = r"[A-Za-z0-9+/_-]++"
+CANDIDATE = f"{_START}{_VALUE}"
+# The same with groups: what stands before, the value, what stands after.
+_IN_CONTEXT = rf"(?s){_START}(?<=(^.{{0,{CONTEXT - 1}}}|.{{{CONTEXT}}}))({_VALUE})(?=(.{{0,{CONTEXT}}}))"
 
 # Words that people build identifiers, paths and placeholders from.
 DICTIONARY = (
@@ -40,15 +48,16 @@ _OTHER_NAME = r"(?i)(commit|revision|sha-?\d*|md5|checksum|digest|hash|uuid|guid
 FEATURES = ["length", "issued", "digits", "upper", "lower", "kind_changes", "case_changes", "variety", "words", "slashes", "in_path", "assigned", "secret_name", "other_name"]
 
 
+def _suspect(text: str) -> Column:
+    return F.coalesce(F.regexp_like(text, F.lit(CANDIDATE)), F.lit(False))
+
+
 def candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, value, start, before, after): each distinct candidate of each text, where it
-    first stands (from 1) and what surrounds it there."""
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("values"))
-    found = found.where(F.size("values") > 0).select("key", "text", F.explode("values").alias("value"))
-    found = found.withColumn("start", F.position("value", "text"))
-    first = F.greatest(F.col("start") - CONTEXT, F.lit(1))
-    before = F.substring("text", first, F.col("start") - first)
-    return found.select("key", "value", "start", before.alias("before"), F.substring("text", F.col("start") + F.length("value"), F.lit(CONTEXT)).alias("after"))
+    """(key, digest, value, before, after): every place of every candidate, with what
+    surrounds it there. The digest of the text tells rows with equal keys apart."""
+    groups = [F.regexp_extract_all(text, F.lit(_IN_CONTEXT), F.lit(i)).alias(name) for i, name in enumerate(("before", "value", "after"), 1)]
+    found = docs.where(_suspect(text)).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), *groups)
+    return found.select("key", "digest", F.inline(F.arrays_zip("value", "before", "after")))
 
 
 def _features(found: DataFrame) -> DataFrame:
@@ -119,26 +128,50 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 8, seed: int = 7) -
     return PipelineModel([assembler, forest])
 
 
+def _with_secrets(docs: DataFrame, key: str, text: str, model: PipelineModel, threshold: float) -> DataFrame:
+    """The rows with candidates and ``_secrets``, an array of (value, chance), null if none."""
+    scored = model.transform(_features(candidates(docs, key, text))).withColumn("chance", vector_to_array("probability")[1])
+    values = scored.groupBy("key", "digest", "value").agg(F.max("chance").alias("chance")).where(F.col("chance") >= threshold)
+    secrets = values.groupBy(F.col("key").alias("_key"), F.col("digest").alias("_digest")).agg(F.collect_list(F.struct("value", "chance")).alias("_secrets"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_digest"))
+    return docs.where(_suspect(text)).join(secrets, same, "left").drop("_key", "_digest")
+
+
+def _exactly(value: Column) -> Column:
+    """A pattern for the places of a value."""
+    return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def _places(text: Column, value: Column) -> Column:
+    """Where a value stands in a text, counted from 1."""
+    gaps = F.transform(F.split(text, _exactly(value), -1), lambda gap: F.length(gap).cast("int"))
+    start = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("places"))
+
+    def step(so_far: Column, gap: Column) -> Column:
+        place = so_far["next"] + gap
+        return F.struct((place + F.length(value)).alias("next"), F.concat(so_far["places"], F.array(place)).alias("places"))
+
+    return F.aggregate(F.slice(gaps, F.lit(1), F.size(gaps) - 1), start, step, lambda end: end["places"])
+
+
 def find_secrets(docs: DataFrame, key: str, text: str, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """(key, value, start, chance) of what the forest holds for secrets.
+    """(key, value, start, chance) of every place of what the forest holds for secrets.
 
-    A null text has none. A value that a text repeats is one finding, at its first place.
+    A null text has none. The chance of a value is the highest of its places in the text.
     """
-    scored = model.transform(_features(candidates(docs, key, text)))
-    chance = vector_to_array("probability")[1]
-    return scored.select("key", "value", "start", chance.alias("chance")).where(F.col("chance") >= threshold)
+    rows = _with_secrets(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text", model, threshold)
+    found = rows.select("key", "text", F.inline("_secrets"))
+    return found.select("key", "value", F.explode(_places(F.col("text"), F.col("value"))).alias("start"), "chance")
 
 
 def redact(docs: DataFrame, key: str, text: str, model: PipelineModel, mask: str = "[SECRET]") -> DataFrame:
-    """The same rows with every occurrence of every secret in ``text`` replaced by ``mask``.
+    """The same rows with every place of every secret in ``text`` replaced by ``mask``.
 
-    Only rows with candidates are joined with findings. Rows with equal keys, null too,
-    lose each other's secrets.
+    Only rows with candidates are joined with findings.
     """
-    suspect: Column = F.coalesce(F.regexp_like(text, F.lit(CANDIDATE)), F.lit(False))
-    found = find_secrets(docs, key, text, model).groupBy(F.col("key").alias("_key")).agg(F.collect_set("value").alias("_secrets"))
-    joined = docs.where(suspect).join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
+    found = _with_secrets(docs, key, text, model, 0.5)
     # Longest first, so that no secret is cut by a shorter one inside it.
-    by_length = F.array_sort(F.coalesce("_secrets", F.array().cast("array<string>")), lambda a, b: (F.length(b) - F.length(a)).cast("int"))
-    clean = F.aggregate(by_length, F.col(text), lambda so_far, value: F.replace(so_far, value, F.lit(mask)))
-    return docs.where(~suspect).unionByName(joined.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    by_length = F.array_sort(F.col("_secrets.value"), lambda a, b: (F.length(b) - F.length(a)).cast("int"))
+    pattern = F.array_join(F.transform(by_length, _exactly), "|")
+    clean = F.coalesce(F.regexp_replace(F.col(text), pattern, F.lit(re.sub(r"([\\$])", r"\\\1", mask))), F.col(text))
+    return docs.where(~_suspect(text)).unionByName(found.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in docs.columns]))

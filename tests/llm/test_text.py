@@ -134,12 +134,22 @@ def test_secrets_are_found_and_masked(spark):
     texts = [f"before {aws} after {aws}", f'token = "{token}"', f"file sha256:{checksum}", "see /home/user/2024/report_final_07.txt", None, "", aws * 3000]
     docs = _documents(spark, texts)
     found = {(r.key, r.value, r.start) for r in secret_scan.find_secrets(docs, "doc_id", "text", model).where("key < 6").collect()}
-    assert found == {(0, aws, 8), (1, token, 10)}
+    assert found == {(0, aws, 8), (0, aws, 35), (1, token, 10)}
     masked = {r.doc_id: r for r in secret_scan.redact(docs, "doc_id", "text", model).collect()}
     assert masked[0].text == "before [SECRET] after [SECRET]" and masked[1].text == 'token = "[SECRET]"'
     assert [masked[i].text for i in range(2, 6)] == texts[2:6] and len(masked) == len(texts) and masked[0].ids == "kept"
 
 
+def test_a_secret_is_judged_at_each_of_its_places(spark):
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    # The token is made up for the test.
+    token = hashlib.sha1(b"made up too").hexdigest()
+    docs = _documents(spark, [f'commit {token} was wrong, é token = "{token}" end', f"commit {token} was right"], [None, None])
+    assert {(r.value, r.start) for r in secret_scan.find_secrets(docs, "doc_id", "text", model).collect()} == {(token, 8), (token, 71)}
+    masked = {r.text for r in secret_scan.redact(docs, "doc_id", "text", model, mask="$1").collect()}
+    assert masked == {'commit $1 was wrong, é token = "$1" end', f"commit {token} was right"}
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
