@@ -1,8 +1,10 @@
 """Finding credentials in text, with a random forest against false positives.
 
-A pattern picks the candidates: long runs of the characters that keys are made of, with
-a digit among them or an issuer's mark before them. Most such runs are harmless: checksums, order numbers, paths,
-identifiers. A random forest tells them apart by their length, how often letters,
+A pattern picks the candidates: every value that follows a secret's name and = or :,
+and long runs of the characters that keys are made of, with a digit among them or an
+issuer's mark before them. Most such runs are harmless: checksums, order numbers, paths,
+identifiers; and a name may be followed by a placeholder or prose. A random forest tells
+them apart by their length, how often letters,
 digits and cases follow each other, how much of them dictionary words cover, and the
 path and words around them. It learns from labelled findings. Each place of a value is
 judged by its own surroundings; one that looks like a credential's makes the value one.
@@ -24,10 +26,21 @@ from pyspark.sql import functions as F
 # How some issuers begin their keys.
 ISSUED = r"(?:AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|xoxb-|xoxp-)"
 CONTEXT = 40
-# What a candidate begins with, and the candidate itself.
-_START = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?=[A-Za-z0-9+/_-]{{16}})"
-_VALUE = r"[A-Za-z0-9+/_-]++"
-CANDIDATE = f"{_START}{_VALUE}"
+
+# Names that stand before a secret. The short ones are also the end of other words.
+_PASSWORD = r"(?:pass(?:word|wd|phrase|code)|pwd|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))pass)"
+_NAME = rf"(?:{_PASSWORD}|secret(?:.?key)?|token|(?:api|access|private).?key|credentials?|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))auth(?:orization)?|bearer)[_-]?[0-9]{{0,4}}"
+_SET = r"[\"'\]]{0,2}\s*+[=:]+>?\s*+"
+# After a name may come more of them, as where a section is named before its entries.
+_LABEL = rf"(?i:{_NAME}{_SET}(?:[\w.-]{{0,40}}?{_NAME}{_SET})*+(?:(?:bearer|basic)\s++)?)[\"']?"
+# A labelled value ends at its closing quote, or at white space and the marks before it.
+_LABELLED = r"""(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|(?!["'])\S*[^\s.,;)\]}>"'])"""
+_RUN = r"[A-Za-z0-9+/_-]"
+_RUN_START = rf"(?<!{_RUN})(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?={_RUN}{{16}})(?!(?i:{_RUN}*?{_NAME}{_SET}))"
+# The empty group is set after a label only, and \1 matches only where it is set.
+_START = rf"(?:{_LABEL}()|{_RUN_START})"
+_VALUE = rf"(?:\1{_LABELLED}|{_RUN}++)"
+CANDIDATE = f"(?s){_START}{_VALUE}"
 # The same with groups: what stands before, the value, what stands after.
 _IN_CONTEXT = rf"(?s){_START}(?<=(^.{{0,{CONTEXT - 1}}}|.{{{CONTEXT}}}))({_VALUE})(?=(.{{0,{CONTEXT}}}))"
 
@@ -41,11 +54,18 @@ DICTIONARY = (
     "stage start state status storage street student style summary system table team temp test text time title token total update "
     "upload user value version video view week work world year"
 ).split()
+# What stands in place of a secret, or begins a sentence or an expression.
+_PLACEHOLDERS = (
+    "none null nil true false yes no on off required optional missing invalid incorrect wrong expired empty unset unknown string str text int bool "
+    "example placeholder hidden redacted masked a an the this that your my our is it to for of in and or please enter see use must at if not he she we you"
+).split()
+_PLACEHOLDER = rf"^(?i:{'|'.join(_PLACEHOLDERS)}|x+|[*._-]+|<[\w -]*>?|\[[\w -]*\]?|[a-z_.]+\(.*|(?:process|os|settings|config|env|self|request)\..*)$|^\$?\{{|^\$\(|^\$[A-Z_]+$|^%[A-Z_]+%$"
 # Names that stand before a secret, and before other long strings.
-_SECRET_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|auth|bearer)\W*$"
+_SECRET_NAME = rf"(?i){_NAME}\W*(?:(?:bearer|basic)\s+)?$"
+_PASSWORD_NAME = rf"(?i){_PASSWORD}[_-]?[0-9]{{0,4}}\W*$"
 _OTHER_NAME = r"(?i)(commit|revision|sha-?\d*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|phone|card|account|isbn|version)\W*$"
 
-FEATURES = ["length", "issued", "digits", "upper", "lower", "kind_changes", "case_changes", "variety", "words", "slashes", "in_path", "assigned", "secret_name", "other_name"]
+FEATURES = ["length", "issued", "digits", "upper", "lower", "kind_changes", "case_changes", "variety", "words", "slashes", "symbols", "in_path", "assigned", "secret_name", "password_name", "other_name", "placeholder", "spaced"]
 
 
 def _suspect(text: str) -> Column:
@@ -55,7 +75,7 @@ def _suspect(text: str) -> Column:
 def candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(key, digest, value, before, after): every place of every candidate, with what
     surrounds it there. The digest of the text tells rows with equal keys apart."""
-    groups = [F.regexp_extract_all(text, F.lit(_IN_CONTEXT), F.lit(i)).alias(name) for i, name in enumerate(("before", "value", "after"), 1)]
+    groups = [F.regexp_extract_all(text, F.lit(_IN_CONTEXT), F.lit(i)).alias(name) for i, name in enumerate(("before", "value", "after"), 2)]
     found = docs.where(_suspect(text)).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), *groups)
     return found.select("key", "digest", F.inline(F.arrays_zip("value", "before", "after")))
 
@@ -76,15 +96,19 @@ def _features(found: DataFrame) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(40)),
         "words": 1 - covered / length,
         "slashes": share("[/_-]"),
+        "symbols": share("[^A-Za-z0-9/_-]"),
         "in_path": flag(F.col("before").rlike(r"[./\\:]$") | F.col("after").rlike(r"^\.\w")),
         "assigned": flag(F.col("before").rlike("[=:]\\s*[\"']?$")),
         "secret_name": flag(F.col("before").rlike(_SECRET_NAME)),
+        "password_name": flag(F.col("before").rlike(_PASSWORD_NAME)),
         "other_name": flag(F.col("before").rlike(_OTHER_NAME)),
+        "placeholder": flag(value.rlike(_PLACEHOLDER)),
+        "spaced": flag(F.col("before").rlike(r":\s+$")),
     }
     return found.withColumns(columns)
 
 
-def example_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     """(key, text, secret): labelled lines to start from where a team has none of its own.
 
     The credentials are made up from hashes of row numbers; none was ever valid.
@@ -95,6 +119,9 @@ def example_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
     other = F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(len(DICTIONARY))) + 1).cast("int"))
     part = lambda text, first, size: F.substring(text, first, size)
     digits = F.translate(hexes, "abcdef", "012345")
+    letters = F.translate(F.lower(mixed), "0123456789", "ghijklmnop")
+    some = (F.pmod(F.xxhash64("id", F.lit(2)), F.lit(20)) + 5).cast("int")
+    nothing = F.element_at(F.array(*map(F.lit, _PLACEHOLDERS)), (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(len(_PLACEHOLDERS))) + 1).cast("int"))
     lines = [
         (1, word, " AKIA", part(F.upper(mixed), 1, 16), " ", other),
         (1, word, " AKIA", part(F.translate(F.upper(mixed), "0123456789", "ABCDEFGHIJ"), 1, 16), " ", other),
@@ -104,6 +131,23 @@ def example_findings(spark: SparkSession, rows: int = 3000) -> DataFrame:
         (1, "api_key: ", part(mixed, 1, 32), " ", other),
         (1, word, "_secret='", part(mixed, 1, 40), "'"),
         (1, "Authorization: Bearer ", part(mixed, 1, 64)),
+        (1, "password=", part(letters, F.lit(1), some), " ", word),
+        (1, "Password: ", part(letters, F.lit(1), some), " ", other),
+        (1, "password: ", word, other, " ", word),
+        (1, "passwd=", word),
+        (1, "pwd=", part(mixed, 1, 4), "&", part(mixed, 5, 3), "! ", other),
+        (1, 'password: "', word, " ", part(letters, 1, 5), " ", other, '"'),
+        (1, word, "_token: '", part(mixed, F.lit(1), some), "'"),
+        (1, "secret_key = ", part(letters, 1, 24), " ", other),
+        (1, "api_key=", part(letters, F.lit(1), some + 8)),
+        (1, "token: ", part(letters, F.lit(1), some + 8), " ", word),
+        (0, "password: ", nothing, " ", other),
+        (0, "password=", nothing),
+        (0, word, " token: ", nothing, " ", word),
+        (0, 'password="${', F.upper(word), '_PASSWORD}"'),
+        (0, "the secret: ", word, " ", other),
+        (0, "token: ", other, " ", word),
+        (0, "token: ", part(digits, 1, 3), " ", word),
         (0, "commit ", part(hexes, 1, 40), " ", other),
         (0, word, " sha256:", part(hexes, 1, 64)),
         (0, "id ", part(hexes, 1, 8), "-", part(hexes, 9, 4), "-", part(hexes, 13, 4), "-", part(hexes, 17, 4), "-", part(hexes, 21, 12)),
@@ -138,8 +182,9 @@ def _with_secrets(docs: DataFrame, key: str, text: str, model: PipelineModel, th
 
 
 def _exactly(value: Column) -> Column:
-    """A pattern for the places of a value."""
-    return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    """A pattern for the places of a value; a short one is not looked for inside words."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.when(F.length(value) >= 16, quoted).otherwise(F.concat(F.lit("(?<![A-Za-z0-9])"), quoted, F.lit("(?![A-Za-z0-9])")))
 
 
 def _places(text: Column, value: Column) -> Column:

@@ -150,6 +150,25 @@ def test_a_secret_is_judged_at_each_of_its_places(spark):
     assert masked == {'commit $1 was wrong, é token = "$1" end', f"commit {token} was right"}
 
 
+def test_a_value_after_a_secrets_name_is_found_whatever_its_form(spark):
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    # All of these credentials are made up for the test.
+    lines = {
+        "password=correcthorsebattery": "password=[SECRET]",
+        "login with password=Tr0ub4dor&3, or ask": "login with password=[SECRET], or ask",
+        'x = {"db_password": "two words, \\E", "user": "bob"}': 'x = {"db_password": "[SECRET]", "user": "bob"}',
+        "API_KEY: qwmznxbvalskdjfhgpqo": "API_KEY: [SECRET]",
+        "my_service_2024_eu_password=hunter2": "my_service_2024_eu_password=[SECRET]",
+        "secrets:\n  token:\n    db_password: zebra9! zebra99": "secrets:\n  token:\n    db_password: [SECRET] zebra99",
+        "password: required": "password: required",
+        'password="" user="bob"': 'password="" user="bob"',
+        "compass: north by west": "compass: north by west",
+        'password="${DB_PASSWORD}"': 'password="${DB_PASSWORD}"',
+    }
+    masked = secret_scan.redact(_documents(spark, list(lines)), "doc_id", "text", model).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == list(lines.values())
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
