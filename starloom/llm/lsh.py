@@ -6,7 +6,8 @@ hashes. A near vector that misses the query's own bucket is most likely just acr
 the nearest step edges, so a search also visits the buckets with some steps moved by
 one, in the order of the squared distances to the edges crossed, which estimates the
 order of success. The candidates of all tables are merged and reranked by their exact
-Euclidean distance.
+Euclidean distance. A query that meets few rows, as one far from the rest does, is
+compared with all of them instead.
 
 Each shard is indexed whole. Equal vectors are one entry of the index that names the
 smallest of their ids, all that can be among the nearest.
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from starloom.llm.nearest import SHARD_ROWS, Best, in_shards, ranked, search_shards
 from starloom.session import checkpoint_root
 
+# Queries and rows that an exact search compares at a time; bounds its memory.
+_EXACT_QUERIES, _EXACT_ROWS = 256, 4096
+
 
 def _search(k: int, tables: int, hashes: int, width: float, probes: int, seed: int):
     moves = np.array(list(product((-1, 0, 1), repeat=hashes)))
@@ -36,7 +40,15 @@ def _search(k: int, tables: int, hashes: int, width: float, probes: int, seed: i
         step = width * (float(np.sqrt((vectors**2).sum(axis=1)).mean()) or 1.0)
         found = Best(len(asked), k + 1)
         squares = (vectors**2).sum(axis=1), (asked**2).sum(axis=1)
-        index = []
+        index, met = [], np.zeros(len(asked), np.int64)
+
+        def compare(some, rows):
+            rough = squares[0][rows] + squares[1][some][:, None] - 2 * asked[some] @ vectors[rows].T
+            # The rough squares only choose; distances are taken from the vectors.
+            query, row = found.near(some, np.sqrt(np.maximum(rough, 0)), 1e-6 * step)
+            query, row = some[query], rows[row]
+            found.offer(query, row, np.sqrt(((asked[query] - vectors[row]) ** 2).sum(axis=1)))
+
         for _ in range(tables):
             lines, offset = random.normal(size=(matrix.shape[1], hashes)), random.uniform(size=hashes)
             keys = np.floor(vectors @ lines / step + offset).astype(np.int64)
@@ -58,13 +70,14 @@ def _search(k: int, tables: int, hashes: int, width: float, probes: int, seed: i
                 low, high = np.searchsorted(buckets, names), np.searchsorted(buckets, names, "right")
                 for i, some in enumerate(np.split(asking, starts[1:])):
                     rows = by[low[i] : high[i]]
-                    if not len(rows):
-                        continue
-                    rough = squares[0][rows] + squares[1][some][:, None] - 2 * asked[some] @ vectors[rows].T
-                    # The rough squares only choose; distances are taken from the vectors.
-                    query, row = found.near(some, np.sqrt(np.maximum(rough, 0)), 1e-6 * step)
-                    query, row = some[query], rows[row]
-                    found.offer(query, row, np.sqrt(((asked[query] - vectors[row]) ** 2).sum(axis=1)))
+                    if len(rows):
+                        met[some] += len(rows)
+                        compare(some, rows)
+        # Fewer than k others and itself in a table, on average: too few to choose from.
+        lonely = np.flatnonzero(met < tables * (k + 1))
+        for first in range(0, len(lonely), _EXACT_QUERIES):
+            for row in range(0, len(vectors), _EXACT_ROWS):
+                compare(lonely[first : first + _EXACT_QUERIES], np.arange(row, min(row + _EXACT_ROWS, len(vectors))))
         # From distinct vectors back to the rows that hold them.
         members = np.lexsort((ids, group.ravel()))
         starts = np.searchsorted(group.ravel()[members], np.arange(len(vectors) + 1))
@@ -90,7 +103,7 @@ def neighbours(
     tables: int = 10,
     hashes: int = 4,
     width: float = 1.0,
-    probes: int = 30,
+    probes: int = 81,
     seed: int = 7,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:

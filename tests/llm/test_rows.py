@@ -57,6 +57,20 @@ def test_neighbours_are_mostly_the_true_ones(spark, shard_rows):
     assert lsh.neighbours(frame.limit(0), F.col("id") % 100 == 0).count() == 0
 
 
+def test_neighbours_of_vectors_far_from_the_rest(spark):
+    random = np.random.default_rng(6)
+    rows = random.normal(size=(1200, 16))
+    rows[::100] *= 12
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, v array<double>")
+    found = {(r.query_id, r.vec_id) for r in lsh.neighbours(frame, F.col("id") % 100 == 0, k=10).collect()}
+    want = set()
+    for query in range(0, 1200, 100):
+        distance = ((rows - rows[query]) ** 2).sum(axis=1)
+        want |= {(query, int(i)) for i in np.argsort(distance) if i != query and i in np.argsort(distance)[:11]}
+    assert len(found) == 120 and len(found & want) >= 0.9 * 120
+    assert lsh.neighbours(frame.where("id < 8"), F.col("id") == 0, k=10).count() == 7
+
+
 def test_a_new_shard_only_takes_rows_into_itself(spark):
     docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"), F.lit("x").alias("slot"))
     weights = [1.0, 2.0, 0.0, 1.0]
