@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs, mixing, pieces, ranking, secret_scan, simhash
+from starloom.operators.keys import assign_keys
 from starloom.session import scratch_dir
 
 
@@ -22,10 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that of the smallest id."""
-    found = simhash.near_duplicates(docs, "doc_id", "text", words=4, distance=4)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, that of the smallest id.
+
+    Ids may be missing or repeated, so the rows are told apart by numbers of their own,
+    which follow the ids, null last.
+    """
+    rows = assign_keys(docs, [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")], "_row")
+    found = simhash.near_duplicates(rows, "_row", "text", words=4, distance=4)
+    return rows.join(found.where("_row = component_id").select("_row"), "_row", "left_semi").drop("_row")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -120,6 +120,14 @@ def test_split_quotas_share_all_blocks_evenly():
     assert (dealt.sum(axis=0) == quotas).all() and dealt.min() >= 0 and set(dealt.sum(axis=1)) == {90}
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(None, "no copy of this"), (3, long), (3, long), (None, long + " more"), (9, "nor of that one"), (9, "and another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_the_pipeline_runs_through(spark, scale):
     docs = spark.read.parquet(f"{data_dir(scale)}/documents.parquet")
