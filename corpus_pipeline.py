@@ -41,8 +41,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Draw the sources to their target weights; a document may come twice."""
-    mixed = mixing.mix(docs.withColumn("_words", mixing.word_count("text")), "doc_id", "source", "_words")
-    return mixing.draw_shards(mixed, "doc_id").select(*docs.columns)
+    mixed = mixing.mix(docs.withColumn("_words", mixing.word_count("text")), ["doc_id", "text"], "source", "_words")
+    return mixing.draw_shards(mixed, ["doc_id", "text"]).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

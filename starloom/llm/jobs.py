@@ -120,8 +120,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
-    docs = read(spark, source_dir, "documents", "doc_id", "text", "source").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    mixed = mixing.mix(docs, "doc_id", "source", "size", weights=(3, 1, 2), share=1.5, most=2)
+    docs = read(spark, source_dir, "documents", "doc_id", "text", "source").select("doc_id", "source", F.xxhash64("text").alias("digest"), mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(docs, ["doc_id", "digest"], "source", "size", weights=(3, 1, 2), share=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
 
 

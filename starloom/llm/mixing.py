@@ -2,7 +2,8 @@
 
 Each source is cut into blocks of documents by a hash, in an order drawn at random. Its
 target says how many blocks the mix takes: whole rounds through the source, then
-blocks in their order, and of the last one the documents that still fit. A tree then
+blocks in their order, and of the first one that is too large the documents that still
+fit. What is then left of the target goes on to the next blocks. A tree then
 splits these quotas among the output shards: at each node, the blocks of one half of
 the shards are a draw without replacement from the blocks of all (a multivariate
 hypergeometric draw), so every shard gets the same number of blocks, at random from all
@@ -78,20 +79,52 @@ def _block_order(entries: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _fitting(entries: DataFrame, cut: DataFrame) -> DataFrame:
-    """(number, block, taken): the draws taken of each block that is taken in part.
+def _fitting(entries: DataFrame) -> DataFrame:
+    """(number, block, place, cut, left, taken): the draws taken of each block and what
+    they leave of ``left``.
 
-    Its documents follow in random order, each taken if it still fits.
+    A block's documents follow in random order, each taken if it still fits.
     """
-    inside = entries.join(F.broadcast(cut), ["number", "block"]).groupBy("number", "block", "left", "draw").agg(F.sum("size").alias("size"))
-    inside = inside.groupBy("number", "block", "left").agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("rows"))
+    inside = entries.groupBy("number", "block", "place", "cut", "left").agg(F.array_sort(F.collect_list(F.struct("draw", "size"))).alias("rows"))
 
     def take(so_far: Column, row: Column) -> Column:
         more = F.struct((so_far["left"] - row["size"]).alias("left"), F.concat(so_far["taken"], F.array(row["draw"])).alias("taken"))
         return F.when(row["size"] <= so_far["left"], more).otherwise(so_far)
 
     start = F.struct("left", F.array().cast("array<bigint>").alias("taken"))
-    return inside.select("number", "block", F.aggregate("rows", start, take, lambda end: end["taken"]).alias("taken"))
+    return inside.withColumn("end", F.aggregate("rows", start, take)).select("number", "block", "place", "cut", "end.left", "end.taken")
+
+
+def _fill(entries: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(number, block, taken): the draws taken of each block that is taken in part.
+
+    What a source's cut block leaves of the target is offered to the later blocks, of
+    which only documents that fit into it count: again whole blocks in their order and
+    then one that is cut, until the target is met or no document fits. Each turn leaves
+    less, mostly far less, so there are few.
+    """
+    places = blocks.select("number", "block", "place")
+    turn = blocks.where("part = 'some'").select("number", "block", "place", F.lit(True).alias("cut"), "left")
+    found = _fitting(entries.join(F.broadcast(turn), ["number", "block"])).checkpoint(eager=True)
+    taken = found.select("number", "block", "taken")
+    while not (unmet := found.where("cut and left >= 1")).isEmpty():
+        # At most one row per source.
+        unmet = F.broadcast(unmet.select("number", F.col("place").alias("after"), F.col("left").alias("room")))
+        later = entries.join(unmet, "number").where("size > 0 and size <= room").join(places, ["number", "block"]).where("place > after").drop("after")
+        sums = later.groupBy("number", "block", "room").agg(F.sum("size").alias("sum"), F.first("place").alias("place"))
+        before = Window.partitionBy("number").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        sums = sums.withColumn("left", F.col("room") - F.coalesce(F.sum("sum").over(before), F.lit(0))).where("left > 0")
+        turn = sums.select("number", "block", (F.col("sum") > F.col("left")).alias("cut"), "left")
+        found = _fitting(later.join(turn, ["number", "block"])).checkpoint(eager=True)
+        taken = taken.unionByName(found.select("number", "block", "taken"))
+    return taken
+
+
+def _taken_first(blocks: DataFrame, taken: DataFrame) -> DataFrame:
+    """Number the blocks anew, those that the last round takes something of first."""
+    blocks = blocks.join(taken.select("number", "block", F.lit("some").alias("_more")), ["number", "block"], "left")
+    blocks = blocks.withColumn("part", F.coalesce("part", "_more")).drop("_more")
+    return blocks.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy(F.col("part").isNull(), "place")) - 1)
 
 
 def _deal(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -105,9 +138,13 @@ def _deal(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return blocks.sparkSession.range(1).select(F.inline(table))
 
 
+def _columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def mix(
     docs: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     source: str,
     size: str,
     weights: Sequence[float] = (3, 1, 2),
@@ -120,17 +157,19 @@ def mix(
 
     ``shards`` lists the output shards that take a copy of the row; it is empty for a row
     that the mix leaves out. What is taken of a source comes as near its target as its
-    documents allow. Rows of one source with equal keys, null too, are taken together.
+    documents allow. ``key`` is one column or several; rows of one source that are equal
+    in all of them, null too, are taken together.
     The same rows give the same mix in every run. Existing columns of these names are
     replaced.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("source_size", "target", "shards")
-    draw = F.xxhash64(F.lit(seed), F.col(key))
-    light = docs.select(F.col(source).alias("source"), draw.alias("draw"), F.col(size).cast("bigint").alias("size")).checkpoint(eager=True)
+    draw = F.xxhash64(F.lit(seed), *_columns(key))
+    light = docs.select(F.col(source).alias("source"), draw.alias("draw"), F.col(size).cast("bigint").alias("size"))
+    light = light.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("documents")).checkpoint(eager=True)
 
     # One row per source; small, and sent to all executors as such.
-    sources = light.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
+    sources = light.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("documents").alias("documents"))
     rounds = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = source_targets(sources, weights, share, most).select(
         "source",
@@ -149,7 +188,8 @@ def mix(
 
     entries = placed(light, "source", F.col("draw")).select("_mix.number", "_mix.rounds", "_mix.rest", F.col("_block").alias("block"), "draw", "size")
     blocks = _block_order(entries, seed).checkpoint(eager=True)
-    taken = _fitting(entries.select("number", "block", "draw", "size"), blocks.where("part = 'some'").select("number", "block", "left"))
+    taken = _fill(entries.select("number", "block", "draw", "size"), blocks)
+    blocks = _taken_first(blocks, taken).checkpoint(eager=True)
 
     # A source's blocks are numbered through its rounds; each goes to the first shard
     # whose share ends beyond its number.
@@ -165,11 +205,11 @@ def mix(
     return rows.withColumns({"source_size": F.col("_mix.source_size"), "target": F.col("_mix.target"), "shards": own}).drop("_mix", "_draw", "_block", "_unit")
 
 
-def draw_shards(mixed: DataFrame, key: str, seed: int = 7) -> DataFrame:
+def draw_shards(mixed: DataFrame, key: str | Sequence[str], seed: int = 7) -> DataFrame:
     """The rows of the mix, one per copy, shard by shard and in random order within each.
 
     ``shards`` gives way to ``shard``. A large shard is written by several tasks.
     """
     copies = mixed.select("*", F.posexplode("shards").alias("_copy", "shard")).drop("shards")
-    turn = F.xxhash64(F.lit(seed), F.lit("turn"), F.col(key), F.col("_copy"))
+    turn = F.xxhash64(F.lit(seed), F.lit("turn"), *_columns(key), "_copy")
     return copies.withColumn("_turn", turn).repartitionByRange("shard", "_turn").sortWithinPartitions("shard", "_turn").drop("_copy", "_turn")

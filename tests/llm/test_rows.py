@@ -114,6 +114,15 @@ def test_a_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), "id", "source", "size").count() == 0
 
 
+def test_what_a_cut_block_leaves_goes_on_to_the_next_blocks(spark):
+    # One document is longer than the target; whichever block holds it, the others fill in.
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("id"), F.col("id").alias("text"), F.lit("a").alias("source"), F.when(F.col("id") == 7, 500_000).otherwise(250).alias("size"))
+    for seed in range(4):
+        mixed = mixing.mix(docs, ["id", "text"], "source", "size", share=0.45, seed=seed)
+        row = mixed.agg(F.first("target"), F.sum(F.col("size") * F.size("shards")), F.max(F.size("shards")), F.max(F.array_max("shards"))).first()
+        assert 0 <= row[0] - row[1] < 250 and row[2] == 1 and row[3] < 16
+
+
 def test_split_quotas_share_all_blocks_evenly():
     quotas = np.array([500, 0, 33, 7])
     dealt = mixing.split_quotas(quotas, 6, np.random.default_rng(1))
