@@ -6,12 +6,13 @@ Each job takes (spark, source_dir) and returns one DataFrame over the whole tabl
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import balltree, lsh, mixing, pieces, ranking, secret_scan, sharding, simhash, tokenfiles, toxicity
+from starloom.llm import balltree, centroids, context_trees, fillmiddle, lsh, mixing, pieces, ranking, secret_scan, sharding, simhash, tokenfiles, toxicity
 from starloom.llm.nearest import usable
 from starloom.llm.training import labelled_sample
 from starloom.session import scratch_dir
@@ -131,3 +132,53 @@ def write_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = model_file("word_bpe_49k.json").decode()
     tokenfiles.write_token_files(read(spark, source_dir, "documents", "doc_id", "text"), "doc_id", "text", tokenizer, END_OF_TEXT, folder)
     return tokenfiles.read_token_files(spark, folder).withColumnRenamed("key", "doc_id")
+
+
+def rearrange_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut in three and rearranged to fill in the middle, as digests.
+
+    A tenth of the texts stays plain; of the others a fifth has the suffix first. What is
+    drawn for a document depends on its id alone.
+    """
+    docs = read(spark, source_dir, "documents", "doc_id", "text")
+    digest = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    one, two, plain, swapped = (F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("bigint") for i in range(4))
+    made = docs.select("doc_id", fillmiddle.rearrange("text", (one, two), plain % 100 >= 90, swapped % 100 < 20).alias("made"))
+    return made.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(fillmiddle.restore(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256"),
+    )
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    trees = context_trees.train(read(spark, source_dir, "documents", "doc_id", "text", "lang").where(~held_out), "text", "lang")
+    docs = read(spark, source_dir, "documents", "doc_id", "text")
+    found = docs.select("doc_id", held_out.alias("held_out"), context_trees.identify("text", trees).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding with 64 finite components, from ten rounds and 8 centroids."""
+    vectors = read(spark, source_dir, "embeddings", "vec_id", "embedding").where(usable(F.col("embedding")) & (F.size("embedding") == 64))
+    whole = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    start = F.sha2(F.concat(F.lit("3:"), F.col("id").cast("string")), 256)
+    found = centroids.cluster(vectors.select(F.col("vec_id").alias("id"), whole.alias("v")), start, k=8, rounds=10)
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.array(*[F.lit(value) for value in values]).cast(f"array<{kind}>")[F.col("cluster")]
+
+    return found.rows.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("bigint").alias("inertia"),
+        of_cluster([hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in found.centroids], "string").alias("centroid_sha256"),
+    )
