@@ -42,43 +42,65 @@ def _folder(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(found, fs.LocalFileSystem) else found), inner
 
 
-# ASCII punctuation between a letter or digit and white space. Apostrophes stay, as the
-# tokenizer may join them to letters.
+# Punctuation that only ever ends a word; apostrophes may be joined to letters.
 _MARKS = r"[!-&(-/:-@\[-^`{-~]"
-_CLOSING = re.compile(rf"({_MARKS}(?<=[^\W_].){_MARKS}*)(?=\s)")
+# The alphabets of Latin, Greek and Cyrillic script, where letters are tried.
+_ALPHABETS = [*range(0x41, 0x250), *range(0x370, 0x530)]
 
 
-def _parts(text: str, special: list[str]) -> list[bytes]:
-    """The words of a text, and closing punctuation apart, as the tokenizer parts them too.
+class WordRules:
+    """Where a tokenizer parts words, found by trying it out.
 
-    Fewer distinct parts are left to encode. On bytes, split() knows ASCII white space
-    only, all of which the tokenizer drops. A text with ``special`` tokens, which may
-    hold punctuation, is left as it is.
+    Words are parted at white space, and before closing punctuation that follows a digit or
+    a plain letter: one that stays a single letter when the tokenizer normalises it. Others,
+    such as a capital I with a dot, may end in an accent, which joins the punctuation.
     """
-    lower = text.lower()
-    if any(token in lower for token in special):
-        return text.encode().split()
-    if text.isascii():
-        text = lower  # as the tokenizer does later; with accents the order of steps matters
-    return _CLOSING.sub(r" \1", text).encode().split()
 
-
-def _encoder(tokenizer: str, kind: str) -> Callable[[list[bytes]], Iterable[bytes]]:
+    def __init__(self, tokenizer: str):
+        self.words = tokenizers.Tokenizer.from_str(tokenizer)
+        self.special = [token["content"].lower() for token in json.loads(tokenizer)["added_tokens"]]
+        normalizer, parts = self.words.normalizer, self.words.pre_tokenizer
+
+        def plain(letter: str) -> bool:
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            return letter.isalpha() and len(normal) == 1 and normal.isalpha() and parts is not None and len(parts.pre_tokenize_str(normal + normal)) == 1
+
+        letters = re.escape("".join(filter(plain, map(chr, _ALPHABETS))))
+        self.plain_word = re.compile(f"[{letters}]+" if letters else r"(?!)")
+        self.closing = re.compile(rf"({_MARKS}(?<=[0-9{letters}].){_MARKS}*)(?=\s)")
+        whole, *alone = (one.ids for one in self.words.encode_batch(["One 2, x.", "One", "2", ",", "x", "."], add_special_tokens=False))
+        if whole != [i for ids in alone for i in ids]:
+            raise ValueError("the tokenizer's ids of a word depend on what stands beside it")
+
+    def parts(self, text: str) -> list[bytes]:
+        """The words of a text, and closing punctuation apart, as the tokenizer parts them too.
+
+        Fewer distinct parts are left to encode. On bytes, split() knows ASCII white space
+        only, all of which the tokenizer drops. A text with special tokens, which may hold
+        punctuation, is left as it is.
+        """
+        lower = text.lower()
+        if any(token in lower for token in self.special):
+            return text.encode().split()
+        if text.isascii():
+            text = lower  # as the tokenizer does later; with accents the order of steps matters
+        return self.closing.sub(r" \1", text).encode().split()
+
+
+def _encoder(rules: WordRules, mark: str | None, kind: str) -> Callable[[list[bytes]], Iterable[bytes]]:
     """A function that gives the packed ids of each of some distinct words.
 
-    Where the vocabulary marks the ends of words, words of letters only are encoded many
-    at a time and cut at these marks, which costs half of encoding each alone.
+    Where the vocabulary has a ``mark`` for the ends of words, words of plain letters are
+    encoded many at a time and cut at these marks, which costs half of encoding each alone.
     """
-    words = tokenizers.Tokenizer.from_str(tokenizer)
-    mark = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+    words, plain = rules.words, rules.plain_word.fullmatch
     vocabulary = words.get_vocab()
     closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
     closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def encode(parts: list[bytes]) -> list[bytes]:
         parts = [x.decode() for x in parts]
-        # In lower case too, as that turns some letters into a letter and an accent.
-        letters = [x for x in parts if mark and x.isalpha() and (x.isascii() or x.lower().isalpha())]
+        letters = [x for x in parts if mark and plain(x)]
         lines = [" ".join(letters[i : i + 64]) for i in range(0, len(letters), 64)]
         ids = np.fromiter(chain.from_iterable(x.ids for x in words.encode_batch_fast(lines, add_special_tokens=False)), kind)
         cuts = [0, *((np.flatnonzero(closes[ids]) + 1) * ids.itemsize).tolist()]
@@ -96,18 +118,18 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
     """Tokenize every whole text and write ``folder`` in ascending order of the key.
 
     ``tokenizer`` is the content of a tokenizers JSON file whose pre-tokenizer drops
-    white space, so that words have the same ids wherever they stand. Each document is
+    white space, so that words have the same ids wherever they stand; else ValueError. Each document is
     followed by ``end_id``; a null text is empty. Keys are whole numbers, null first;
     rows with equal keys follow their texts' hashes. ``folder`` must be one that all
     executors share.
     """
-    size = max(tokenizers.Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1)
+    size = max(WordRules(tokenizer).words.get_vocab_size(), end_id + 1)
     kind = "<u2" if size <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table = WordTable(_encoder(tokenizer, kind))
-        special = [token["content"].lower() for token in json.loads(tokenizer)["added_tokens"]]
+        rules = WordRules(tokenizer)
+        table = WordTable(_encoder(rules, json.loads(tokenizer)["model"].get("end_of_word_suffix"), kind))
         end = np.array([end_id], kind).tobytes()
         store, inner = _folder(folder)
         part = TaskContext.get().partitionId()
@@ -118,7 +140,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
                 keys.append(batch.column(0).fill_null(NO_KEY).to_numpy())
                 for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
                     texts = batch.column(1).slice(first, DOCUMENTS_AT_ONCE).to_pylist()
-                    for ids in table.join([_parts(x or "", special) for x in texts]):
+                    for ids in table.join([rules.parts(x or "") for x in texts]):
                         out.write(ids + end)
                         ends.append(ends[-1] + len(ids) // len(end) + 1)
         if len(ends) == 1:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 import zlib
 from functools import cache
 
@@ -18,6 +19,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs, pieces, ranking, secret_scan, simhash, tokenfiles, toxicity
+from starloom.llm.words import WordTable
 from starloom.session import scratch_dir
 from tests.support import data_dir
 
@@ -76,6 +78,38 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
         start += len(want)
 
 
+@cache
+def _word_rules():
+    content = jobs.model_file("word_bpe_49k.json").decode()
+    rules = tokenfiles.WordRules(content)
+    return rules, WordTable(tokenfiles._encoder(rules, "</w>", "<u4"))
+
+
+def _assert_tokens_of_words(texts):
+    rules, table = _word_rules()
+    for text, ids in zip(texts, table.join([rules.parts(x) for x in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == rules.words.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_letters_that_become_several_characters_keep_their_ids():
+    # Letters that the tokenizer turns into a letter and an accent: alone, in a word, before punctuation.
+    several = [chr(c) for c in range(0x80, 0x30000) if not 0xD800 <= c < 0xE000 and len(unicodedata.normalize("NFC", chr(c)).lower()) > 1]
+    assert len(several) > 50
+    words = ["कड़", "क़", "שׁלום", "DENİZLİ, TÜRKİYE", "पहाड़, x"]
+    _assert_tokens_of_words([*words, *several, *[f"ab{c}cd {c}{c}, x{c}. {c}'s {c}1, end" for c in several]])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text() | st.text(st.sampled_from("aZéİß'’,.!=<9²\u0301\u0338\u00a0\x1c \n_дΣڑक़")), max_size=4))
+def test_words_of_any_text_have_the_ids_of_the_whole(texts):
+    _assert_tokens_of_words(texts)
+
+
+def test_a_tokenizer_that_looks_beyond_words_is_refused():
+    with pytest.raises(ValueError, match="beside"):
+        tokenfiles.WordRules(jobs.model_file("byte_bpe_50k.json").decode())
+
+
 def test_token_files_of_no_documents(spark):
     folder = scratch_dir(spark, "token-test")
     content = jobs.model_file("word_bpe_49k.json").decode()
