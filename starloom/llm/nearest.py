@@ -82,7 +82,8 @@ def search_shards(sharded: DataFrame, queries: DataFrame, search: Search, rows:
     ``sharded`` has id, v, shard; ``queries`` has id, v, shard and limit, one row per
     visit. ``search`` gets the ids and matrix of a shard, and the ids, matrix and limits
     of a block of queries, and returns arrays of query ids, vector ids and costs.
-    Vectors of different lengths never meet. Of rows with equal ids one counts.
+    Vectors of different lengths never meet. Of equally long vectors with one id the
+    smallest counts, compared component by component.
     """
     blocks = max(1, -(-queries.groupBy("shard").count().agg(F.max("count")).first()[0] // rows)) if not queries.isEmpty() else 1
     # Named anew, as both sides may come from one DataFrame.
@@ -91,9 +92,11 @@ def search_shards(sharded: DataFrame, queries: DataFrame, search: Search, rows:
     out = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("cost", pa.float64())])
 
     def rows_of(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        ids, first = np.unique(table["id"].to_numpy(), return_index=True)
-        table = table.take(first)
-        return table, ids, table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        ids = table["id"].to_numpy()
+        matrix = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1).astype(np.float64)
+        order = np.lexsort((*matrix.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
+        first = order[np.r_[True, np.diff(ids[order]) != 0]]
+        return table.take(first), ids[first], matrix[first]
 
     def visit(vectors: pa.Table, block: pa.Table) -> pa.Table:
         if not vectors.num_rows or not block.num_rows:

@@ -57,6 +57,40 @@ def test_neighbours_are_mostly_the_true_ones(spark, shard_rows):
     assert lsh.neighbours(frame.limit(0), F.col("id") % 100 == 0).count() == 0
 
 
+def test_probes_come_in_order_of_success():
+    sets = lsh.probe_order(3, 27)
+    assert sets[:3] == [(), (0,), (1,)] and len(sets) == len(set(sets)) == 27  # all moves of three steps
+    assert not any(5 - edge in edges for edges in sets for edge in edges)
+    random = np.random.default_rng(3)
+    into = random.uniform(size=(20_000, 8))
+    edges = np.sort(np.c_[into, 1 - into], axis=1) ** 2
+    costs = [edges[:, list(chosen)].sum(axis=1).mean() for chosen in lsh.probe_order(8, 40)]
+    assert all(a <= b + 0.01 for a, b in zip(costs, costs[1:], strict=False))
+
+
+@pytest.mark.parametrize(("centres", "most"), [(None, 0.85), (40, 0.15)])
+def test_queries_meet_fewer_rows_than_exist(centres, most):
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(8000, 64))
+    if centres:  # groups of vectors that are close to each other
+        rows = random.normal(size=(centres, 64)).repeat(8000 // centres, axis=0) + 0.3 * rows
+    index = lsh.HashTables(rows, tables=28, hashes=8, width=0.8 if centres else 2.0, probes=26, seed=7)
+    met, hit = 0, 0
+    for query in range(0, 8000, 400):
+        candidates, _ = index.candidates(rows[query])
+        met += len(candidates)
+        hit += len(set(candidates.tolist()) & set(np.argsort(((rows - rows[query]) ** 2).sum(axis=1))[1:11].tolist()))
+    assert met < most * 20 * 8000 and hit >= 0.9 * 200
+
+
+def test_equal_distances_and_repeated_ids(spark):
+    rows = [(0, [0.0, 0.0]), (5, [1.0, 0.0]), (3, [0.0, 1.0]), (9, [-1.0, 0.0]), (2, [0.0, -1.0]), (7, [3.0, 0.0]), (7, [2.0, 0.0])]
+    for order in (rows, rows[::-1]):
+        frame = spark.createDataFrame(order, "id long, v array<double>")
+        found = lsh.neighbours(frame, F.col("id") == 0, k=5).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in found] == [(2, 1), (3, 1), (5, 1), (9, 1), (7, 2)]
+
+
 def test_neighbours_of_vectors_far_from_the_rest(spark):
     random = np.random.default_rng(6)
     rows = random.normal(size=(1200, 16))
