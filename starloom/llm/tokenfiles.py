@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -34,6 +35,8 @@ from starloom.llm.words import DOCUMENTS_AT_ONCE, WordTable
 
 _PART = "part int, name string, documents bigint, ids bigint, width int"
 NO_KEY = -(1 << 63)
+#: Distinct words that a task keeps with their ids, about 200 bytes each.
+TABLE_WORDS = 600_000
 
 
 def _folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -67,6 +70,7 @@ class WordRules:
 
         letters = re.escape("".join(filter(plain, map(chr, _ALPHABETS))))
         self.plain_word = re.compile(f"[{letters}]+" if letters else r"(?!)")
+        self.lowers = normalizer is not None and normalizer.normalize_str(string.ascii_letters) == string.ascii_lowercase * 2
         self.closing = re.compile(rf"({_MARKS}(?<=[0-9{letters}].){_MARKS}*)(?=\s)")
         whole, *alone = (one.ids for one in self.words.encode_batch(["One 2, x.", "One", "2", ",", "x", "."], add_special_tokens=False))
         if whole != [i for ids in alone for i in ids]:
@@ -82,7 +86,7 @@ class WordRules:
         lower = text.lower()
         if any(token in lower for token in self.special):
             return text.encode().split()
-        if text.isascii():
+        if self.lowers and text.isascii():
             text = lower  # as the tokenizer does later; with accents the order of steps matters
         return self.closing.sub(r" \1", text).encode().split()
 
@@ -94,20 +98,21 @@ def _encoder(rules: WordRules, mark: str | None, kind: str) -> Callable[[list[by
     encoded many at a time and cut at these marks, which costs half of encoding each alone.
     """
     words, plain = rules.words, rules.plain_word.fullmatch
+    ascii_plain = bool(mark and plain(string.ascii_letters))
     vocabulary = words.get_vocab()
     closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
     closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     def encode(parts: list[bytes]) -> list[bytes]:
-        parts = [x.decode() for x in parts]
-        letters = [x for x in parts if mark and plain(x)]
-        lines = [" ".join(letters[i : i + 64]) for i in range(0, len(letters), 64)]
+        # On bytes, isalpha() knows ASCII letters only, which are plain.
+        letters = [x for x in parts if ascii_plain and x.isalpha() or mark and plain(x.decode())]
+        lines = [b" ".join(letters[i : i + 64]).decode() for i in range(0, len(letters), 64)]
         ids = np.fromiter(chain.from_iterable(x.ids for x in words.encode_batch_fast(lines, add_special_tokens=False)), kind)
         cuts = [0, *((np.flatnonzero(closes[ids]) + 1) * ids.itemsize).tolist()]
         packed = ids.tobytes()
         found = dict(zip(letters, map(packed.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
         others = [x for x in parts if x not in found]
-        for x, one in zip(others, words.encode_batch_fast(others, add_special_tokens=False), strict=True):
+        for x, one in zip(others, words.encode_batch_fast([x.decode() for x in others], add_special_tokens=False), strict=True):
             found[x] = np.array(one.ids, kind).tobytes()
         return map(found.__getitem__, parts)
 
@@ -129,7 +134,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         rules = WordRules(tokenizer)
-        table = WordTable(_encoder(rules, json.loads(tokenizer)["model"].get("end_of_word_suffix"), kind))
+        table = WordTable(_encoder(rules, json.loads(tokenizer)["model"].get("end_of_word_suffix"), kind), TABLE_WORDS)
         end = np.array([end_id], kind).tobytes()
         store, inner = _folder(folder)
         part = TaskContext.get().partitionId()
