@@ -14,7 +14,7 @@ def slices(texts: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int]]:
 
     A longer text is a slice of its own.
     """
-    before = np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)]
+    before = np.r_[0, np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)]
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(before, before[first] + limit, "right")) - 1)

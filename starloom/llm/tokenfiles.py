@@ -14,7 +14,6 @@ folder contains: a task that runs twice leaves a file that no row names.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import string
@@ -25,13 +24,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.words import DOCUMENTS_AT_ONCE, WordTable
+from starloom.llm.slices import slices
 
 _PART = "part int, name string, documents bigint, ids bigint, width int"
 NO_KEY = -(1 << 63)
@@ -61,7 +61,7 @@ class WordRules:
 
     def __init__(self, tokenizer: str):
         self.words = tokenizers.Tokenizer.from_str(tokenizer)
-        self.special = [token["content"].lower() for token in json.loads(tokenizer)["added_tokens"]]
+        self.special = [token.content.lower() for token in self.words.get_added_tokens_decoder().values()]
         normalizer, parts = self.words.normalizer, self.words.pre_tokenizer
 
         def plain(letter: str) -> bool:
@@ -76,43 +76,72 @@ class WordRules:
         if whole != [i for ids in alone for i in ids]:
             raise ValueError("the tokenizer's ids of a word depend on what stands beside it")
 
-    def parts(self, text: str) -> list[bytes]:
-        """The words of a text, and closing punctuation apart, as the tokenizer parts them too.
+    def part(self, text: str) -> str:
+        """The text with a space before closing punctuation, where the tokenizer parts it too.
 
-        Fewer distinct parts are left to encode. On bytes, split() knows ASCII white space
-        only, all of which the tokenizer drops. A text with special tokens, which may hold
+        Fewer distinct words are left to encode. A text with special tokens, which may hold
         punctuation, is left as it is.
         """
         lower = text.lower()
         if any(token in lower for token in self.special):
-            return text.encode().split()
+            return text
         if self.lowers and text.isascii():
             text = lower  # as the tokenizer does later; with accents the order of steps matters
-        return self.closing.sub(r" \1", text).encode().split()
+        return self.closing.sub(r" \1", text)
 
 
-def _encoder(rules: WordRules, mark: str | None, kind: str) -> Callable[[list[bytes]], Iterable[bytes]]:
+class TextIds:
+    """Packed ids of whole texts, from a table of the distinct words that one task has met.
+
+    Only the distinct words of some texts together are looked up; Arrow numbers them and
+    puts their ids back in place. The table starts afresh once it holds ``limit`` words,
+    which bounds a task's memory; words met again after that are encoded again.
+    """
+
+    def __init__(self, rules: WordRules, encode: Callable[[list[str]], Iterable[bytes]], limit: int = TABLE_WORDS):
+        self.rules, self.encode, self.limit = rules, encode, limit
+        self.ids: dict[str, bytes] = {"": b""}
+
+    def join(self, texts: list[str | None]) -> Iterator[memoryview]:
+        # All white space of ASCII parts words, and the tokenizer drops it.
+        words = pc.ascii_split_whitespace(pa.array([self.rules.part(x or "") for x in texts], pa.large_string()))
+        places = pc.list_flatten(words).dictionary_encode()
+        if len(self.ids) > self.limit:
+            self.ids = {"": b""}
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.ids.get, distinct))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(missing, self.encode([distinct[i] for i in missing]), strict=True):
+            found[i] = self.ids[distinct[i]] = ids
+        joined = pa.array(found, pa.large_binary()).take(places.indices)
+        # The ids of all words lie one after another; a text ends where its last word does.
+        ends = np.frombuffer(joined.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(joined.buffers()[2] or b"")
+        for first, last in zip(ends[:-1], ends[1:], strict=True):
+            yield data[first:last]
+
+
+def _encoder(rules: WordRules, kind: str) -> Callable[[list[str]], Iterable[bytes]]:
     """A function that gives the packed ids of each of some distinct words.
 
-    Where the vocabulary has a ``mark`` for the ends of words, words of plain letters are
+    Where the vocabulary has a mark for the ends of words, words of plain letters are
     encoded many at a time and cut at these marks, which costs half of encoding each alone.
     """
     words, plain = rules.words, rules.plain_word.fullmatch
-    ascii_plain = bool(mark and plain(string.ascii_letters))
+    mark = getattr(words.model, "end_of_word_suffix", None)
     vocabulary = words.get_vocab()
     closes = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
     closes[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
 
-    def encode(parts: list[bytes]) -> list[bytes]:
-        # On bytes, isalpha() knows ASCII letters only, which are plain.
-        letters = [x for x in parts if ascii_plain and x.isalpha() or mark and plain(x.decode())]
-        lines = [b" ".join(letters[i : i + 64]).decode() for i in range(0, len(letters), 64)]
+    def encode(parts: list[str]) -> Iterable[bytes]:
+        letters = [x for x in parts if mark and plain(x)]
+        lines = [" ".join(letters[i : i + 64]) for i in range(0, len(letters), 64)]
         ids = np.fromiter(chain.from_iterable(x.ids for x in words.encode_batch_fast(lines, add_special_tokens=False)), kind)
         cuts = [0, *((np.flatnonzero(closes[ids]) + 1) * ids.itemsize).tolist()]
         packed = ids.tobytes()
         found = dict(zip(letters, map(packed.__getitem__, map(slice, cuts[:-1], cuts[1:])), strict=True))
         others = [x for x in parts if x not in found]
-        for x, one in zip(others, words.encode_batch_fast([x.decode() for x in others], add_special_tokens=False), strict=True):
+        for x, one in zip(others, words.encode_batch_fast(others, add_special_tokens=False), strict=True):
             found[x] = np.array(one.ids, kind).tobytes()
         return map(found.__getitem__, parts)
 
@@ -134,7 +163,7 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         rules = WordRules(tokenizer)
-        table = WordTable(_encoder(rules, json.loads(tokenizer)["model"].get("end_of_word_suffix"), kind), TABLE_WORDS)
+        table = TextIds(rules, _encoder(rules, kind))
         end = np.array([end_id], kind).tobytes()
         store, inner = _folder(folder)
         part = TaskContext.get().partitionId()
@@ -143,10 +172,10 @@ def write_token_files(docs: DataFrame, key: str, text: str, tokenizer: str, end_
         with store.open_output_stream(f"{inner}/{name}.ids") as out:
             for batch in batches:
                 keys.append(batch.column(0).fill_null(NO_KEY).to_numpy())
-                for first in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
-                    texts = batch.column(1).slice(first, DOCUMENTS_AT_ONCE).to_pylist()
-                    for ids in table.join([rules.parts(x or "") for x in texts]):
-                        out.write(ids + end)
+                for first, length in slices(batch.column(1), 8 << 20):
+                    for ids in table.join(batch.column(1).slice(first, length).to_pylist()):
+                        out.write(ids)
+                        out.write(end)
                         ends.append(ends[-1] + len(ids) // len(end) + 1)
         if len(ends) == 1:
             return

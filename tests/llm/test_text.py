@@ -19,7 +19,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs, pieces, ranking, secret_scan, simhash, tokenfiles, toxicity
-from starloom.llm.words import WordTable
 from starloom.session import scratch_dir
 from tests.support import data_dir
 
@@ -82,12 +81,12 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
 def _word_rules():
     content = jobs.model_file("word_bpe_49k.json").decode()
     rules = tokenfiles.WordRules(content)
-    return rules, WordTable(tokenfiles._encoder(rules, "</w>", "<u4"))
+    return rules, tokenfiles.TextIds(rules, tokenfiles._encoder(rules, "<u4"), limit=500)
 
 
 def _assert_tokens_of_words(texts):
     rules, table = _word_rules()
-    for text, ids in zip(texts, table.join([rules.parts(x) for x in texts]), strict=True):
+    for text, ids in zip(texts, table.join(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == rules.words.encode(text, add_special_tokens=False).ids, repr(text)
 
 
