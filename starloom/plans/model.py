@@ -101,6 +101,20 @@ LOAN_FEED = TableSpec(
     required=("ingested_at", "op", "transaction_id"),
 )
 
+
+
+def _member_feed(table: TableSpec) -> TableSpec:
+    """The change feed of a table: its rows as they became, null but for the key on deletes."""
+    change = (("feed_seq", "bigint"), ("ingested_at", "timestamp"), ("op", "string"))
+    return TableSpec(
+        name=f"{table.name.removesuffix('s')}_feed", fields=change + table.fields, key=("feed_seq",), required=("ingested_at", "op", *table.key)
+    )
+
+
+BOOK_FEED = _member_feed(BOOKS)
+PATRON_FEED = _member_feed(PATRONS)
+LIBRARY_FEED = _member_feed(LIBRARY)
+
 # Parents before children: the order in which sources load and are checked.
 SOURCES = (LOCATIONS, LIBRARY, AUTHORS, BOOKS, PATRONS, TRANSACTIONS)
 SOURCE_SPECS = {spec.name: spec for spec in SOURCES}

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from starloom.session import configure
 
-TABLES = ("locations", "library", "authors", "books", "patrons", "transactions", "loan_feed")
+TABLES = ("locations", "library", "authors", "books", "patrons", "transactions", "loan_feed", "book_feed", "patron_feed", "library_feed")
 
 
 def data_dir(scale: str) -> str:
