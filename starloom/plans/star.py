@@ -53,26 +53,29 @@ def distinct_loans(transactions: DataFrame, keys: tuple[str, ...] = ("transactio
 LOAN_KEYS_WITH_BOOK = ("transaction_id", "book_id")
 
 
-def book_rows(books: DataFrame, authors: DataFrame) -> DataFrame:
-    """books joined to their author: (book_id, title, rating, author)."""
+def book_rows(books: DataFrame, authors: DataFrame, *more: str) -> DataFrame:
+    """books joined to their author: (book_id, title, rating, author).
+
+    This and the next two also take rows of the tables' change feeds; ``more`` names
+    columns of theirs to keep."""
     hop = Hop(authors, (("author_id", "author_id"),), (("last_name", "author"),))
-    return denormalize(books, [hop], ["book_id", "title", "rating"])
+    return denormalize(books, [hop], ["book_id", "title", "rating", *more])
 
 
-def patron_rows(patrons: DataFrame, locations: DataFrame) -> DataFrame:
+def patron_rows(patrons: DataFrame, locations: DataFrame, *more: str) -> DataFrame:
     """patrons joined to their location: (patron_id, last_name, city, state)."""
     hop = Hop(locations, (("location_id", "location_id"),), (("city", "city"), ("state", "state")))
-    return denormalize(patrons, [hop], ["patron_id", "last_name"])
+    return denormalize(patrons, [hop], ["patron_id", "last_name", *more])
 
 
-def library_rows(library: DataFrame, locations: DataFrame) -> DataFrame:
+def library_rows(library: DataFrame, locations: DataFrame, *more: str) -> DataFrame:
     """libraries joined to their location: (library_id, library_name, city, state, zip_code)."""
     hop = Hop(
         locations,
         (("location_id", "location_id"),),
         (("city", "city"), ("state", "state"), ("zip_code", "zip_code")),
     )
-    return denormalize(library, [hop], ["library_id", F.col("c.name").alias("library_name")])
+    return denormalize(library, [hop], ["library_id", F.col("c.name").alias("library_name"), *more])
 
 
 # Order keys of the dimensions: the source key first, the attributes as tie-breakers
@@ -146,10 +149,14 @@ def build_class_dimensions(src: dict[str, DataFrame]) -> ClassDimensions:
     return ClassDimensions(src)
 
 
+def library_keyed(src: dict[str, DataFrame]) -> DataFrame:
+    """id, library_id, library_name, city, state, zip_code; ids from a sequence of its own."""
+    return assign_keys(library_rows(src["library"], src["locations"]), LIBRARY_ORDER)
+
+
 def build_dim_library(src: dict[str, DataFrame]) -> DataFrame:
     """Library dimension numbered by its own sequence from 1."""
-    rows = library_rows(src["library"], src["locations"])
-    return assign_keys(rows, LIBRARY_ORDER).select("id", *LIBRARY_MATCH)
+    return library_keyed(src).select("id", *LIBRARY_MATCH)
 
 
 def build_patron_key_map(src: dict[str, DataFrame], dim_patron: DataFrame) -> DataFrame:
