@@ -46,8 +46,7 @@ def _offsets(counts: DataFrame) -> DataFrame:
     return counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
 
 
-def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int):
-    """Ordered numbering; returns the keyed frame and its row count."""
+def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int) -> DataFrame:
     positioned = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -57,10 +56,9 @@ def _ordered_keys(df: DataFrame, order: list[Column], key_col: str, start: int):
     part = F.shiftright(F.col(_POS), 33)
     # One row per range partition, as zipWithIndex gathers them: a bounded table.
     counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).checkpoint(eager=True)
-    total = counts.agg(F.sum(_COUNT)).first()[0] or 0
     keyed = positioned.join(F.broadcast(_offsets(counts)), part == F.col(_PART))
     key = F.lit(start) + F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
-    return keyed.select(key.cast("bigint").alias(key_col), *[F.col(c) for c in df.columns]), total
+    return keyed.select(key.cast("bigint").alias(key_col), *[F.col(c) for c in df.columns])
 
 
 def assign_keys(
@@ -77,36 +75,8 @@ def assign_keys(
     order = _columns(order_by)
     out_cols = [F.col(c) for c in df.columns]
     if method == "ordered":
-        return _ordered_keys(df, order, key_col, start)[0]
+        return _ordered_keys(df, order, key_col, start)
     if method == "bounded":
         key = F.lit(start) - 1 + F.row_number().over(Window.orderBy(*order))
         return df.select(key.cast("bigint").alias(key_col), *out_cols)
     raise ValueError(f"unknown key method {method!r}")
-
-
-def assign_shared_keys(
-    tables: Sequence[tuple],
-    key_col: str = "id",
-    start: int = 1,
-    method: str = "ordered",
-) -> list[DataFrame]:
-    """Number several tables from one sequence, in the given table order.
-
-    ``tables`` holds (frame, order_by) or (frame, order_by, method) entries. Each
-    table continues where the previous one ended, so every id is distinct across
-    them and all ids of an earlier table are smaller than those of a later one. Only
-    the row counts of the keyed tables return to the driver.
-    """
-    out = []
-    next_start = start
-    for entry in tables:
-        df, order_by = entry[0], entry[1]
-        how = entry[2] if len(entry) > 2 else method
-        if how == "ordered":
-            keyed, rows = _ordered_keys(df, _columns(order_by), key_col, next_start)
-        else:
-            keyed = assign_keys(df, order_by, key_col=key_col, start=next_start, method=how)
-            rows = keyed.count()
-        out.append(keyed)
-        next_start += rows
-    return out

@@ -1,143 +1,103 @@
 """Bringing a published star up to date with loan changes, without a full rebuild.
 
-The feed changes loans only; books, authors, patrons, libraries and places keep
-their rows, so the book, patron and library dimensions and all key maps keep theirs.
-What a change can alter:
-
-* facts: a changed or deleted loan loses its fact; an inserted or updated loan is
-  resolved through the unchanged key maps and gains one if it resolves;
-* the date dimension: it holds the days on which any loan falls, so per-day loan
-  counts are kept and adjusted by each change; a day appears or disappears when its
-  count leaves or reaches zero;
-* ids: if the set of days changes, the date dimension is renumbered in date order,
-  and because patron ids follow the date ids in the shared sequence, every patron
-  id moves by the same amount. Facts are remapped through a date -> id table, which
-  the calendar bounds, and a constant shift; no loan is re-resolved.
-
-The result equals what a full rebuild over the changed loans publishes.
+The feed changes loans only, so the book, patron and library dimensions and the key
+maps keep their rows. Changed loans are resolved through them and published beside the
+fact, in a table of their own that readers lay over it; what a refresh writes follows
+the feed, not the fact. Ids stay as they are: a fact's id follows from its loan, and a
+day that had no loans before takes an id above all others, so no fact is renumbered.
+
+Changes gather until ``fold_changes`` writes them into the fact, or the star is built
+anew. The facts equal those of a full rebuild over the changed loans but for the ids of
+their dimension rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.facts import KeyResolution, build_fact
+from starloom.functions.dates import date_parts
+from starloom.operators.facts import synthetic_key
+from starloom.operators.keys import assign_keys
 from starloom.operators.merge import latest_per_key
-from starloom.plans.feed import LOAN_COLUMNS, read_feed, valid_changes
-from starloom.plans.star import FACT_KEYS, MEASURES, build_star, read_lending_sources
+from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, read_feed, valid_changes
+from starloom.plans.loads import CHANGE_TABLES, LOADED, REASON, add_reason, loaded_sources, publish_star
+from starloom.plans.model import TRANSACTIONS
+from starloom.plans.repair import repair_sources, repoint
+from starloom.plans.star import FACT_KEYS, MEASURES, build_book_key_map, resolve_loans
 from starloom.session import scratch_dir
+from starloom.sources.extracts import FILE_PATH, ROW_INDEX
 from starloom.sources.store import TableStore
 
-STATE_TABLES = ("loans", "fact_source", "day_counts", "dim_time", "book_key_map", "library_key_map", "patron_key_map")
-
-
-def publish_base_star(spark: SparkSession, src: dict[str, DataFrame], store: TableStore) -> None:
-    """Full build, published with the state an incremental refresh needs: the loans,
-    the fact keyed by transaction_id, and loans per day."""
-    star = build_star(src)
-    tables = {
-        "loans": star.loans,
-        "fact_source": star.fact_with_source().withColumnRenamed("_tid", "transaction_id"),
-        "day_counts": star.loans.groupBy(F.col("transaction_date").alias("date")).agg(F.count(F.lit(1)).alias("loans")),
-        "dim_time": star.dims.time_keyed.select("id", "date", "year", "month", "day"),
-        "book_key_map": star.book_key_map,
-        "library_key_map": star.library_key_map,
-        "patron_key_map": star.patron_key_map,
+FACT_COLUMNS = ("id", *FACT_KEYS, *MEASURES)
+
+
+def refresh_star(store: TableStore, changes: DataFrame) -> None:
+    """Apply valid loan changes (latest feed_seq per loan wins) to the published star.
+
+    Changes applied before are kept, so the feed may be given whole or in parts, and any
+    part of it again. Changed loans obey the rules under which sources are loaded.
+    """
+    src, before = loaded_sources(store), store.read("loan_changes")
+    changes = changes.select(*CHANGE_COLUMNS)
+    latest = latest_per_key(changes if before is None else changes.unionByName(before), "transaction_id", "feed_seq").checkpoint(eager=True)
+    loans = add_reason(latest.where("op <> 'D'").select(*LOAN_COLUMNS), TRANSACTIONS, src).where(F.col(REASON).isNull()).checkpoint(eager=True)
+
+    unchanged = src["transactions"].select("transaction_id", "transaction_date").join(latest.select("transaction_id"), "transaction_id", "left_anti")
+    time = refreshed_days(store, unchanged.select("transaction_date").union(loans.select("transaction_date")))
+    maps = [store.read("library_key_map"), build_book_key_map(src, store.read("dim_book")), store.read("patron_key_map")]
+    facts = resolve_loans(loans, time, *maps, (*MEASURES, "transaction_id"))
+    # A changed loan without a fact has a row too, as it may have had one before.
+    rows = latest.select("transaction_id").join(facts, "transaction_id", "left")
+    paths = {
+        "loan_changes": store.stage("loan_changes", latest),
+        "fact_changes": store.stage("fact_changes", rows.select(synthetic_key("transaction_id").alias("id"), *FACT_KEYS, *MEASURES)),
+        "dim_time": store.stage("dim_time", time.drop("date")),
     }
-    paths = {name: store.stage(name, df) for name, df in tables.items()}
-    store.commit("star_base", paths, {"book_rows": star.dims.book_keyed.count()})
-
-
-def refresh_star(spark: SparkSession, store: TableStore, changes: DataFrame) -> dict[str, str]:
-    """Apply valid loan changes (latest feed_seq per loan wins) to the published star."""
-    state = {name: store.read(name) for name in STATE_TABLES}
-    latest = latest_per_key(changes, "transaction_id", "feed_seq").checkpoint(eager=True)
-    touched = latest.select("transaction_id")
-    old_loans = state["loans"].join(touched, "transaction_id", "left_semi")
-    new_loans = latest.where(F.col("op") != "D").select(*LOAN_COLUMNS)
-    loans = state["loans"].join(touched, "transaction_id", "left_anti").unionByName(new_loans)
-
-    delta = (
-        old_loans.select(F.col("transaction_date").alias("date"), F.lit(-1).alias("d"))
-        .unionByName(new_loans.select(F.col("transaction_date").alias("date"), F.lit(1).alias("d")))
-        .groupBy("date").agg(F.sum("d").alias("d"))
-    )
-    days = (
-        state["day_counts"].join(delta, "date", "full")
-        .select("date", (F.coalesce("loans", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("loans"))
-        .where(F.col("loans") > 0)
-        .checkpoint(eager=True)
-    )
-    old_time = state["dim_time"]
-    first_time_id = old_time.select(F.min("id")).first()[0] or (store.last_info("star_base")["book_rows"] + 1)
-    # The date dimension is bounded by the calendar, so it is renumbered with a window.
-    new_time = days.select(
-        (F.lit(first_time_id) - 1 + F.row_number().over(Window.orderBy("date"))).cast("bigint").alias("id"),
-        "date", F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
-    ).checkpoint(eager=True)
-    shift = new_time.count() - old_time.count()
-    patron_map = state["patron_key_map"].select("id_alt", (F.col("id_dim") + F.lit(shift)).alias("id_dim"))
-
-    remap = F.broadcast(
-        old_time.select(F.col("id").alias("t"), "date").join(new_time.select(F.col("id").alias("_new_t"), "date"), "date")
-    )
-    kept = (
-        state["fact_source"].join(touched, "transaction_id", "left_anti")
-        .join(remap.select("t", "_new_t"), "t")
-        .select(
-            "transaction_id", F.col("_new_t").alias("t"), "lib", "book",
-            (F.col("patron") + F.lit(shift)).alias("patron"), *MEASURES,
-        )
-    )
-    added = build_fact(
-        new_loans,
-        [
-            KeyResolution(("transaction_date",), new_time, ("date",), "id", "t", broadcast=True),
-            KeyResolution(("library_id",), state["library_key_map"], ("id_alt",), "id_dim", "lib"),
-            KeyResolution(("book_id",), state["book_key_map"], ("id_alt",), "id_dim", "book"),
-            KeyResolution(("patron_id",), patron_map, ("id_alt",), "id_dim", "patron"),
-        ],
-        (*MEASURES, "transaction_id"),
-    )
-    fact_source = kept.unionByName(added.select(*kept.columns))
-    tables = {
-        "loans": loans,
-        "fact_source": fact_source,
-        "day_counts": days,
-        "dim_time": new_time,
-        "patron_key_map": patron_map,
-    }
-    paths = {name: store.stage(name, df) for name, df in tables.items()}
-    store.commit("star_refresh", paths, {"time_id_shift": shift})
-    return paths
+    store.commit("star_refresh", paths)
 
 
-def star_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish a star over the loans, apply the change feed incrementally, and return
-    the refreshed lending fact (t, lib, book, patron, costs, duration)."""
-    store = TableStore(spark, scratch_dir(spark, "star_incremental_refresh"))
-    publish_base_star(spark, read_lending_sources(spark, source_dir), store)
-    refresh_star(spark, store, valid_changes(read_feed(spark, source_dir)))
-    return store.read("fact_source").select(*FACT_KEYS, *MEASURES)
-
-
-# Reference SQL: the lending fact of a full rebuild over the loans after the feed.
-def _full_rebuild_sql() -> str:
-    from starloom.plans.dimensional import STAR_TABLES_SQL
-    from starloom.plans.feed import VALID_CHANGES_SQL
-
-    merged = """,
-latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY feed_seq DESC) = 1),
-base AS (SELECT DISTINCT * FROM transactions),
-merged_loans AS (
-  SELECT b.* FROM base b WHERE b.transaction_id NOT IN (SELECT transaction_id FROM latest)
-  UNION ALL
-  SELECT transaction_id, patron_id, book_id, transaction_date, transaction_type, costs, duration, library_id
-  FROM latest WHERE op <> 'D'),
-"""
-    star = STAR_TABLES_SQL.strip().removeprefix("WITH").replace("FROM transactions", "FROM merged_loans")
-    return VALID_CHANGES_SQL + merged + star + "\nSELECT t, lib, book, patron, costs, duration FROM fact_lend"
+def refreshed_days(store: TableStore, dates: DataFrame) -> DataFrame:
+    """(id, date, year, month, day) of the days in ``dates``; those published keep their ids.
+
+    The calendar bounds both sides."""
+    days = dates.distinct().withColumnRenamed("transaction_date", "date")
+    old = store.read("dim_time").select("id", F.make_date("year", "month", "day").alias("date"))
+    top = max(store.read(name).agg(F.max("id")).first()[0] or 0 for name in ("dim_book", "dim_time", "dim_patron"))
+    new = assign_keys(days.join(old, "date", "left_anti"), ["date"], start=top + 1, method="bounded")
+    return old.join(days, "date", "left_semi").select("id", "date").unionByName(new).select("id", "date", *date_parts("date")).checkpoint(eager=True)
+
 
+def read_fact(store: TableStore) -> DataFrame:
+    """The published lending fact with the changes that lie beside it."""
+    fact, changes = store.read("fact_lend").select(*FACT_COLUMNS), store.read("fact_changes")
+    if changes is None:
+        return fact
+    return fact.join(changes.select("id"), "id", "left_anti").unionByName(changes.where("t is not null"))
 
-STAR_INCREMENTAL_REFRESH_SQL = _full_rebuild_sql()
+
+def fold_changes(store: TableStore) -> None:
+    """Write the changes into the published fact and loans, once they slow reading down."""
+    changes = store.read("loan_changes")
+    if changes is None:
+        return
+    src = loaded_sources(store)
+    kept = src["transactions"].join(changes.select("transaction_id"), "transaction_id", "left_anti")
+    new = add_reason(changes.where("op <> 'D'").select(*LOAN_COLUMNS), TRANSACTIONS, src).where(F.col(REASON).isNull())
+    nowhere = [F.lit(None).cast("string").alias(REASON), F.lit(None).cast("string").alias(FILE_PATH), F.lit(None).cast("bigint").alias(ROW_INDEX)]
+    loans = kept.unionByName(new.select(*LOAN_COLUMNS)).select(*LOAN_COLUMNS, *nowhere, F.lit(True).alias(LOADED))
+    paths = {"fact_lend": store.stage("fact_lend", read_fact(store)), "transactions": store.stage("transactions", loans, partition_by=[LOADED])}
+    store.commit("star_fold", paths | dict.fromkeys(CHANGE_TABLES))
+
+
+def star_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a star from the repaired extracts, apply the loan change feed to it, and
+    return the refreshed lending fact (id, t, lib, book, patron, costs, duration)."""
+    repaired = scratch_dir(spark, "star_incremental_refresh")
+    repair_sources(spark, source_dir, repaired)
+    store = TableStore(spark, scratch_dir(spark, "star_incremental_refresh"))
+    publish_star(spark, repaired, store)
+    # The feed names libraries by the ids they had before the repair.
+    merged = spark.read.parquet(f"{repaired}/merged").where("table_name = 'library'").select("id", "merged_into")
+    refresh_star(store, repoint(valid_changes(read_feed(spark, source_dir)), "library_id", merged))
+    return read_fact(store)

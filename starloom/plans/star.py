@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import Hop, build_date_dimension, denormalize
-from starloom.operators.facts import KeyResolution, add_synthetic_key, build_fact
+from starloom.operators.facts import KeyResolution, build_fact, synthetic_key
 from starloom.operators.keys import assign_keys
 from starloom.operators.lookups import all_present, build_key_map
 from starloom.plans.model import SOURCES
@@ -198,38 +198,32 @@ class Star:
 
     @property
     def fact_lend(self) -> DataFrame:
-        return build_fact(
-            self.loans,
-            [
-                KeyResolution(("transaction_date",), self.dims.time_keyed, ("date",), "id", "t", broadcast=True),
-                KeyResolution(("library_id",), self.library_key_map, ("id_alt",), "id_dim", "lib"),
-                KeyResolution(("book_id",), self.book_key_map, ("id_alt",), "id_dim", "book"),
-                KeyResolution(("patron_id",), self.patron_key_map, ("id_alt",), "id_dim", "patron"),
-            ],
-            MEASURES,
-        )
-
-    def fact_with_source(self) -> DataFrame:
-        """The fact with the loan's transaction_id kept, for keying and reconciliation."""
-        keyed_loans = self.loans.withColumn("_tid", F.col("transaction_id"))
-        fact = build_fact(
-            keyed_loans,
-            [
-                KeyResolution(("transaction_date",), self.dims.time_keyed, ("date",), "id", "t", broadcast=True),
-                KeyResolution(("library_id",), self.library_key_map, ("id_alt",), "id_dim", "lib"),
-                KeyResolution(("book_id",), self.book_key_map, ("id_alt",), "id_dim", "book"),
-                KeyResolution(("patron_id",), self.patron_key_map, ("id_alt",), "id_dim", "patron"),
-            ],
-            MEASURES + ("_tid",),
-        )
-        return fact
+        return self._fact(MEASURES)
 
     @property
     def fact_keyed(self) -> DataFrame:
-        """The fact with a synthetic id in loan order."""
-        fact = self.fact_with_source()
-        keyed = add_synthetic_key(fact, ["_tid", *FACT_KEYS, *MEASURES])
-        return keyed.select("id", *FACT_KEYS, *MEASURES)
+        """The fact with a synthetic id, which follows from the loan's transaction_id."""
+        fact = self._fact((*MEASURES, "transaction_id"))
+        return fact.select(synthetic_key("transaction_id").alias("id"), *FACT_KEYS, *MEASURES)
+
+    def _fact(self, measures: tuple[str, ...]) -> DataFrame:
+        return resolve_loans(self.loans, self.dims.time_keyed, self.library_key_map, self.book_key_map, self.patron_key_map, measures)
+
+
+def resolve_loans(
+    loans: DataFrame, time: DataFrame, library_map: DataFrame, book_map: DataFrame, patron_map: DataFrame, measures: tuple[str, ...]
+) -> DataFrame:
+    """Loans resolved to dimension ids; ``time`` has id and date, the maps id_alt and id_dim."""
+    return build_fact(
+        loans,
+        [
+            KeyResolution(("transaction_date",), time, ("date",), "id", "t", broadcast=True),
+            KeyResolution(("library_id",), library_map, ("id_alt",), "id_dim", "lib"),
+            KeyResolution(("book_id",), book_map, ("id_alt",), "id_dim", "book"),
+            KeyResolution(("patron_id",), patron_map, ("id_alt",), "id_dim", "patron"),
+        ],
+        measures,
+    )
 
 
 def build_star(src: dict[str, DataFrame]) -> Star:

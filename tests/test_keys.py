@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import assign_keys, assign_shared_keys
+from starloom.operators.facts import synthetic_key
+from starloom.operators.keys import assign_keys
 
 
 def _frame(spark, n, parts):
@@ -30,12 +31,11 @@ def test_keys_start_where_told_and_do_not_depend_on_the_input_partitions(spark):
     assert results[0] == results[1]
 
 
-def test_shared_sequence_orders_tables(spark):
-    a = spark.createDataFrame([(3,), (1,), (2,)], "k long")
-    b = spark.createDataFrame([("b",), ("a",)], "k string")
-    ka, kb = assign_shared_keys([(a, ["k"]), (b, ["k"])])
-    assert sorted((r.k, r.id) for r in ka.collect()) == [(1, 1), (2, 2), (3, 3)]
-    assert sorted((r.k, r.id) for r in kb.collect()) == [("a", 4), ("b", 5)]
+def test_every_whole_number_has_its_own_positive_id(spark):
+    numbers = [0, 1, -1, 2, -2, 7_035_000, 2**62 - 1, 1 - 2**62]
+    frame = spark.createDataFrame([(n,) for n in numbers], "k long")
+    ids = [r.id for r in frame.select("k", synthetic_key("k").alias("id")).collect()]
+    assert sorted(ids)[:5] == [1, 2, 3, 4, 5] and len(set(ids)) == len(numbers)
 
 
 def test_star_ids_do_not_depend_on_partition_count(spark):
