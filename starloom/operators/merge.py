@@ -17,30 +17,25 @@ def apply_changes(
     columns: Sequence[str],
     seq_col: str = "feed_seq",
     op_col: str = "op",
+    copies: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Merge ``changes`` into ``base`` (rows of equal ``key`` are copies).
+    """Merge ``changes`` into ``base``.
 
     Per key only the change with the largest ``seq_col`` counts: a delete removes the
     row, an insert or update replaces it with the change's values, whether or not the
-    key existed. Keys without a change keep one of their rows. Base rows and changes are
-    unioned and reduced in one aggregation on the key, so the merge is one shuffle,
-    partially aggregated before it; applying the same changes again, or a prefix and
-    then the rest, gives the same result.
+    key existed. Applying the same changes again, or a prefix and then the rest, gives the
+    same result.
+
+    The changes, far fewer than the rows, are reduced first; the base then only loses the
+    changed keys, without being sorted or, if the changes are small, shuffled. ``copies``
+    names columns whose equality makes base rows copies, of which one stays; null means
+    that the base has no copies.
     """
-    row = F.struct(*[F.col(c) for c in columns])
-    base_part = base.select(
-        F.col(key).alias("_key"), F.lit(0).alias("_is_change"), F.lit(None).cast("bigint").alias("_seq"),
-        F.lit(None).cast("string").alias("_op"), row.alias("_row"),
-    )
-    change_part = changes.select(
-        F.col(key).alias("_key"), F.lit(1).alias("_is_change"), F.col(seq_col).alias("_seq"),
-        F.col(op_col).alias("_op"), row.alias("_row"),
-    )
-    both = base_part.unionByName(change_part)
-    order = F.struct("_is_change", "_seq")
-    latest = both.groupBy("_key").agg(F.max_by(F.struct("_op", "_row"), order).alias("_w"))
-    kept = latest.where(F.col("_w._op").isNull() | (F.col("_w._op") != DELETE))
-    return kept.select(*[F.col(f"_w._row.{c}").alias(c) for c in columns])
+    latest = latest_per_key(changes.where(F.col(key).isNotNull()), key, seq_col)
+    kept = base.select(*columns).join(latest.select(key), key, "left_anti")
+    if copies is not None:
+        kept = kept.dropDuplicates(list(copies))
+    return kept.select(*columns).unionByName(latest.where(F.col(op_col) != DELETE).select(*columns))
 
 
 def latest_per_key(df: DataFrame, key: str, seq_col: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starloom.functions.dates import parse_date_text
 from starloom.functions.numbers import parse_decimal_text
 from starloom.operators.merge import apply_changes
 from starloom.plans.model import LOAN_FEED, TRANSACTIONS
+from starloom.plans.star import LOAN_KEYS_WITH_BOOK
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path, read_table
 from starloom.sources.store import TableStore
@@ -115,9 +116,10 @@ def parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.select("feed_seq", F.col("transaction_date").alias("date_text"), parse_date_text("transaction_date").alias("parsed"))
 
 
-def merge_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
-    """The loans after applying valid changes, latest feed_seq per loan winning."""
-    return apply_changes(loans, changes, "transaction_id", LOAN_COLUMNS)
+def merge_changes(loans: DataFrame, changes: DataFrame, distinct: bool = False) -> DataFrame:
+    """The loans after applying valid changes, latest feed_seq per loan winning. Repeated
+    rows of ``loans`` become one unless they are known to be ``distinct``."""
+    return apply_changes(loans, changes, "transaction_id", LOAN_COLUMNS, copies=None if distinct else LOAN_KEYS_WITH_BOOK)
 
 
 def upsert_loans(spark: SparkSession, base: DataFrame, changes: DataFrame, store: TableStore) -> dict:
@@ -130,15 +132,13 @@ def upsert_loans(spark: SparkSession, base: DataFrame, changes: DataFrame, store
     merged table and the new position are published by one commit."""
     info = store.last_info("loans_upsert") or {}
     last_seq = info.get("last_seq")
-    current = store.read("loans")
-    if current is None:
-        current = base
+    stored = store.read("loans")
     pending = changes if last_seq is None else changes.where(F.col("feed_seq") > F.lit(last_seq))
     pending = pending.checkpoint(eager=True)
     top = pending.agg(F.max("feed_seq")).first()[0]
     if top is None and last_seq is not None:
         return info
-    path = store.stage("loans", merge_changes(current, pending))
+    path = store.stage("loans", merge_changes(base if stored is None else stored, pending, distinct=stored is not None))
     new_info = {"last_seq": top if top is not None else last_seq}
     store.commit("loans_upsert", {"loans": path}, new_info)
     return new_info
