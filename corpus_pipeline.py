@@ -40,9 +40,15 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Draw the sources to their target weights; a document may come twice."""
-    mixed = mixing.mix(docs.withColumn("_words", mixing.word_count("text")), ["doc_id", "text"], "source", "_words")
-    return mixing.draw_shards(mixed, ["doc_id", "text"]).select(*docs.columns)
+    """Draw the sources to their target weights; a document may come twice.
+
+    A document travels as one column, so that no column of it meets those of the mix.
+    """
+    rows = docs.select(
+        F.struct(*docs.columns).alias("document"), "doc_id", F.xxhash64("text").alias("digest"), "source", mixing.word_count("text").alias("words")
+    )
+    mixed = mixing.mix(rows, ["doc_id", "digest"], "source", "words")
+    return mixing.draw_shards(mixed, ["doc_id", "digest"]).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
