@@ -177,3 +177,13 @@ def test_the_pipeline_runs_through(spark, scale):
     result = corpus_pipeline.run(spark, data_dir(scale))
     assert 0 < result.select("doc_id").distinct().count() < docs.count()
     assert result.where("ids is null").count() == 0
+
+
+def test_mixed_documents_keep_columns_that_the_mix_uses_too(spark):
+    rows = [(i, f"some words of text {i}", "en", f"s{i % 2}", 20, "mine", [i], "own") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, target string, shards array<long>, document string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    found = mixed.collect()
+    assert len(found) > 200 and {(r.doc_id, r.target, *r.shards, r.document) for r in found} <= {(i, "mine", i, "own") for i in range(200)}
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
