@@ -1,15 +1,18 @@
 """Finding credentials in text, with a random forest against false positives.
 
-A pattern picks the candidates: every value that follows a secret's name and = or :,
-and long runs of the characters that keys are made of, with a digit among them or an
-issuer's mark before them. Most such runs are harmless: checksums, order numbers, paths,
+A pattern picks the candidates: every value that follows a secret's name and = or :, in
+English, German, French or Spanish, the password in an address, and long runs of the
+characters that keys are made of, with a digit among them or an issuer's mark before
+them. Most such runs are harmless: checksums, account and order numbers, paths,
 identifiers; and a name may be followed by a placeholder or prose. A random forest tells
-them apart by their length, how often letters,
-digits and cases follow each other, how much of them dictionary words cover, and the
-path and words around them. It learns from labelled findings. Each place of a value is
-judged by its own surroundings; one that looks like a credential's makes the value one.
-
-Everything runs on DataFrame functions.
+them apart by their length, how often letters, digits and cases follow each other, how
+much of them dictionary words cover, and the path and words around them. It learns from
+labelled findings. Each place of a value is judged by its own surroundings; one that
+looks like a credential's makes the value one.
+
+The pattern is the costly part, so texts are searched once: rows and their candidates go
+to a table in the shared folder, and only rows with candidates are joined with what the
+forest decides. Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,23 +26,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import scratch_dir
+
 # How some issuers begin their keys.
 ISSUED = r"(?:AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk_live_|xoxb-|xoxp-)"
 CONTEXT = 40
 
 # Names that stand before a secret. The short ones are also the end of other words.
-_PASSWORD = r"(?:pass(?:word|wd|phrase|code)|pwd|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))pass)"
-_NAME = rf"(?:{_PASSWORD}|secret(?:.?key)?|token|(?:api|access|private).?key|credentials?|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))auth(?:orization)?|bearer)[_-]?[0-9]{{0,4}}"
+_PASSWORD = r"(?:pass(?:word|wort|wd|phrase|code)|pwd|kennwort|mot de passe|mdp|contrase[ñÑn]a|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))pass)"
+_FOREIGN_KEY = r"(?:(?:api|zugangs|geheim).?schl(?:[üÜ]|ue)ssel|cl[éÉe] (?:secr[èÈe]te|d.acc[èÈe]s|api)|clave (?:secreta|de acceso|api)|jeton)"
+_NAME = rf"(?:{_PASSWORD}|{_FOREIGN_KEY}|secret(?:.?key)?|token|(?:api|access|private).?key|credentials?|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))auth(?:orization)?|bearer)[_-]?[0-9]{{0,4}}"
 _SET = r"[\"'\]]{0,2}\s*+[=:]+>?\s*+"
 # After a name may come more of them, as where a section is named before its entries.
 _LABEL = rf"(?i:{_NAME}{_SET}(?:[\w.-]{{0,40}}?{_NAME}{_SET})*+(?:(?:bearer|basic)\s++)?)[\"']?"
+# In an address, the password stands between the user's name and @.
+_USER = r"://[^\s:/@]{0,60}+:"
+_IN_ADDRESS = r"""[^\s/@"'<>]++(?=@)"""
 # A labelled value ends at its closing quote, or at white space and the marks before it.
-_LABELLED = r"""(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|(?!["'])\S*[^\s.,;)\]}>"'])"""
+_LABELLED = rf"""(?![\w+.-]++{_USER}{_IN_ADDRESS})(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|(?!["'])\S*[^\s.,;)\]}}>"'])"""
 _RUN = r"[A-Za-z0-9+/_-]"
 _RUN_START = rf"(?<!{_RUN})(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?={_RUN}{{16}})(?!(?i:{_RUN}*?{_NAME}{_SET}))"
-# The empty group is set after a label only, and \1 matches only where it is set.
-_START = rf"(?:{_LABEL}()|{_RUN_START})"
-_VALUE = rf"(?:\1{_LABELLED}|{_RUN}++)"
+# The empty groups are set after a user's name and after a label; \1 and \2 match only then.
+_START = rf"(?:{_USER}(?={_IN_ADDRESS})()|{_LABEL}()|{_RUN_START})"
+_VALUE = rf"(?:\1{_IN_ADDRESS}|\2{_LABELLED}|{_RUN}++)"
 CANDIDATE = f"(?s){_START}{_VALUE}"
 # The same with groups: what stands before, the value, what stands after.
 _IN_CONTEXT = rf"(?s){_START}(?<=(^.{{0,{CONTEXT - 1}}}|.{{{CONTEXT}}}))({_VALUE})(?=(.{{0,{CONTEXT}}}))"
@@ -57,27 +66,28 @@ DICTIONARY = (
 # What stands in place of a secret, or begins a sentence or an expression.
 _PLACEHOLDERS = (
     "none null nil true false yes no on off required optional missing invalid incorrect wrong expired empty unset unknown string str text int bool "
+    "forgotten forgot changed reset updated sent saved stored protected vergessen geändert erforderlich oublié modifié requis olvidada cambiada requerida "
     "example placeholder hidden redacted masked a an the this that your my our is it to for of in and or please enter see use must at if not he she we you"
 ).split()
 _PLACEHOLDER = rf"^(?i:{'|'.join(_PLACEHOLDERS)}|x+|[*._-]+|<[\w -]*>?|\[[\w -]*\]?|[a-z_.]+\(.*|(?:process|os|settings|config|env|self|request)\..*)$|^\$?\{{|^\$\(|^\$[A-Z_]+$|^%[A-Z_]+%$"
 # Names that stand before a secret, and before other long strings.
 _SECRET_NAME = rf"(?i){_NAME}\W*(?:(?:bearer|basic)\s+)?$"
 _PASSWORD_NAME = rf"(?i){_PASSWORD}[_-]?[0-9]{{0,4}}\W*$"
-_OTHER_NAME = r"(?i)(commit|revision|sha-?\d*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|phone|card|account|isbn|version)\W*$"
+_OTHER_NAME = r"(?i)(commit|revision|sha-?\d*|md5|checksum|digest|hash|uuid|guid|id|order|invoice|phone|card|account|isbn|version|iban|konto|compte|cuenta)\W*$"
+# An international bank account number: country, check digits, then mostly digits.
+_ACCOUNT = r"^[A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{8,}[A-Z]?[0-9]*$"
 
-FEATURES = ["length", "issued", "digits", "upper", "lower", "kind_changes", "case_changes", "variety", "words", "slashes", "symbols", "in_path", "assigned", "secret_name", "password_name", "other_name", "placeholder", "spaced"]
+FEATURES = ["length", "issued", "digits", "upper", "lower", "kind_changes", "case_changes", "variety", "words", "slashes", "symbols", "in_path", "assigned", "secret_name", "password_name", "other_name", "placeholder", "spaced", "in_address", "account"]
 
 
 def _suspect(text: str) -> Column:
     return F.coalesce(F.regexp_like(text, F.lit(CANDIDATE)), F.lit(False))
 
 
-def candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, digest, value, before, after): every place of every candidate, with what
-    surrounds it there. The digest of the text tells rows with equal keys apart."""
-    groups = [F.regexp_extract_all(text, F.lit(_IN_CONTEXT), F.lit(i)).alias(name) for i, name in enumerate(("before", "value", "after"), 2)]
-    found = docs.where(_suspect(text)).select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), *groups)
-    return found.select("key", "digest", F.inline(F.arrays_zip("value", "before", "after")))
+def _candidates(text: str) -> Column:
+    """Every place of every candidate as (before, value, after); null if there is none."""
+    groups = [F.regexp_extract_all(text, F.lit(_IN_CONTEXT), F.lit(i)) for i in (3, 4, 5)]
+    return F.when(_suspect(text), F.arrays_zip(*groups).cast("array<struct<before: string, value: string, after: string>>"))
 
 
 def _features(found: DataFrame) -> DataFrame:
@@ -104,11 +114,13 @@ def _features(found: DataFrame) -> DataFrame:
         "other_name": flag(F.col("before").rlike(_OTHER_NAME)),
         "placeholder": flag(value.rlike(_PLACEHOLDER)),
         "spaced": flag(F.col("before").rlike(r":\s+$")),
+        "in_address": flag(F.col("before").rlike(r"[\w/]:$") & F.col("after").startswith("@")),
+        "account": flag(value.rlike(_ACCOUNT)),
     }
     return found.withColumns(columns)
 
 
-def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def example_findings(spark: SparkSession, rows: int = 7500) -> DataFrame:
     """(key, text, secret): labelled lines to start from where a team has none of its own.
 
     The credentials are made up from hashes of row numbers; none was ever valid.
@@ -141,6 +153,13 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (1, "secret_key = ", part(letters, 1, 24), " ", other),
         (1, "api_key=", part(letters, F.lit(1), some + 8)),
         (1, "token: ", part(letters, F.lit(1), some + 8), " ", word),
+        (1, word, "://", other, ":", part(letters, F.lit(1), some), "@", word, ".example.com/", other),
+        (1, word, "://", other, ":", part(mixed, F.lit(1), some), "@", word, ":5432/", other),
+        (1, word, "://", other, ":", word, part(digits, 1, 3), "@", word),
+        (0, word, "://", other, ":", nothing, "@", word, ".example.com/", other),
+        (0, word, "://", other, ":${", F.upper(word), "_PASSWORD}@", word),
+        (0, "IBAN ", F.translate(part(hexes, 1, 2), "0123456789abcdef", "DEFRESGBITNLATCH"), part(digits, 3, 20), " ", other),
+        (0, word, ": ", F.translate(part(hexes, 1, 2), "0123456789abcdef", "DEFRESGBITNLATCH"), part(digits, 3, 22), " ", other),
         (0, "password: ", nothing, " ", other),
         (0, "password=", nothing),
         (0, word, " token: ", nothing, " ", word),
@@ -166,19 +185,29 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
 def train(labelled: DataFrame, trees: int = 30, depth: int = 8, seed: int = 7) -> PipelineModel:
     """Learn from labelled findings: (key, text, secret), each text with its candidates,
     which are secrets (1) or not (0). Both kinds must be there."""
-    found = _features(candidates(labelled, "key", "text")).join(labelled.select("key", F.col("secret").cast("double").alias("secret")), "key")
+    found = _features(labelled.select(F.col("secret").cast("double").alias("secret"), F.inline(_candidates("text"))))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed).fit(assembler.transform(found))
     return PipelineModel([assembler, forest])
 
 
-def _with_secrets(docs: DataFrame, key: str, text: str, model: PipelineModel, threshold: float) -> DataFrame:
-    """The rows with candidates and ``_secrets``, an array of (value, chance), null if none."""
-    scored = model.transform(_features(candidates(docs, key, text))).withColumn("chance", vector_to_array("probability")[1])
+def _search(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(document, key, digest, found): each row as one column, and its candidates. The
+    digest of the text tells rows with equal keys apart."""
+    folder = scratch_dir(docs.sparkSession, "candidates")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"), _candidates(text).alias("found"))
+    rows.write.parquet(folder)
+    return docs.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _with_secrets(searched: DataFrame, model: PipelineModel, threshold: float) -> DataFrame:
+    """The rows with candidates and ``secrets``, an array of (value, chance), null if none."""
+    some = searched.where("found is not null")
+    scored = model.transform(_features(some.select("key", "digest", F.inline("found")))).withColumn("chance", vector_to_array("probability")[1])
     values = scored.groupBy("key", "digest", "value").agg(F.max("chance").alias("chance")).where(F.col("chance") >= threshold)
-    secrets = values.groupBy(F.col("key").alias("_key"), F.col("digest").alias("_digest")).agg(F.collect_list(F.struct("value", "chance")).alias("_secrets"))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_digest"))
-    return docs.where(_suspect(text)).join(secrets, same, "left").drop("_key", "_digest")
+    secrets = values.groupBy("key", "digest").agg(F.collect_list(F.struct("value", "chance")).alias("secrets")).alias("s")
+    same = F.col("d.key").eqNullSafe(F.col("s.key")) & (F.col("d.digest") == F.col("s.digest"))
+    return some.alias("d").join(secrets, same, "left").select("document", "secrets")
 
 
 def _exactly(value: Column) -> Column:
@@ -204,19 +233,21 @@ def find_secrets(docs: DataFrame, key: str, text: str, model: PipelineModel, thr
 
     A null text has none. The chance of a value is the highest of its places in the text.
     """
-    rows = _with_secrets(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text", model, threshold)
-    found = rows.select("key", "text", F.inline("_secrets"))
+    suspects = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(_suspect("text"))
+    found = _with_secrets(_search(suspects, "key", "text"), model, threshold).select("document.*", F.inline("secrets"))
     return found.select("key", "value", F.explode(_places(F.col("text"), F.col("value"))).alias("start"), "chance")
 
 
 def redact(docs: DataFrame, key: str, text: str, model: PipelineModel, mask: str = "[SECRET]") -> DataFrame:
     """The same rows with every place of every secret in ``text`` replaced by ``mask``.
 
-    Only rows with candidates are joined with findings.
+    Other columns may have any names. Only rows with candidates are joined with findings.
     """
-    found = _with_secrets(docs, key, text, model, 0.5)
+    searched = _search(docs, key, text)
     # Longest first, so that no secret is cut by a shorter one inside it.
-    by_length = F.array_sort(F.col("_secrets.value"), lambda a, b: (F.length(b) - F.length(a)).cast("int"))
+    by_length = F.array_sort(F.col("secrets.value"), lambda a, b: (F.length(b) - F.length(a)).cast("int"))
     pattern = F.array_join(F.transform(by_length, _exactly), "|")
-    clean = F.coalesce(F.regexp_replace(F.col(text), pattern, F.lit(re.sub(r"([\\$])", r"\\\1", mask))), F.col(text))
-    return docs.where(~_suspect(text)).unionByName(found.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    old = F.col("document")[text]
+    clean = F.coalesce(F.regexp_replace(old, pattern, F.lit(re.sub(r"([\\$])", r"\\\1", mask))), old)
+    masked = _with_secrets(searched, model, 0.5).select(*[(clean if c == text else F.col("document")[c]).alias(c) for c in docs.columns])
+    return searched.where("found is null").select("document.*").unionByName(masked)

@@ -197,11 +197,32 @@ def test_a_value_after_a_secrets_name_is_found_whatever_its_form(spark):
         'password="" user="bob"': 'password="" user="bob"',
         "compass: north by west": "compass: north by west",
         'password="${DB_PASSWORD}"': 'password="${DB_PASSWORD}"',
+        "postgres://admin:hunter2pw@db.example.com/orders": "postgres://admin:[SECRET]@db.example.com/orders",
+        "url: https://bob:${GIT_PASSWORD}@git.example.com/x": "url: https://bob:${GIT_PASSWORD}@git.example.com/x",
+        "see http://localhost:8080/a@b": "see http://localhost:8080/a@b",
+        "Das Passwort: Sommer2024! gilt": "Das Passwort: [SECRET] gilt",
+        "mot de passe : azerty1234": "mot de passe : [SECRET]",
+        "La contraseña: gatito99 de Ana": "La contraseña: [SECRET] de Ana",
+        "IBAN DE89370400440532013000": "IBAN DE89370400440532013000",
+        "Konto FR7630006000011234567890189 bitte": "Konto FR7630006000011234567890189 bitte",
+        "Password: forgotten again": "Password: forgotten again",
     }
     masked = secret_scan.redact(_documents(spark, list(lines)), "doc_id", "text", model).orderBy("doc_id").collect()
     assert [r.text for r in masked] == list(lines.values())
 
 
+def test_masking_keeps_repeated_rows_and_columns_of_any_name(spark):
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    # The password is made up for the test.
+    rows = [(None, "password=zebra9zebra", 1, "x")] * 3 + [(1, None, 2, "y"), (1, "plain", 3, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found int, `a.key` string")
+    masked = secret_scan.redact(docs, "doc_id", "text", model)
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect()), key=lambda r: r[2:]) == [(None, "password=[SECRET]", 1, "x")] * 3 + rows[3:]
+    assert secret_scan.redact(docs.limit(0), "doc_id", "text", model).count() == 0
+    assert secret_scan.find_secrets(docs.limit(0), "doc_id", "text", model).count() == 0
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
