@@ -38,14 +38,15 @@ _FOREIGN_KEY = r"(?:(?:api|zugangs|geheim).?schl(?:[üÜ]|ue)ssel|cl[éÉe] (?:s
 _NAME = rf"(?:{_PASSWORD}|{_FOREIGN_KEY}|secret(?:.?key)?|token|(?:api|access|private).?key|credentials?|(?:(?<![a-z])|(?-i:(?<=[a-z])(?=[A-Z])))auth(?:orization)?|bearer)[_-]?[0-9]{{0,4}}"
 _SET = r"[\"'\]]{0,2}\s*+[=:]+>?\s*+"
 # After a name may come more of them, as where a section is named before its entries.
-_LABEL = rf"(?i:{_NAME}{_SET}(?:[\w.-]{{0,40}}?{_NAME}{_SET})*+(?:(?:bearer|basic)\s++)?)[\"']?"
+# The letters that names begin with come first, as a quick test at every character.
+_LABEL = rf"(?i:(?=[abcgjkmpstz]){_NAME}{_SET}(?:[\w.-]{{0,40}}?{_NAME}{_SET})*+(?:(?:bearer|basic)\s++)?)[\"']?"
 # In an address, the password stands between the user's name and @.
 _USER = r"://[^\s:/@]{0,60}+:"
 _IN_ADDRESS = r"""[^\s/@"'<>]++(?=@)"""
 # A labelled value ends at its closing quote, or at white space and the marks before it.
 _LABELLED = rf"""(?![\w+.-]++{_USER}{_IN_ADDRESS})(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')|(?!["'])\S*[^\s.,;)\]}}>"'])"""
 _RUN = r"[A-Za-z0-9+/_-]"
-_RUN_START = rf"(?<!{_RUN})(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?={_RUN}{{16}})(?!(?i:{_RUN}*?{_NAME}{_SET}))"
+_RUN_START = rf"(?<!{_RUN})(?={_RUN}{{16}})(?=[A-Za-z+/_-]*+[0-9]|{ISSUED})(?!(?i:{_RUN}*?{_NAME}{_SET}))"
 # The empty groups are set after a user's name and after a label; \1 and \2 match only then.
 _START = rf"(?:{_USER}(?={_IN_ADDRESS})()|{_LABEL}()|{_RUN_START})"
 _VALUE = rf"(?:\1{_IN_ADDRESS}|\2{_LABELLED}|{_RUN}++)"
