@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.plans import checks, dimensional, feed, reports
+from starloom.plans import checks, dimensional, feed, profile, reports, restatement
 from starloom.streaming import loans as streams
 from tests.support import assert_matches_sql, data_dir, duck_for
 
@@ -61,6 +61,8 @@ PAIRS = [
     (feed.loan_feed_ingest, feed.LOAN_FEED_INGEST_SQL),
     (streams.stream_late_feed_report, streams.STREAM_LATE_FEED_REPORT_SQL),
     (feed.feed_quarantine_summary, feed.FEED_QUARANTINE_SUMMARY_SQL),
+    (restatement.loan_restatement, restatement.LOAN_RESTATEMENT_SQL),
+    (profile.source_profile, profile.SOURCE_PROFILE_SQL),
 ]
 
 
