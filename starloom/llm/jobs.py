@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm import balltree, centroids, context_trees, fillmiddle, lsh, mixing, pieces, ranking, secret_scan, sharding, simhash, tokenfiles, toxicity
 from starloom.llm.nearest import usable
-from starloom.llm.training import labelled_sample
 from starloom.session import scratch_dir
 from starloom.sources.extracts import extract_path
 
 SHARDS = 40
 END_OF_TEXT = 2
 ACCEPTED = 0.3
-PLAIN_INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
 
 def read(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
@@ -65,19 +63,15 @@ def highest_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chance that each document is toxic, and by insult or by slur.
+    """Chance that each document is toxic, and that it is of either kind of toxic text.
 
-    The labels only say whether a document is toxic. Those with a plain insult are
-    taken for the category insult, the other toxic ones for slur.
+    The labels only say whether a document is toxic; the kinds are learned.
     """
     docs = read(spark, source_dir, "documents", "doc_id", "text")
-    toxic = F.col("toxic") == 1
-    plain = F.col("text").rlike(rf"(?i)\b({'|'.join(PLAIN_INSULTS)})\b")
     labels = read(spark, source_dir, "labels", "doc_id", "toxic").where("toxic is not null")
-    sample = labelled_sample(docs, labels, "doc_id", "text").select("doc_id", (toxic & plain).alias("insult"), (toxic & ~plain).alias("slur"), toxic.alias("toxic"))
-    model = toxicity.train(docs, sample, "doc_id", "text", ["insult", "slur", "toxic"])
+    model = toxicity.train(docs, labels, "doc_id", "text", ["toxic"], kinds=True)
     scored = docs.select("doc_id", toxicity.chances("text", model).alias("chance"))
-    return scored.select("doc_id", F.col("chance.toxic").alias("score"), (F.col("chance.toxic") >= 0.5).cast("int").alias("predicted"), "chance.insult", "chance.slur")
+    return scored.select("doc_id", F.col("chance.toxic").alias("score"), (F.col("chance.toxic") >= 0.5).cast("int").alias("predicted"), "chance.kind_1", "chance.kind_2")
 
 
 def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

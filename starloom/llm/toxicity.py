@@ -7,8 +7,12 @@ out of fold, by models that have not seen the document, so later models learn ho
 earlier ones can be trusted on new texts.
 
 Terms are lower-cased words and their first four and five letters, which catch the
-forms of one stem. The terms in use are those of a bounded sample of labelled
-documents that set toxic documents apart most.
+forms of one stem. The terms in use are all those whose shares among toxic and other
+documents differ by more than chance in a bounded sample of labelled documents.
+
+Labels often say only that a text is toxic. Kinds of toxic texts can then be learned as
+further categories at the head of the chain: texts are told apart by the terms in
+which toxic texts differ most from each other.
 """
 
 from __future__ import annotations
@@ -26,7 +30,9 @@ from starloom.llm.training import SAMPLE_ROWS, fit_logistic, labelled_sample, si
 
 _WORD = re.compile(r"\w+")
 _PREFIXES = (4, 5)
-TERMS = 200
+# How many standard errors apart a term's two shares must be. Tens of thousands of terms
+# are compared, so chance alone reaches four.
+APART = 5.0
 
 
 def terms(text: str | None) -> set[str]:
@@ -50,41 +56,62 @@ class Chain:
         return rows[:, 1 + len(self.terms) :]
 
 
-def _choose_terms(sample: DataFrame, toxic: Column, limit: int) -> list[str]:
-    """The terms whose shares among toxic and other documents differ most surely."""
+def _telling_terms(sample: DataFrame, toxic: Column) -> dict[str, float]:
+    """Terms whose shares among toxic and other documents surely differ, the surest first,
+    and by how many standard errors; above 0 if toxic documents have them more often."""
     found = F.udf(lambda text: list(terms(text)), "array<string>", useArrow=True)
     totals = sample.agg(F.count(F.when(toxic, 1)).alias("bad"), F.count(F.lit(1)).alias("all")).first()
     bad, good = max(1, totals["bad"]), max(1, totals["all"] - totals["bad"])
     counts = sample.select(toxic.cast("int").alias("toxic"), F.explode(found("text")).alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("b"), F.count(F.lit(1)).alias("n")).where("n >= 3")
     share = F.col("n") / (bad + good)
-    apart = F.abs(F.col("b") / bad - (F.col("n") - F.col("b")) / good) / F.sqrt(share * (1 - share) + 1e-9)
-    return [r.term for r in counts.orderBy(apart.desc(), "term").limit(limit).collect()]
+    error = F.sqrt((share * (1 - share) + 1e-9) * (1 / bad + 1 / good))
+    apart = ((F.col("b") / bad - (F.col("n") - F.col("b")) / good) / error).alias("apart")
+    return {r.term: r.apart for r in counts.select("term", apart).where(F.abs("apart") >= APART).orderBy(F.abs("apart").desc(), "term").collect()}
+
+
+def _two_kinds(toxic: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Split the toxic rows by the direction in which their terms differ most."""
+    own = rows[toxic]
+    if len(own) < 2 or not own.shape[1]:
+        return [toxic, np.zeros_like(toxic)]
+    own = own - own.mean(axis=0)
+    direction = np.linalg.eigh(own.T @ own)[1][:, -1]
+    direction = direction * np.sign(direction[np.abs(direction).argmax()])
+    first = np.zeros_like(toxic)
+    first[toxic] = own @ direction > 0
+    return [first, toxic & ~first]
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, categories: Sequence[str], rows: int = SAMPLE_ROWS, folds: int = 5) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, key: str, text: str, categories: Sequence[str], rows: int = SAMPLE_ROWS, folds: int = 5, kinds: bool = False) -> Chain:
     """Learn from at most ``rows`` labelled documents.
 
     ``labels`` has one column per category, true, false or null (not labelled: counts as
-    false). ``categories`` names them in the order of the chain.
+    false). ``categories`` names them in the order of the chain. With ``kinds``, two
+    learned kinds of toxic texts, ``kind_1`` and ``kind_2``, come before them.
     """
     sample = labelled_sample(docs, labels, key, text, rows).select(F.col(key).alias("key"), F.col(text).alias("text"), *[F.coalesce(F.col(c).cast("boolean"), F.lit(False)).alias(c) for c in categories])
-    chosen = {term: i for i, term in enumerate(_choose_terms(sample, F.greatest(*categories, F.lit(False)), TERMS))}
+    telling = _telling_terms(sample, F.greatest(*categories, F.lit(False)))
+    chosen = {term: i for i, term in enumerate(telling)}
     present = F.udf(lambda text: [chosen[t] for t in terms(text) & chosen.keys()], "array<int>", useArrow=True)
     found = sample.select("key", *categories, present("text").alias("present")).orderBy("key").collect()
     x = np.zeros((len(found), 1 + len(chosen)))
     x[:, 0] = 1
     for i, row in enumerate(found):
         x[i, [1 + t for t in row.present]] = 1
+    targets = {c: np.array([row[c] for row in found], bool) for c in categories}
+    if kinds:
+        marks = x[:, 1:][:, np.array([apart > 0 for apart in telling.values()], bool)]
+        one, two = _two_kinds(np.any(list(targets.values()), axis=0), marks)
+        targets = {"kind_1": one, "kind_2": two, **targets}
     fold, weights = np.arange(len(found)) % folds, []
-    for category in categories:
-        target = np.array([row[category] for row in found], float)
+    for target in targets.values():
         unseen = np.zeros(len(found))
         for out in range(folds):
             unseen[fold == out] = sigmoid(x[fold == out] @ fit_logistic(x[fold != out], target[fold != out]))
         weights.append(fit_logistic(x, target))
         x = np.c_[x, unseen]
-    return Chain(list(categories), chosen, weights)
+    return Chain(list(targets), chosen, weights)
 
 
 def chances(text: str | Column, model: Chain) -> Column:

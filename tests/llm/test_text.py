@@ -236,7 +236,7 @@ def test_text_models_take_odd_texts_and_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, good int, bad boolean")
     model = ranking.train(docs, none, "doc_id", "text", "good")
     assert all(r.score >= 0.3 for r in docs.select(ranking.score("text", model).alias("score")).collect())
-    chain = toxicity.train(docs, none, "doc_id", "text", ["bad"])
+    chain = toxicity.train(docs, none, "doc_id", "text", ["bad"], kinds=True)
     assert docs.select(toxicity.chances("text", chain).alias("c")).where("c.bad between 0 and 1").count() == len(ODD_TEXTS)
 
 
@@ -254,3 +254,30 @@ def test_toxicity_is_learned_for_unseen_documents(spark):
     model = toxicity.train(docs, labels, "doc_id", "text", ["rude", "toxic"])
     unseen = docs.where("doc_id >= 400").select("rude", toxicity.chances("text", model).alias("chance"))
     assert unseen.where((F.col("chance.toxic") >= 0.5) != F.col("rude")).count() == 0
+
+
+def test_kinds_of_toxic_texts_are_learned(spark):
+    # Made-up texts: "zorgle" and "fribbet" stand for two kinds of insults.
+    random = np.random.default_rng(2)
+    rows = []
+    for i in range(900):
+        insult = {0: ["zorgle"], 1: ["fribbet"]}.get(i % 6, [])
+        rows.append((i, " ".join([f"w{n}" for n in random.integers(0, 300, 40)] + insult), i % 6))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind int")
+    labels = docs.where("doc_id < 600").select("doc_id", (F.col("kind") < 2).alias("toxic"))
+    model = toxicity.train(docs, labels, "doc_id", "text", ["toxic"], kinds=True)
+    unseen = docs.where("doc_id >= 600").select("kind", toxicity.chances("text", model).alias("c"))
+    found = {(r.kind if r.kind < 2 else None, r.c.kind_1 >= 0.5, r.c.kind_2 >= 0.5, r.c.toxic >= 0.5) for r in unseen.collect()}
+    assert found in ({(None, False, False, False), (a, True, False, True), (1 - a, False, True, True)} for a in (0, 1))
+
+
+def test_toxicity_is_learned_from_part_of_the_labels(spark):
+    folder = data_dir("sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs, labels.where(~held_out & F.col("toxic").isNotNull()), "doc_id", "text", ["toxic"], kinds=True)
+    scored = docs.join(labels.where(held_out), "doc_id").select((F.col("toxic") == 1).alias("toxic"), (toxicity.chances("text", model)["toxic"] >= 0.5).alias("found"))
+    counts = {(r.toxic, r.found): r["count"] for r in scored.where("toxic is not null").groupBy("toxic", "found").count().collect()}
+    # Some insults of the held-out texts are too rare to learn from this many labels.
+    assert counts[True, True] > 0.85 * (counts[True, True] + counts.get((True, False), 0))
+    assert counts.get((False, True), 0) < 0.01 * counts[False, False]
