@@ -7,8 +7,9 @@ out of fold, by models that have not seen the document, so later models learn ho
 earlier ones can be trusted on new texts.
 
 Terms are lower-cased words and their first four and five letters, which catch the
-forms of one stem. The terms in use are all those whose shares among toxic and other
-documents differ by more than chance in a bounded sample of labelled documents.
+forms of one stem. The terms in use are those whose shares among toxic and other
+documents differ by more than chance in a bounded sample of labelled documents, up to
+a limit that bounds the work of fitting.
 
 Labels often say only that a text is toxic. Kinds of toxic texts can then be learned as
 further categories at the head of the chain: texts are told apart by the terms in
@@ -33,6 +34,7 @@ _PREFIXES = (4, 5)
 # How many standard errors apart a term's two shares must be. Tens of thousands of terms
 # are compared, so chance alone reaches four.
 APART = 5.0
+TERMS = 200
 
 
 def terms(text: str | None) -> set[str]:
@@ -56,7 +58,7 @@ class Chain:
         return rows[:, 1 + len(self.terms) :]
 
 
-def _telling_terms(sample: DataFrame, toxic: Column) -> dict[str, float]:
+def _telling_terms(sample: DataFrame, toxic: Column, limit: int) -> dict[str, float]:
     """Terms whose shares among toxic and other documents surely differ, the surest first,
     and by how many standard errors; above 0 if toxic documents have them more often."""
     found = F.udf(lambda text: list(terms(text)), "array<string>", useArrow=True)
@@ -67,7 +69,7 @@ def _telling_terms(sample: DataFrame, toxic: Column) -> dict[str, float]:
     share = F.col("n") / (bad + good)
     error = F.sqrt((share * (1 - share) + 1e-9) * (1 / bad + 1 / good))
     apart = ((F.col("b") / bad - (F.col("n") - F.col("b")) / good) / error).alias("apart")
-    return {r.term: r.apart for r in counts.select("term", apart).where(F.abs("apart") >= APART).orderBy(F.abs("apart").desc(), "term").collect()}
+    return {r.term: r.apart for r in counts.select("term", apart).where(F.abs("apart") >= APART).orderBy(F.abs("apart").desc(), "term").limit(limit).collect()}
 
 
 def _two_kinds(toxic: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -83,15 +85,16 @@ def _two_kinds(toxic: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [first, toxic & ~first]
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, categories: Sequence[str], rows: int = SAMPLE_ROWS, folds: int = 5, kinds: bool = False) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, key: str, text: str, categories: Sequence[str], rows: int = SAMPLE_ROWS, folds: int = 5, kinds: bool = False, limit: int = TERMS) -> Chain:
     """Learn from at most ``rows`` labelled documents.
 
     ``labels`` has one column per category, true, false or null (not labelled: counts as
     false). ``categories`` names them in the order of the chain. With ``kinds``, two
-    learned kinds of toxic texts, ``kind_1`` and ``kind_2``, come before them.
+    learned kinds of toxic texts, ``kind_1`` and ``kind_2``, come before them. ``limit``
+    is the largest number of terms; the time to fit grows with its square.
     """
     sample = labelled_sample(docs, labels, key, text, rows).select(F.col(key).alias("key"), F.col(text).alias("text"), *[F.coalesce(F.col(c).cast("boolean"), F.lit(False)).alias(c) for c in categories])
-    telling = _telling_terms(sample, F.greatest(*categories, F.lit(False)))
+    telling = _telling_terms(sample, F.greatest(*categories, F.lit(False)), limit)
     chosen = {term: i for i, term in enumerate(telling)}
     present = F.udf(lambda text: [chosen[t] for t in terms(text) & chosen.keys()], "array<int>", useArrow=True)
     found = sample.select("key", *categories, present("text").alias("present")).orderBy("key").collect()
