@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.training import SAMPLE_ROWS, fit_logistic, labelled_sample, sigmoid
+from starloom.llm.training import fit_preferences, sigmoid
+from starloom.operators.keys import assign_keys
+from starloom.session import checkpoint_root
 
 _KINDS = np.zeros(256, np.int64)
 for _kind, _characters in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\n", b".,;:'\"?()-"), 1):
@@ -59,29 +61,44 @@ class Ranking:
         return (rows - self.centre) @ self.weights
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int = SAMPLE_ROWS, pairs: int = 50_000, seed: int = 7) -> Ranking:
-    """Learn from at most ``rows`` labelled documents (1 good, 0 bad, null: left out).
+def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, opponents: int = 5) -> Ranking:
+    """Learn from every labelled document (1 good, 0 bad, null: left out).
 
-    Without both kinds of labels all documents are equally strong and above the
-    threshold.
+    Each document of the more frequent kind is compared to ``opponents`` of the other
+    kind, which take turns. Without both kinds of labels all documents are equally
+    strong and above the threshold.
     """
+    checkpoint_root(docs.sparkSession)
     describe = F.udf(features, "array<double>", useArrow=True)
-    sample = labelled_sample(docs, labels.where(F.col(label).isin(0, 1)), key, text, rows)
-    found = sample.select(F.col(label).alias("good"), describe(text).alias("x"), key).orderBy(key).collect()
-    good = np.array([r.good for r in found], bool)
-    if good.all() or not good.any():
-        width = len(features(""))
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).alias("good"))
+    # Texts are described before the join, so that it moves only their features.
+    labelled = docs.select(key, describe(text).alias("x")).join(known, key).checkpoint(eager=True)
+    width = len(features(""))
+    x = [F.col("x")[i] for i in range(width)]
+    total, good, *moments = labelled.agg(F.count(F.lit(1)), F.sum("good"), *map(F.avg, x), *map(F.stddev_pop, x)).first()
+    if not good or good == total:
         return Ranking(np.zeros(width), np.zeros(width), -1.0)
-    x = np.array([r.x for r in found])
-    centre, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    x = (x - centre) / scale
-    random = np.random.default_rng(seed)
-    difference = x[random.choice(np.flatnonzero(good), pairs)] - x[random.choice(np.flatnonzero(~good), pairs)]
-    # Each pair counts once in either direction, so no order is learned.
-    difference[::2] *= -1
-    preferred = np.arange(pairs) % 2
-    weights = fit_logistic(difference, preferred)
-    return Ranking(centre, weights / scale, float(np.quantile(x @ weights, 1 - good.mean())))
+    centre, scale = np.array(moments[:width]), np.array(moments[width:]) + 1e-6
+    weights = fit_preferences(_differences(labelled, key, total - good, good, opponents), scale) / scale
+    strength = sum((x[i] - float(centre[i])) * float(weights[i]) for i in range(width))
+    place = (total - 1) * (total - good) / total
+    ranked = assign_keys(labelled.select(strength.alias("strength")), ["strength"], start=0)
+    around = [r.strength for r in ranked.where(F.col("id").isin(math.floor(place), math.ceil(place))).orderBy("id").collect()]
+    # Documents as strong as the threshold are above it, however sums are rounded.
+    return Ranking(centre, weights, float(np.interp(place % 1, [0, 1], [around[0], around[-1]])) - 1e-9)
+
+
+def _differences(labelled: DataFrame, key: str, bad: int, good: int, opponents: int) -> DataFrame:
+    """Features of good documents less those of the bad ones they are compared to."""
+    # Hashes shuffle the documents; bad ones have the numbers below ``bad``.
+    numbered = assign_keys(labelled, ["good", F.xxhash64(key), key, "x"], "number", start=0)
+    worse = numbered.where("good = 0").select("number", "x")
+    better = numbered.where("good = 1").select((F.col("number") - bad).alias("number"), "x")
+    many, few = (better, worse) if good >= bad else (worse, better)
+    turns = F.explode(F.array(*[(F.col("number") + i) % min(good, bad) for i in range(opponents)]))
+    pairs = many.select(F.col("x").alias("many"), turns.alias("number")).join(few.withColumnRenamed("x", "few"), "number")
+    high, low = ("many", "few") if good >= bad else ("few", "many")
+    return pairs.select(F.zip_with(high, low, lambda a, b: a - b).alias("x")).checkpoint(eager=True)
 
 
 def score(text: str | Column, model: Ranking, threshold: float = 0.3) -> Column:

@@ -231,6 +231,16 @@ def test_quality_is_learned_for_held_out_documents(spark):
     assert right[0] > 0.97 and 0 <= right[1] <= right[2] <= 1
 
 
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts: the 20 good ones among 12,000 bad ones have the largest hashes of all keys.
+    order = spark.range(12_020).orderBy(F.xxhash64("id"), "id").collect()
+    rows = [(r.id, "A calm and even sentence." if i >= 12_000 else "$$$$ 777 $$$$", int(i >= 12_000)) for i, r in enumerate(order)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    model = ranking.train(docs, docs.select("doc_id", "good"), "doc_id", "text", "good")
+    scored = docs.select("good", (ranking.score("text", model) >= 0.3).cast("int").alias("found"))
+    assert scored.where("good != found").count() == 0
+
+
 def test_text_models_take_odd_texts_and_no_labels(spark):
     docs = _documents(spark)
     none = spark.createDataFrame([], "doc_id long, good int, bad boolean")
