@@ -20,13 +20,14 @@ def null_safe_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> l
     return [left[c].eqNullSafe(right[c]) for c in columns]
 
 
-def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
+def lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median", times: str | None = None) -> DataFrame:
     """Per group: ``n`` (non-null values) and the value at position ceil(n/2) in
-    ascending order (the lower median)."""
+    ascending order (the lower median). ``times`` names a column that says how often a
+    row counts."""
     hist = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     )
     part = Window.partitionBy(*group_cols)
     upto = part.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)

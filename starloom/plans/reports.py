@@ -12,10 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.lookups import all_present, canonical_keys
 from starloom.operators.stats import lower_median, rank_by_value
 from starloom.plans.dimensional import STAR_TABLES_SQL
 from starloom.plans.model import AUTHORS, BOOKS, TRANSACTIONS
-from starloom.plans.star import LOAN_KEYS_WITH_BOOK, distinct_loans, read_lending_sources, resolved_loans
+from starloom.plans.star import (
+    BOOK_MATCH,
+    LOAN_KEYS_WITH_BOOK,
+    PATRON_MATCH,
+    book_rows,
+    distinct_loans,
+    library_attributes,
+    patron_rows,
+    read_lending_sources,
+    resolved_keys,
+    resolved_loans,
+)
 from starloom.sources.extracts import extract_path, read_table
 
 LIBRARY = ("library_name", "lib_city", "lib_state", "lib_zip")
@@ -41,6 +53,28 @@ def _facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolved_loans(read_lending_sources(spark, source_dir))
 
 
+def _library_totals(spark: SparkSession, source_dir: str, *by: Column) -> DataFrame:
+    """Fact rows per source library and ``by``, with the library's attributes: loans,
+    costs, duration (sums) and free_loans. Reports add these up, since several source
+    libraries can have equal attributes."""
+    src = read_lending_sources(spark, source_dir)
+    totals = resolved_keys(src, "patron_id", "book_id").groupBy("library_id", *by).agg(
+        _count().alias("loans"),
+        F.sum("costs").alias("costs"),
+        F.sum("duration").alias("duration"),
+        F.count(F.when(F.col("costs") == 0, F.lit(1))).alias("free_loans"),
+    )
+    return totals.join(library_attributes(src), "library_id")
+
+
+def _year() -> Column:
+    return F.year("transaction_date").alias("year")
+
+
+def _month() -> Column:
+    return F.month("transaction_date").alias("month")
+
+
 def _loans(spark: SparkSession, source_dir: str, keys: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
     return distinct_loans(read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS), keys)
 
@@ -59,8 +93,8 @@ def _count() -> Column:
 def star_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans, costs and duration per year and library name (libraries of equal name
     form one group wherever they are)."""
-    return _facts(spark, source_dir).groupBy("year", "library_name").agg(
-        _count().alias("loans"),
+    return _library_totals(spark, source_dir, _year()).groupBy("year", "library_name").agg(
+        F.sum("loans").alias("loans"),
         _money_sum().alias("total_costs"),
         F.sum("duration").cast("bigint").alias("total_duration"),
     )
@@ -76,21 +110,18 @@ def loans_by_month_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def costs_by_quarter_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fees per calendar quarter and library state, with the count of free loans."""
-    facts = _facts(spark, source_dir)
-    quarter = ((F.col("month") - 1) / 3).cast("int") + 1
-    return facts.groupBy("year", quarter.alias("quarter"), F.col("lib_state").alias("state")).agg(
-        _count().alias("loans"),
-        _money_sum().alias("total_costs"),
-        F.count(F.when(F.col("costs") == 0, F.lit(1))).alias("free_loans"),
+    totals = _library_totals(spark, source_dir, _year(), F.quarter("transaction_date").alias("quarter"))
+    return totals.groupBy("year", "quarter", F.col("lib_state").alias("state")).agg(
+        F.sum("loans").alias("loans"), _money_sum().alias("total_costs"), F.sum("free_loans").alias("free_loans")
     )
 
 
 def loans_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans and costs by (year, state, library name) with subtotals per (year, state),
     per year and the grand total; ``level`` is the number of grouping columns."""
-    facts = _facts(spark, source_dir).select("year", F.col("lib_state").alias("state"), "library_name", "costs")
-    rolled = facts.rollup("year", "state", "library_name").agg(
-        _count().alias("loans"), _money_sum().alias("total_costs"), F.grouping_id().alias("_gid")
+    totals = _library_totals(spark, source_dir, _year()).select("year", F.col("lib_state").alias("state"), "library_name", "loans", "costs")
+    rolled = totals.rollup("year", "state", "library_name").agg(
+        F.sum("loans").alias("loans"), _money_sum().alias("total_costs"), F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0)
     return rolled.select(level.cast("int").alias("level"), "year", "state", "library_name", "loans", "total_costs")
@@ -98,7 +129,10 @@ def loans_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_books_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most lent (title, author) books of each year, ties at the boundary kept."""
-    counts = _facts(spark, source_dir).groupBy("year", "title", "author").agg(_count().alias("loans"))
+    src = read_lending_sources(spark, source_dir)
+    per_book = resolved_keys(src, "patron_id", "library_id").groupBy("book_id", _year()).agg(_count().alias("loans"))
+    books = book_rows(src["books"], src["authors"]).where(all_present(BOOK_MATCH))
+    counts = per_book.join(books, "book_id").groupBy("year", "title", "author").agg(F.sum("loans").alias("loans"))
     return rank_by_value(counts, ["year"], "loans", max_rank=10)
 
 
@@ -110,14 +144,14 @@ def top_authors_by_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def library_rank_in_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of each library by loans among the libraries of its state, per year."""
-    counts = _facts(spark, source_dir).groupBy("year", *LIBRARY).agg(_count().alias("loans"))
+    counts = _library_totals(spark, source_dir, _year()).groupBy("year", *LIBRARY).agg(F.sum("loans").alias("loans"))
     ranked = rank_by_value(counts, ["year", "lib_state"], "loans")
     return ranked.select(*_library_out(), "year", "loans", "rank")
 
 
 def library_monthly_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly loans per library with the running total since its first month."""
-    counts = _facts(spark, source_dir).groupBy(*LIBRARY, "year", "month").agg(_count().alias("loans"))
+    counts = _library_totals(spark, source_dir, _year(), _month()).groupBy(*LIBRARY, "year", "month").agg(F.sum("loans").alias("loans"))
     w = Window.partitionBy(*LIBRARY).orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.select(*_library_out(), "year", "month", "loans", F.sum("loans").over(w).alias("running_loans"))
 
@@ -125,7 +159,7 @@ def library_monthly_running_totals(spark: SparkSession, source_dir: str) -> Data
 def library_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly loans per library against the previous calendar year (a gap year gives
     no previous value)."""
-    counts = _facts(spark, source_dir).groupBy(*LIBRARY, "year").agg(_count().alias("loans"))
+    counts = _library_totals(spark, source_dir, _year()).groupBy(*LIBRARY, "year").agg(F.sum("loans").alias("loans"))
     w = Window.partitionBy(*LIBRARY).orderBy("year")
     prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("loans").over(w))
     out = counts.select(*_library_out(), "year", "loans", prev.alias("prev_loans"))
@@ -136,14 +170,32 @@ def library_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 def patron_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patron (last name, city, state): loans, first and last loan day, costs and
     the number of distinct libraries used."""
-    facts = _facts(spark, source_dir)
-    return facts.groupBy(*PATRON).agg(
+    src = read_lending_sources(spark, source_dir)
+    libraries, lib = _numbered(library_attributes(src), "library_id", LIBRARY, "lib")
+    patrons = patron_rows(src["patrons"], src["locations"]).where(all_present(PATRON_MATCH))
+    patrons, patron = _numbered(patrons, "patron_id", PATRON_MATCH, "patron")
+    facts = resolved_keys(src, "book_id").join(libraries, "library_id").join(patrons, "patron_id")
+    per_library = facts.groupBy("patron", "lib").agg(
         _count().alias("loans"),
         F.min("transaction_date").alias("first_loan"),
         F.max("transaction_date").alias("last_loan"),
+        F.sum("costs").alias("costs"),
+    )
+    totals = per_library.groupBy("patron").agg(
+        F.sum("loans").alias("loans"),
+        F.min("first_loan").alias("first_loan"),
+        F.max("last_loan").alias("last_loan"),
         _money_sum().alias("total_costs"),
-        F.countDistinct(*LIBRARY).alias("libraries"),
-    ).select(*_patron_out(), "loans", "first_loan", "last_loan", "total_costs", "libraries")
+        _count().alias("libraries"),
+    )
+    return totals.join(patron, "patron").select(*PATRON_MATCH, "loans", "first_loan", "last_loan", "total_costs", "libraries")
+
+
+def _numbered(rows: DataFrame, key: str, attributes: tuple[str, ...], number: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with equal attributes as one number, their smallest key: a map from key to
+    number, and the attributes of each number. Grouping by numbers moves no text."""
+    smallest = canonical_keys(rows, attributes, key, number)
+    return rows.join(smallest, list(attributes)).select(key, number), smallest
 
 
 def inactive_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,9 +203,6 @@ def inactive_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A source patron shares the facts of every namesake that resolves to the same
     dimension id, i.e. of its (last name, city, state)."""
-    from starloom.operators.lookups import all_present
-    from starloom.plans.star import PATRON_MATCH, patron_rows
-
     src = read_lending_sources(spark, source_dir)
     facts = resolved_loans(src)
     latest_day = facts.select(F.max("transaction_date")).scalar()
@@ -182,9 +231,9 @@ def patron_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duration_median_by_library(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, exact lower median and maximum of known durations per library."""
-    facts = _facts(spark, source_dir).where(F.col("duration").isNotNull())
-    med = lower_median(facts, list(LIBRARY), "duration", "median_duration")
-    top = facts.groupBy(*LIBRARY).agg(F.max("duration").alias("max_duration"))
+    known = _library_totals(spark, source_dir, F.col("duration").alias("days")).where(F.col("days").isNotNull())
+    med = lower_median(known, list(LIBRARY), "days", "median_duration", times="loans")
+    top = known.groupBy(*LIBRARY).agg(F.max("days").alias("max_duration"))
     joined = med.join(top, [med[c].eqNullSafe(top[c]) for c in LIBRARY]).select(
         *[med[c] for c in LIBRARY], "n", "median_duration", "max_duration"
     )

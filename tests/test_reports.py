@@ -7,8 +7,10 @@ from decimal import Decimal
 
 import pytest
 
+from starloom.operators.stats import lower_median
 from starloom.plans import reports
 from tests.seed import seed_rows, write_extracts
+from tests.support import data_dir
 
 D = dt.date
 
@@ -82,3 +84,18 @@ def test_ties_at_rank_ten_and_a_deviation_of_zero(spark, tmp_path):
     top = _rows(reports.top_books_per_year(spark, folder), "title", "loans", "rank")
     assert top == {(f"Title {book}", n, 1 if n == 3 else 10) for book, n in loans.items() if n > 1}
     assert _rows(reports.costs_outliers(spark, folder)) == {(0, 1, 9, 5, 0), (6, 2, 100, 3, 1)}
+
+
+@pytest.mark.parametrize("report", [
+    reports.star_summary, reports.costs_by_quarter_state, reports.loans_rollup, reports.top_books_per_year, reports.patron_activity,
+    reports.library_rank_in_state, reports.library_monthly_running_totals, reports.library_yoy_growth,
+    reports.duration_median_by_library,
+])
+def test_copies_of_loans_are_removed_in_the_shuffle_of_a_join(spark, capsys, report):
+    report(spark, data_dir("sf0.001")).explain()
+    assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
+
+
+def test_lower_median_counts_rows_as_often_as_told(spark):
+    rows = spark.createDataFrame([("a", 1, 1), ("a", 2, 1), ("a", 9, 3)], "g string, v int, n_times long")
+    assert [tuple(r) for r in lower_median(rows, ["g"], "v", times="n_times").collect()] == [("a", 9, 5)]
