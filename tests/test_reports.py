@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.operators.stats import lower_median
-from starloom.plans import reports
+from starloom.plans import dimensional, reports
 from tests.seed import seed_rows, write_extracts
 from tests.support import data_dir
 
@@ -89,7 +89,7 @@ def test_ties_at_rank_ten_and_a_deviation_of_zero(spark, tmp_path):
 @pytest.mark.parametrize("report", [
     reports.star_summary, reports.costs_by_quarter_state, reports.loans_rollup, reports.top_books_per_year, reports.patron_activity,
     reports.library_rank_in_state, reports.library_monthly_running_totals, reports.library_yoy_growth,
-    reports.duration_median_by_library,
+    reports.duration_median_by_library, dimensional.fact_lend, dimensional.fact_synthetic_key,
 ])
 def test_copies_of_loans_are_removed_in_the_shuffle_of_a_join(spark, capsys, report):
     report(spark, data_dir("sf0.001")).explain()
