@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import all_present, canonical_keys
+from starloom.operators.partitions import partitions_for
 from starloom.operators.stats import lower_median, rank_by_value
 from starloom.plans.dimensional import STAR_TABLES_SQL
 from starloom.plans.model import AUTHORS, BOOKS, TRANSACTIONS
@@ -23,6 +24,7 @@ from starloom.plans.star import (
     book_rows,
     distinct_loans,
     library_attributes,
+    loans_together,
     patron_rows,
     read_lending_sources,
     resolved_keys,
@@ -371,12 +373,9 @@ def patron_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     Loans of one patron on one day always share a visit, so loans are first counted
     per (patron, day); the window then runs over a patron's distinct days, which the
     calendar bounds, instead of over the loans of a hot patron."""
-    per_day = (
-        _loans(spark, source_dir)
-        .where(F.col("patron_id").isNotNull())
-        .groupBy("patron_id", "transaction_date")
-        .agg(_count().alias("_n"))
-    )
+    rows = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS).where(F.col("patron_id").isNotNull())
+    day = ("patron_id", "transaction_date")
+    per_day = loans_together(rows, day).groupBy(*day).agg(_count().alias("_n")).repartition(partitions_for(rows), "patron_id")
     w = Window.partitionBy("patron_id").orderBy("transaction_date")
     gap = F.datediff("transaction_date", F.lag("transaction_date").over(w))
     starts = per_day.withColumn("_new", F.when(gap.isNull() | (gap > 7), 1).otherwise(0))
