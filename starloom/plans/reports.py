@@ -298,7 +298,9 @@ def books_never_lent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def library_daily_peak(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per library_id: the busiest day (earliest on a tie), its loans and active days."""
-    per_day = _loans(spark, source_dir).groupBy("library_id", "transaction_date").agg(_count().alias("loans"))
+    rows = read_table(spark, extract_path(source_dir, "transactions"), TRANSACTIONS)
+    day = ("library_id", "transaction_date")
+    per_day = loans_together(rows, day).groupBy(*day).agg(_count().alias("loans"))
     return per_day.groupBy("library_id").agg(
         F.min_by("transaction_date", F.struct(-F.col("loans"), F.col("transaction_date"))).alias("peak_day"),
         F.max("loans").alias("peak_loans"),
