@@ -21,12 +21,11 @@ from starloom.operators.facts import synthetic_key
 from starloom.operators.keys import assign_keys
 from starloom.operators.merge import latest_per_key
 from starloom.plans.feed import CHANGE_COLUMNS, LOAN_COLUMNS, read_feed, valid_changes
-from starloom.plans.loads import CHANGE_TABLES, LOADED, REASON, add_reason, loaded_sources, publish_star
+from starloom.plans.loads import CHANGE_TABLES, REASON, add_reason, loaded_sources, publish_star
 from starloom.plans.model import TRANSACTIONS
 from starloom.plans.repair import repair_sources, repoint
 from starloom.plans.star import FACT_KEYS, MEASURES, build_book_key_map, resolve_loans
 from starloom.session import scratch_dir
-from starloom.sources.extracts import FILE_PATH, ROW_INDEX
 from starloom.sources.store import TableStore
 
 FACT_COLUMNS = ("id", *FACT_KEYS, *MEASURES)
@@ -84,9 +83,8 @@ def fold_changes(store: TableStore) -> None:
     src = loaded_sources(store)
     kept = src["transactions"].join(changes.select("transaction_id"), "transaction_id", "left_anti")
     new = add_reason(changes.where("op <> 'D'").select(*LOAN_COLUMNS), TRANSACTIONS, src).where(F.col(REASON).isNull())
-    nowhere = [F.lit(None).cast("string").alias(REASON), F.lit(None).cast("string").alias(FILE_PATH), F.lit(None).cast("bigint").alias(ROW_INDEX)]
-    loans = kept.unionByName(new.select(*LOAN_COLUMNS)).select(*LOAN_COLUMNS, *nowhere, F.lit(True).alias(LOADED))
-    paths = {"fact_lend": store.stage("fact_lend", read_fact(store)), "transactions": store.stage("transactions", loans, partition_by=[LOADED])}
+    loans = kept.unionByName(new.select(*LOAN_COLUMNS)).select(*LOAN_COLUMNS)
+    paths = {"fact_lend": store.stage("fact_lend", read_fact(store)), "transactions": store.stage("transactions", loans)}
     store.commit("star_fold", paths | dict.fromkeys(CHANGE_TABLES))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import partitions, quality
 from starloom.plans import loads, model, reports, star
+from starloom.sources.extracts import read_sources
 
 
 @pytest.fixture
@@ -63,3 +64,24 @@ def test_loans_are_not_shuffled_to_flag_missing_references(spark, tmp_path):
         assert flagged.where(F.col(loads.REASON) == "foreign_key:patron_id").count() == 24
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_loans_are_not_shuffled_to_find_repeated_keys(spark, tmp_path):
+    _loans(spark).write.parquet(f"{tmp_path}/transactions.parquet")
+    raw = read_sources(spark, str(tmp_path), [model.TRANSACTIONS], with_file_order=True)["transactions"]
+    parents = {
+        "patrons": spark.range(39).select(F.col("id").alias("patron_id")),
+        "books": spark.range(30).select(F.concat(F.lit("B"), "id").alias("book_id")),
+        "library": spark.range(7).select(F.col("id").alias("library_id")),
+    }
+    decided = loads.decide_source_rows(raw, model.TRANSACTIONS, parents)
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "REPARTITION" not in plan
+    assert {r[0]: r["count"] for r in decided.groupBy(loads.REASON).count().collect()} == {None: 488, "duplicate_key": 488, "foreign_key:patron_id": 24}
+
+
+def test_references_to_a_small_table_are_not_shuffled(spark):
+    days = spark.range(80).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    missing = quality.foreign_key_violations(_loans(spark), ["transaction_date"], days, ["date"])
+    assert "REPARTITION" not in missing._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.occurrences for r in missing.collect()) == [10] * 10
