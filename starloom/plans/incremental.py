@@ -60,7 +60,7 @@ def refreshed_days(store: TableStore, dates: DataFrame) -> DataFrame:
     """(id, date, year, month, day) of the days in ``dates``; those published keep their ids.
 
     The calendar bounds both sides."""
-    days = dates.distinct().withColumnRenamed("transaction_date", "date")
+    days = dates.distinct().withColumnRenamed("transaction_date", "date").checkpoint(eager=True)
     old = store.read("dim_time").select("id", F.make_date("year", "month", "day").alias("date"))
     top = max(store.read(name).agg(F.max("id")).first()[0] or 0 for name in ("dim_book", "dim_time", "dim_patron"))
     new = assign_keys(days.join(old, "date", "left_anti"), ["date"], start=top + 1, method="bounded")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import text_length
 from starloom.operators.lookups import all_present
+from starloom.operators.partitions import stored
 from starloom.plans.model import DIM_BOOK, SOURCES
 from starloom.plans.star import read_lending_sources
 from starloom.session import scratch_dir
@@ -60,10 +61,11 @@ def repair_tables(src: dict[str, DataFrame]) -> Repair:
     attribute is missing that their dimension requires.
     """
     # The few merged rows are worked out once; all tables that refer to them need them.
-    places = merged_rows(src["locations"], "location_id", PLACE).checkpoint(eager=True)
+    # Stored, their number is known, so that the loans aren't shuffled to meet them.
+    places = stored(merged_rows(src["locations"], "location_id", PLACE), "merged_places")
     located = src["locations"].select("location_id", *PLACE, F.lit(True).alias("_placed"))
     library = repoint(src["library"], "location_id", places).join(located, "location_id", "left")
-    libraries = merged_rows(library, "library_id", ("name", *PLACE)).checkpoint(eager=True)
+    libraries = stored(merged_rows(library, "library_id", ("name", *PLACE)), "merged_libraries")
     patrons = repoint(src["patrons"], "location_id", places).join(located, "location_id", "left")
 
     def lacks(*columns: str) -> Column:
@@ -108,7 +110,7 @@ def repair_sources(spark: SparkSession, source_dir: str, target_dir: str) -> Dat
     aside, report = [], []
     for spec in SOURCES:
         rows = repair.tables[spec.name]
-        rows.where("_reason is null").select(*spec.columns).write.parquet(extract_path(target_dir, spec.name))
+        rows.where("_reason is null").select(*spec.columns).write.parquet(extract_path(target_dir, spec.name), compression="zstd")
         left = rows.where("_reason is not null")
         aside.append(left.select(F.lit(spec.name).alias("table_name"), F.col("_reason").alias("reason"), F.to_json(F.struct(*spec.columns)).alias("row")))
         kept, lost = F.col("_reason").isNull(), F.lit(gone.get(spec.name, 0)).cast("bigint")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import loads, repair
+from starloom.plans.star import read_lending_sources
 from starloom.session import scratch_dir
 from starloom.sources.store import TableStore
 from tests.support import assert_matches_sql, data_dir, duck_for
@@ -31,3 +32,9 @@ def test_repaired_extracts_publish(spark, scale):
     star = loads.publish_star(spark, target, TableStore(spark, scratch_dir(spark, "repair-test"))).collect()
     assert all(r.published and r.check_failures == 0 for r in star)
     assert {r.table_name: r.row_count > 0 for r in star}["fact_lend"]
+
+
+def test_loans_are_not_shuffled_to_repoint_them(spark):
+    repaired = repair.repair_tables(read_lending_sources(spark, data_dir("sf0.001")))
+    plan = repaired.tables["transactions"]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
