source_profile: count each large column on its own, without a sort

Symptom: profiling large extracts spilled to disk, as each task held the values of all columns of its rows as text, and then sorted them to find the top value.
Evidence: the plan sorted every distinct value by table and column before the last aggregation; keys, which hardly repeat, filled the memory of the count before the shuffle.
Fix: columns of large tables are counted one by one in their own type, keys only after the shuffle, and the top value is found without sorting. Small tables still share one shuffle.
Effect: at 1 GB of input CPU 1675 -> 1112 s, shuffle 1.49 -> 0.97 GB, spill 0.54 -> 0.00 GB, read 2.47 -> 2.53 GB, longest task 69 -> 15 s, peak JVM execution memory of a task 1275 -> 168 MB; at 6 GB of input CPU 8747 -> 4145 s, shuffle 9.08 -> 6.73 GB, spill 6.22 -> 0.00 GB, read 14.82 -> 15.26 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 1844 -> 1042 s, shuffle 1.51 -> 0.97 GB, spill 0.49 -> 0.00 GB, read 2.41 -> 2.46 GB, longest task 83 -> 11 s, peak JVM execution memory of a task 1141 -> 134 MB.

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.partitions import partitions_for
 from starloom.plans.model import BOOK_FEED, LIBRARY_FEED, LOAN_FEED, PATRON_FEED, SOURCES
 from starloom.sources.extracts import read_sources
 from starloom.spec import TableSpec
@@ -49,18 +50,42 @@ def _values(table: DataFrame, spec: TableSpec) -> DataFrame:
     return table.select(F.lit(spec.name).alias("table_name"), F.inline(F.array(*cells))).where("value is not null")
 
 
+def _tops(value: Column) -> list[Column]:
+    """How many values there are, and the most frequent one with its count ``n``."""
+    return [F.count(F.lit(1)).alias("distinct_count"), F.max(F.struct("n", value.alias("value"))).alias("top")]
+
+
+def _column_tops(table: DataFrame, spec: TableSpec, name: str, kind: str, partitions: int) -> DataFrame:
+    """The same for one column of a large table, counted in its own type and never sorted."""
+    if name in spec.key:
+        # Keys hardly repeat: counting them before the shuffle would fill memory and drop nothing.
+        table = table.repartition(partitions, name)
+    counted = table.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(*_tops(_as_text(F.col(name), kind))).select(F.lit(spec.name).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+
 def profile(tables: dict[str, DataFrame], specs: Sequence[TableSpec]) -> DataFrame:
     """One row per column of each table: gaps, distinct values, range, lengths, top value.
 
-    Values are counted exactly, those of all columns in one shuffle that carries each
-    value once per task, so neither a constant column nor a hot value loads one task. Of
-    equally frequent values the one last in code point order is the top value.
+    Values are counted exactly. Those of small tables share one shuffle; each column of a
+    large table has its own, so that a task holds the values of one column at a time. All
+    but keys are counted before they are shuffled, so neither a constant column nor a hot
+    value loads one task. Of equally frequent values the one last in code point order is
+    the top value.
     """
     ranges = reduce(DataFrame.unionByName, [_ranges(tables[spec.name], spec) for spec in specs])
-    values = reduce(DataFrame.unionByName, [_values(tables[spec.name], spec) for spec in specs])
     column = ["table_name", "column_name"]
-    counted = values.groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
-    tops = counted.groupBy(*column).agg(F.count(F.lit(1)).alias("distinct_count"), F.max(F.struct("n", "value")).alias("top"))
+    small, found = [], []
+    for spec in specs:
+        table = tables[spec.name]
+        if (partitions := partitions_for(table)) == 1:
+            small.append(_values(table, spec))
+        else:
+            found += [_column_tops(table, spec, name, kind, partitions) for name, kind in spec.fields]
+    if small:
+        counted = reduce(DataFrame.unionByName, small).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+        found.append(counted.groupBy(*column).agg(*_tops(F.col("value"))))
+    tops = reduce(DataFrame.unionByName, found)
     return ranges.join(tops, column, "left").select(
         *column,
         "row_count",
