patron_cohort_retention: resolve loans once and don't sort them

Symptom: the cohort report spilled to disk where loans meet patrons, and shuffled all loans many times.
Evidence: the plan resolved the loans twice, for the years and for the first year, and shuffled them for libraries too; each join sorted the loans of its task.
Fix: a patron's first year comes from a window over their years. Loans are shuffled uncounted into more, smaller partitions to drop copies, and joins hash the books or patrons of a task instead of sorting its loans. Four other reports read loans the same way and gain too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1407 -> 706 s, shuffle 6.84 -> 4.69 GB, spill 1.52 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 6542 -> 3229 s, shuffle 42.49 -> 30.03 GB, spill 11.17 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 840 -> 470 MB; with hot keys, at 1 GB of input CPU 1318 -> 723 s, shuffle 6.19 -> 4.30 GB, spill 1.63 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 941 -> 134 MB.

@@ -221,14 +221,13 @@ def patron_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the patrons whose first loan fell in a year, how many borrow in each later
     year (years_after 0 is the whole cohort)."""
     active = _facts(spark, source_dir).select(*PATRON, "year").distinct()
-    first = active.groupBy(*PATRON).agg(F.min("year").alias("cohort_year"))
-    per_year = active.join(first, list(PATRON)).groupBy(
+    first = F.min("year").over(Window.partitionBy(*PATRON))  # over a patron's years, not loans
+    per_year = active.withColumn("cohort_year", first).groupBy(
         "cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_after")
     ).agg(_count().alias("active_patrons"))
-    sizes = per_year.where(F.col("years_after") == 0).select("cohort_year", F.col("active_patrons").alias("cohort_size"))
-    return per_year.join(sizes, "cohort_year").select(
-        F.col("cohort_year").cast("int"), F.col("years_after").cast("int"), "active_patrons", "cohort_size"
-    )
+    # The whole cohort is active in its first year.
+    size = F.max(F.when(F.col("years_after") == 0, F.col("active_patrons"))).over(Window.partitionBy("cohort_year"))
+    return per_year.select(F.col("cohort_year").cast("int"), F.col("years_after").cast("int"), "active_patrons", size.alias("cohort_size"))
 
 
 def duration_median_by_library(spark: SparkSession, source_dir: str) -> DataFrame:

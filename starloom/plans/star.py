@@ -23,7 +23,7 @@ from starloom.operators.dimensions import Hop, build_date_dimension, denormalize
 from starloom.operators.facts import KeyResolution, build_fact, synthetic_key
 from starloom.operators.keys import assign_keys
 from starloom.operators.lookups import all_present, build_key_map
-from starloom.operators.partitions import partitions_for
+from starloom.operators.partitions import has_few_rows, partitions_for
 from starloom.plans.model import SOURCES
 from starloom.sources.extracts import read_sources
 
@@ -294,7 +294,8 @@ def resolved_loans(src: dict[str, DataFrame]) -> DataFrame:
     costs, duration, patron_id, book_id, library_id, library_name, lib_city,
     lib_state, lib_zip, last_name, patron_city, patron_state, title, author, rating.
     """
-    loans = distinct_loans(src["transactions"], LOAN_KEYS_WITH_BOOK)
+    # Copies are told by transaction_id, which spreads evenly, whatever patron or book is popular.
+    loans = loans_together(src["transactions"], ("transaction_id",), LOAN_KEYS_WITH_BOOK)
     books = book_rows(src["books"], src["authors"]).where(all_present(BOOK_MATCH))
     canon_rating = books.groupBy(*BOOK_MATCH).agg(
         F.min_by("rating", F.struct("book_id", "rating")).alias("rating")
@@ -303,7 +304,11 @@ def resolved_loans(src: dict[str, DataFrame]) -> DataFrame:
     libs = library_attributes(src)
     pats = patron_rows(src["patrons"], src["locations"]).where(all_present(PATRON_MATCH))
     pats = pats.select("patron_id", "last_name", F.col("city").alias("patron_city"), F.col("state").alias("patron_state"))
-    out = loans.join(libs, "library_id").join(books, "book_id").join(pats, "patron_id")
+    # A join that hashes the books or patrons of a task needn't sort, and so hold, its loans.
+    books = books if has_few_rows(src["books"]) else books.hint("shuffle_hash")
+    pats = pats if has_few_rows(src["patrons"]) else pats.hint("shuffle_hash")
+    # Books before libraries: by then the libraries are known to be few, and loans aren't shuffled for them.
+    out = loans.join(books, "book_id").join(libs, "library_id").join(pats, "patron_id")
     return out.select(
         "transaction_id",
         "transaction_date",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators import partitions, quality
 from starloom.plans import loads, model, reports, star
 from starloom.sources.extracts import read_sources
+from tests.support import data_dir
 
 
 @pytest.fixture
@@ -41,6 +42,17 @@ def test_reports_per_day_spread_with_the_loans(spark, small_tasks, tmp_path, rep
     assert rows.count() == (40 if report is reports.patron_visits else 7)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cohorts_resolve_the_loans_once_and_never_sort_them(spark, small_tasks):
+    plan = _plan(reports.patron_cohort_retention(spark, data_dir("sf0.001")))
+    assert plan.count("ReadSchema: struct<transaction_id:bigint") == 1
+    assert "REPARTITION_BY_NUM" in plan
+    assert plan.count("ShuffledHashJoin") == 2  # with books and with patrons
+
+
 def test_references_are_counted_before_they_meet_their_parents(spark, small_tasks):
     patrons = spark.range(39).select(F.col("id").alias("patron_id"))
     missing = quality.foreign_key_violations(_loans(spark), ["patron_id"], patrons, ["patron_id"])
