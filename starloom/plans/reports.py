inactive_patrons: find the latest loan day without resolving loans again

Symptom: the report on inactive patrons filled the memory of its tasks and resolved all loans twice, once for the latest day and once for each patron's last loan.
Evidence: the query plan held a second copy of every join and shuffle of loans, only to find one date.
Fix: each patron's last loan is kept in the checkpoint folder, and the latest day is the latest of those. Loans no longer being sorted for joins, changed just before, helps here too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 625 s, shuffle 6.42 -> 3.91 GB, spill 1.52 -> 0.00 GB, read 0.86 -> 0.84 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 134 MB; at 6 GB of input CPU 4924 -> 2743 s, shuffle 40.54 -> 24.91 GB, spill 11.39 -> 0.00 GB, read 5.14 -> 5.07 GB, longest task 57 -> 11 s, peak JVM execution memory of a task 840 -> 470 MB; with hot keys, at 1 GB of input CPU 1051 -> 636 s, shuffle 6.23 -> 3.76 GB, spill 1.72 -> 0.00 GB, read 0.83 -> 0.82 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -30,6 +30,7 @@ from starloom.plans.star import (
     resolved_keys,
     resolved_loans,
 )
+from starloom.session import checkpoint_root
 from starloom.sources.extracts import extract_path, read_table
 
 LIBRARY = ("library_name", "lib_city", "lib_state", "lib_zip")
@@ -205,10 +206,11 @@ def inactive_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A source patron shares the facts of every namesake that resolves to the same
     dimension id, i.e. of its (last name, city, state)."""
+    checkpoint_root(spark)
     src = read_lending_sources(spark, source_dir)
     facts = resolved_loans(src)
-    latest_day = facts.select(F.max("transaction_date")).scalar()
-    last = facts.groupBy(*PATRON).agg(F.max("transaction_date").alias("last_loan"))
+    last = facts.groupBy(*PATRON).agg(F.max("transaction_date").alias("last_loan")).checkpoint()  # read twice
+    latest_day = last.select(F.max("last_loan")).scalar()
     mapped = patron_rows(src["patrons"], src["locations"]).where(all_present(PATRON_MATCH)).select(
         "patron_id", "last_name", F.col("city").alias("patron_city"), F.col("state").alias("patron_state")
     )

@@ -53,6 +53,10 @@ def test_cohorts_resolve_the_loans_once_and_never_sort_them(spark, small_tasks):
     assert plan.count("ShuffledHashJoin") == 2  # with books and with patrons
 
 
+def test_the_latest_day_comes_from_the_last_loans_of_patrons(spark):
+    assert "transaction_id" not in _plan(reports.inactive_patrons(spark, data_dir("sf0.001")))
+
+
 def test_references_are_counted_before_they_meet_their_parents(spark, small_tasks):
     patrons = spark.range(39).select(F.col("id").alias("patron_id"))
     missing = quality.foreign_key_violations(_loans(spark), ["patron_id"], patrons, ["patron_id"])
